@@ -24,7 +24,13 @@ from heliodesk.functions.expressions import (
     trailing_bounds,
 )
 
-START, END = F.col("startdatetime"), F.col("enddatetime")
+
+def _start() -> Column:
+    return F.col("startdatetime")
+
+
+def _end() -> Column:
+    return F.col("enddatetime")
 
 
 def contained_in(start_date: dt.date | str | None, end_date: dt.date | str | None,
@@ -38,18 +44,18 @@ def contained_in(start_date: dt.date | str | None, end_date: dt.date | str | Non
     if lo is None or hi is None:
         default_lo, default_hi = default_date_range(today)
         lo, hi = lo or default_lo, hi or default_hi
-    return (START > midnight(lo)) & (END < midnight(hi))
+    return (_start() > midnight(lo)) & (_end() < midnight(hi))
 
 
 def trailing(as_of: dt.datetime | str | None = None, days: int = 7) -> Column:
     """Interventions strictly inside the ``days`` before ``as_of`` (same time of day)."""
     lo, hi = trailing_bounds(as_of, days)
-    return (START > instant(lo)) & (END < instant(hi))
+    return (_start() > instant(lo)) & (_end() < instant(hi))
 
 
 def months_between(first_month: int, last_month: int) -> Column:
     """Start month and end month both in ``[first_month, last_month]``; the year is ignored."""
-    return F.month(START).between(first_month, last_month) & F.month(END).between(
+    return F.month(_start()).between(first_month, last_month) & F.month(_end()).between(
         first_month, last_month
     )
 
@@ -59,10 +65,10 @@ def started_in_years(years: Iterable[int]) -> Column:
     years = sorted({int(y) for y in years})
     if not years:
         return F.lit(False)
-    covering = (START >= F.lit(dt.datetime(years[0], 1, 1, tzinfo=UTC))) & (
-        START < F.lit(dt.datetime(years[-1] + 1, 1, 1, tzinfo=UTC))
+    covering = (_start() >= F.lit(dt.datetime(years[0], 1, 1, tzinfo=UTC))) & (
+        _start() < F.lit(dt.datetime(years[-1] + 1, 1, 1, tzinfo=UTC))
     )
-    return covering & F.year(START).isin(years)
+    return covering & F.year(_start()).isin(years)
 
 
 def in_calendar(first_month: int, last_month: int, years: Iterable[int]) -> Column:
@@ -100,13 +106,20 @@ def filter_groups(report: DataFrame, groups: str | Iterable[str] | None) -> Data
     return report.filter(F.col("group").isin(selected))
 
 
-def filter_plant_inverter(
-    report: DataFrame, plants: str | Iterable[str] | None, inverter: str | None
-) -> DataFrame:
-    """Drill down to plants (by name) and one component label, both compared exactly."""
-    selected = as_list(plants)
-    if selected is not None:
-        report = report.filter(F.col("plant").isin(selected) if selected else F.lit(False))
+def filter_plant_inverter(report: DataFrame, plants, inverter: str | None) -> DataFrame:
+    """Drill down to plants (by name) and one component label, both compared exactly.
+
+    ``plants`` is a name, a list of names, or a one-column DataFrame of names (joined as a
+    semi-join, so the selection need not pass through the driver); ``None`` means no plant
+    filter and an empty list keeps nothing. ``inverter`` ``None`` means no component filter.
+    """
+    if isinstance(plants, DataFrame):
+        names = plants.select(plants.columns[0]).withColumnRenamed(plants.columns[0], "plant")
+        report = report.join(names.distinct(), "plant", "left_semi")
+    else:
+        selected = as_list(plants)
+        if selected is not None:
+            report = report.filter(F.col("plant").isin(selected) if selected else F.lit(False))
     if inverter is not None:
         report = report.filter(F.col("inverter_name") == F.lit(inverter))
     return report
