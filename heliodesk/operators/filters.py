@@ -115,7 +115,8 @@ def filter_plant_inverter(report: DataFrame, plants, inverter: str | None) -> Da
     """
     if isinstance(plants, DataFrame):
         names = plants.select(plants.columns[0]).withColumnRenamed(plants.columns[0], "plant")
-        report = report.join(names.distinct(), "plant", "left_semi")
+        columns = report.columns
+        report = report.join(names.distinct(), "plant", "left_semi").select(*columns)
     else:
         selected = as_list(plants)
         if selected is not None:

@@ -1,4 +1,4 @@
--- The intervention report for the notes that pass {note_filter}, stated directly: every
+-- The intervention report for the notes that pass ${note_filter}, stated directly: every
 -- reading of the meter day is joined, then picked at level one and summed at level two.
 -- DuckDB dialect, over the seven tables registered under their own names.
 WITH joined AS (
@@ -26,7 +26,7 @@ WITH joined AS (
      AND CAST(timezone('UTC', api.pr_datetime) AS DATE) = CAST(timezone('UTC', mc.meterdate) AS DATE)
     JOIN sitegroup_link sgl ON sgl.solarplant_id = s.id
     JOIN sitegroup sg ON sg.id = sgl.sitegroup_id
-    WHERE {note_filter}
+    WHERE ${note_filter}
 ), level_one AS (
     SELECT startdatetime, enddatetime, fk_id_plant, plant, grp, assignee_name, reason_code,
            reason, invertername, create_at,
