@@ -326,3 +326,15 @@ def merge_batch(stored_path: str, arrived: Tables, new_notes, new_readings, toda
     merged = incremental.merge_report_updates(stored, arrived, new_notes, new_readings, where)
     publish(merged, stored_path)
     return read_published(spark, stored_path, REPORT_SCHEMA)
+
+
+def snapshot_source_tables(spark, tables_dir, output: str | None = None) -> DataFrame:
+    """Copy the seven source tables (here from a Parquet folder) into lake tables."""
+    from heliodesk.sources import database
+    from heliodesk.sources.tables import read_table
+
+    use_utc(spark)
+    target = output_dir(spark, "source_snapshots", tables_dir, output)
+    return database.snapshot_source_tables(
+        spark, lambda table: read_table(spark, tables_dir, table), target
+    )
