@@ -56,4 +56,4 @@ def merge_report_updates(
         F.col("enddatetime").alias("closind_date"),
     )
     kept = stored.join(keys, ["fk_id_plant", "epoch", "closind_date"], "left_anti")
-    return kept.unionByName(fresh)
+    return kept.select(*stored.columns).unionByName(fresh)

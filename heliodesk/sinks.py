@@ -91,7 +91,6 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "\\N")
-        .option("emptyValue", "")
         .option("timestampFormat", ISO_TIMESTAMP)
         .csv(path)
     )
@@ -103,7 +102,6 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "\\N")
-        .option("emptyValue", "")
         .option("timestampFormat", ISO_TIMESTAMP)
         .csv(path)
     )

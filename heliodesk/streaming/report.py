@@ -79,7 +79,8 @@ class StreamingReport:
                 F.col("startdatetime").alias("epoch"),
                 F.col("enddatetime").alias("closind_date"),
             )
-            fresh = stored.join(keys, ["fk_id_plant", "epoch", "closind_date"], "left_anti").unionByName(fresh)
+            kept = stored.join(keys, ["fk_id_plant", "epoch", "closind_date"], "left_anti")
+            fresh = kept.select(*stored.columns).unionByName(fresh)
         publish(fresh, self.report_path)
 
     def current(self, spark: SparkSession) -> DataFrame:
