@@ -61,15 +61,18 @@ def join_telemetry_day(notes: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def plant_groups(plants: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Named plant-to-group memberships: one row per distinct existing link."""
+    """Named plant-to-group memberships: one row per distinct existing link.
+
+    Names are functions of the ids, so one ``distinct`` after the joins removes repeated links.
+    """
     plant_names = plants.select(F.col("id").alias("solarplant_id"), F.col("name").alias("plant"))
     group_names = groups.select(F.col("id").alias("sitegroup_id"), F.col("name").alias("group"))
     return (
         links.select("solarplant_id", "sitegroup_id")
-        .distinct()
-        .join(plant_names, "solarplant_id")
         .join(group_names, "sitegroup_id")
+        .join(plant_names, "solarplant_id")
         .select("solarplant_id", "plant", "sitegroup_id", "group")
+        .distinct()
     )
 
 
@@ -78,4 +81,12 @@ def plant_group_names(plants: DataFrame, links: DataFrame, groups: DataFrame) ->
 
     Groups that share a name are one report group, and repeated links add nothing.
     """
-    return plant_groups(plants, links, groups).select("solarplant_id", "plant", "group").distinct()
+    group_names = groups.select(F.col("id").alias("sitegroup_id"), F.col("name").alias("group"))
+    plant_names = plants.select(F.col("id").alias("solarplant_id"), F.col("name").alias("plant"))
+    return (
+        links.select("solarplant_id", "sitegroup_id")
+        .join(group_names, "sitegroup_id")
+        .join(plant_names, "solarplant_id")
+        .select("solarplant_id", "plant", "group")
+        .distinct()
+    )

@@ -31,6 +31,30 @@ def day_pick_structs(readings: DataFrame) -> DataFrame:
     )
 
 
+def meter_day_span(notes: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last UTC meter day among ``notes``, or ``None`` when there are none.
+
+    One small aggregate (two values) is fetched, so that the telemetry read can be bounded by
+    literal times that reach the Parquet scan.
+    """
+    (row,) = notes.agg(
+        F.min(day_of("meterdate")).alias("lo"), F.max(day_of("meterdate")).alias("hi")
+    ).collect()
+    if row["lo"] is None:
+        return None
+    return row["lo"], row["hi"]
+
+
+def readings_in_days(readings: DataFrame, span: tuple[dt.date, dt.date] | None) -> DataFrame:
+    """Readings whose UTC day lies in ``span`` (inclusive); none when ``span`` is ``None``."""
+    if span is None:
+        return readings.filter(F.lit(False))
+    lo, hi = span
+    first = dt.datetime(lo.year, lo.month, lo.day, tzinfo=UTC)
+    after = dt.datetime(hi.year, hi.month, hi.day, tzinfo=UTC) + dt.timedelta(days=1)
+    return readings.filter((F.col("pr_datetime") >= F.lit(first)) & (F.col("pr_datetime") < F.lit(after)))
+
+
 def unwrap_day_picks(picks: DataFrame) -> DataFrame:
     return picks.select(
         "solarplant_id",

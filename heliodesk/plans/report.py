@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from heliodesk.functions.expressions import component_label, day_of, earliest_pick, picked, repick
 from heliodesk.operators.joins import join_user, left_join_category, plant_group_names
-from heliodesk.operators.telemetry import day_pick_structs
+from heliodesk.operators.telemetry import day_pick_structs, meter_day_span, readings_in_days
 from heliodesk.schemas import MEASURES
 from heliodesk.sources.tables import Tables
 
@@ -70,9 +70,18 @@ def level_one(
     """One row per note version (intervention keys and entry time) with a pick per measure.
 
     ``day_picks`` may be a stored result of :func:`heliodesk.operators.telemetry.day_pick_structs`;
-    by default it is computed from the telemetry table.
+    by default it is computed from the telemetry table. When a predicate selects the notes,
+    only telemetry of the selected notes' meter-day span is read: the span is fetched first
+    (two values) and bounds the telemetry scan with literal times, so a one-week report does
+    not aggregate years of readings.
     """
-    picks = day_picks if day_picks is not None else day_pick_structs(tables.api1_monitor)
+    if day_picks is not None:
+        picks = day_picks
+    elif where is None:
+        picks = day_pick_structs(tables.api1_monitor)
+    else:
+        notes = tables.monitorcomment.filter(where)
+        picks = day_pick_structs(readings_in_days(tables.api1_monitor, meter_day_span(notes)))
     joined = selected_notes(tables, where).join(
         picks.select("solarplant_id", "day", *MEASURES), ["solarplant_id", "day"]
     )
@@ -96,6 +105,7 @@ def report(
     tables: Tables, where: Column | None = None, day_picks: DataFrame | None = None
 ) -> DataFrame:
     """The 17-column report for the notes selected by ``where`` (all notes when ``None``)."""
+    tables.preload()
     interventions = level_two(level_one(tables, where, day_picks))
     memberships = plant_group_names(tables.solarplant, tables.sitegroup_link, tables.sitegroup)
     return to_report_columns(interventions.join(memberships, "solarplant_id"))

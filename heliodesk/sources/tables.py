@@ -8,7 +8,8 @@ result is lazy: only the columns a query uses are read, and date predicates reac
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,26 +21,45 @@ class MissingColumnError(ValueError):
     """A source table lacks a column the report reads."""
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The seven source tables, each already conformed to its declared schema."""
+    """The seven source tables, each conformed to its declared schema.
 
-    monitorcomment: DataFrame
-    api1_monitor: DataFrame
-    solarplant: DataFrame
-    app_user: DataFrame
-    monitorsubcategory: DataFrame
-    sitegroup_link: DataFrame
-    sitegroup: DataFrame
+    Tables are read on first use: a query touching two tables never opens the other five.
+    Each attribute is a DataFrame named like the table (``tables.monitorcomment``, ...).
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(TABLE_SCHEMAS)
+        if unknown:
+            raise ValueError(f"unknown table(s): {', '.join(sorted(unknown))}")
+        missing = set(TABLE_SCHEMAS) - set(frames)
+        if missing and loader is None:
+            raise ValueError(f"no frame and no loader for: {', '.join(sorted(missing))}")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLE_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables swapped, for example an incremental slice of the facts."""
-        current = {f.name: getattr(self, f.name) for f in fields(self)}
-        current.update(frames)
-        return Tables(**current)
+        return Tables(self._loader, **{**self._frames, **frames})
+
+    def preload(self) -> "Tables":
+        """Open every table not opened yet, concurrently (each open reads one file footer)."""
+        missing = [name for name in TABLE_SCHEMAS if name not in self._frames]
+        if len(missing) > 1:
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                for name, frame in zip(missing, pool.map(self._loader, missing)):
+                    self._frames[name] = frame
+        return self
 
-    def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return [(name, getattr(self, name)) for name in TABLE_SCHEMAS]
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -77,13 +97,13 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, source: str) -> Tables:
-    """Load all seven tables from a Parquet folder or ``catalog:<database>``."""
-    return Tables(**{name: read_table(spark, source, name) for name in TABLE_SCHEMAS})
+    """The seven tables of a Parquet folder or ``catalog:<database>``, each read on first use."""
+    return Tables(lambda name: read_table(spark, source, name))
 
 
 def tables_from_frames(**frames: DataFrame) -> Tables:
     """Build :class:`Tables` from in-memory or otherwise prepared DataFrames."""
-    return Tables(**{name: conform(frames[name], name) for name in TABLE_SCHEMAS})
+    return Tables(None, **{name: conform(frames[name], name) for name in TABLE_SCHEMAS})
 
 
 def scan_tables(tables: Tables) -> DataFrame:
