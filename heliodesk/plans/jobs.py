@@ -338,3 +338,27 @@ def snapshot_source_tables(spark, tables_dir, output: str | None = None) -> Data
     return database.snapshot_source_tables(
         spark, lambda table: read_table(spark, tables_dir, table), target
     )
+
+
+def report_labeled(spark, tables_dir, start_date, end_date) -> DataFrame:
+    """The range report with the dashboard's labels, in display order."""
+    rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
+    return reports.report_labeled(rows)
+
+
+def report_view(
+    spark, tables_dir, start_date, end_date, conditions=(), sort=None, page=0, page_size=10
+) -> DataFrame:
+    """One page of the range report after column filters and a sort, as the table shows it."""
+    rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
+    return view.report_view(rows, conditions, sort, page, page_size)
+
+
+def export_report(spark, tables_dir, start_date, end_date, output: str | None = None) -> DataFrame:
+    """Export the range report as CSV for spreadsheets and return the rows read back."""
+    from heliodesk.sinks import export_csv, read_csv_export
+
+    rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
+    target = output_dir(spark, "report_export", tables_dir, output)
+    export_csv(rows, target)
+    return read_csv_export(spark, target, REPORT_SCHEMA)

@@ -84,10 +84,13 @@ def export_csv(df: DataFrame, path: str) -> None:
     """Export for spreadsheets: CSV with a header row, one folder of part files.
 
     NULL is written as ``\\N`` so that it stays distinct from the empty text of the notes
-    column; :func:`read_csv_export` reads it back with the same convention.
+    column; leading and trailing spaces are kept (names differ by them), and multi-line text is
+    quoted. :func:`read_csv_export` reads it back with the same conventions.
     """
     (
         df.write.mode("overwrite")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "\\N")
@@ -100,6 +103,9 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .option("nullValue", "\\N")
         .option("timestampFormat", ISO_TIMESTAMP)

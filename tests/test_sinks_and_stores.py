@@ -71,6 +71,16 @@ def test_csv_export_round_trip_keeps_empty_and_null_apart(rows, spark):
     assert back.filter(F.col("comment") == "").count() == rows.count()
 
 
+def test_csv_export_keeps_spaces_and_multi_line_text(spark):
+    # Made-up note text: padded names and a pasted two-line log.
+    df = spark.createDataFrame(
+        [(" Co-owned ", "line one\nline \"two\"", ""), (None, "x,y", None)], "a string, b string, c string"
+    )
+    path = os.path.join(fresh_dir(), "export")
+    export_csv(df, path)
+    assert Counter(read_csv_export(spark, path, df.schema).collect()) == Counter(df.collect())
+
+
 def test_versioned_table_keeps_last_committed_version(rows, spark):
     path = os.path.join(fresh_dir(), "report")
     assert read_published(spark, path) is None
