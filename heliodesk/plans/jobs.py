@@ -362,3 +362,21 @@ def export_report(spark, tables_dir, start_date, end_date, output: str | None =
     target = output_dir(spark, "report_export", tables_dir, output)
     export_csv(rows, target)
     return read_csv_export(spark, target, REPORT_SCHEMA)
+
+
+def sort_by_column(spark, tables_dir, start_date, end_date, column, ascending=True, n=20):
+    """The first ``n`` rows of the range report sorted on one chosen column."""
+    rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
+    return view.sort_by_column(rows, column, ascending).limit(n)
+
+
+def paginate(spark, tables_dir, start_date, end_date, page=0, page_size=10):
+    """A page of the range report in its default order, newest first."""
+    rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
+    return view.paginate(view.sort_by_column(rows, "epoch", ascending=False), page, page_size)
+
+
+def filter_columns(spark, tables_dir, start_date, end_date, conditions):
+    """The range report after table-widget column filters joined by AND."""
+    rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
+    return view.filter_columns(rows, conditions)

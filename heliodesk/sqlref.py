@@ -92,3 +92,15 @@ def operator_sql(name: str, **params: str) -> str:
 
 def plan_sql(name: str, **params: str) -> str:
     return statement("heliodesk.plans", name, **params)
+
+
+def order_clause(columns: list[str], first: str, ascending: bool) -> str:
+    """ORDER BY one column (NULLs last), ties broken by the others ascending, binary text order."""
+    text = {"plant", "group", "assignee_name", "inverter_name", "comment", "reason_code",
+            "description"}
+
+    def term(column: str, asc: bool) -> str:
+        collate = ' COLLATE "binary"' if column in text else ""
+        return f'"{column}"{collate} {"ASC" if asc else "DESC"} NULLS LAST'
+
+    return ", ".join([term(first, ascending)] + [term(c, True) for c in columns if c != first])
