@@ -24,12 +24,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliodesk.functions.expressions import component_label, day_of, earliest_pick, picked, repick
+from heliodesk.functions.expressions import component_label, day_of, picked
 from heliodesk.operators.joins import join_user, left_join_category, plant_group_names
 from heliodesk.operators.telemetry import day_pick_structs, meter_day_span, readings_in_days
 from heliodesk.schemas import MEASURES
 from heliodesk.sources.tables import Tables
 
+# Ordering key of a NULL entry time: below the microseconds of any real timestamp.
+NULL_ENTRY_ORDER = -(2**63)
+
 # Level-two grouping keys; level one adds the entry time. The plant name and the group
 # name are functions of the plant id here and are attached after aggregation.
 INTERVENTION_KEYS = (
@@ -85,18 +88,30 @@ def level_one(
     joined = selected_notes(tables, where).join(
         picks.select("solarplant_id", "day", *MEASURES), ["solarplant_id", "day"]
     )
+    # Within one note version, distinct day picks come from distinct days, so their reading
+    # times never tie: the value at the least time is exact, and min_by runs as a hash
+    # aggregation (a struct minimum would need a sort-based one).
     return joined.groupBy(*INTERVENTION_KEYS, "create_at").agg(
-        *[repick(m).alias(m) for m in MEASURES]
+        *[F.min_by(picked(m), F.col(m).getField("o")).alias(m) for m in MEASURES]
     )
 
 
 def level_two(versions: DataFrame) -> DataFrame:
-    """One row per intervention: summed measures, first entry time and the earliest PR."""
+    """One row per intervention: summed measures, first entry time and the earliest PR.
+
+    The versions of one intervention have distinct entry times (at most one is NULL), so the
+    PR of the earliest entry is unique; NULL sorts first through a key below every real time.
+    """
+    entry_order = F.when(F.col("create_at").isNull(), F.lit(NULL_ENTRY_ORDER)).otherwise(
+        F.unix_micros("create_at")
+    )
     return versions.groupBy(*INTERVENTION_KEYS).agg(
-        F.sum(picked("irradiation_value")).alias("irradiation_validated"),
-        F.sum(picked("capacity_operational")).alias("capacity_operational"),
-        picked(earliest_pick(picked("pr_acquisition"), "create_at")).alias("pr_operational"),
-        F.sum(picked("energy_validated")).alias("energy_validated"),
+        F.sum("irradiation_value").alias("irradiation_validated"),
+        F.sum("capacity_operational").alias("capacity_operational"),
+        F.min_by(
+            "pr_acquisition", F.when(F.col("pr_acquisition").isNotNull(), entry_order)
+        ).alias("pr_operational"),
+        F.sum("energy_validated").alias("energy_validated"),
         F.min("create_at").alias("creation_date"),
     )
 
@@ -148,9 +163,9 @@ def pick_measures(tables: Tables, where: Column | None = None) -> DataFrame:
         F.col("reason").alias("description"),
         "invertername",
         F.col("create_at").alias("creation_date"),
-        picked("irradiation_value").alias("irradiation_validated"),
-        picked("capacity_operational").alias("capacity_operational"),
-        picked("pr_acquisition").alias("pr_operational"),
-        picked("energy_validated").alias("energy_validated"),
+        F.col("irradiation_value").alias("irradiation_validated"),
+        F.col("capacity_operational").alias("capacity_operational"),
+        F.col("pr_acquisition").alias("pr_operational"),
+        F.col("energy_validated").alias("energy_validated"),
     )
 

@@ -179,3 +179,19 @@ def test_dropped_notes_name_the_first_missing_link(tables):
 def test_month_of_start_and_end(tables):
     kept = filters.filter_month_between(tables.monitorcomment, 3, 3).select("reason").collect()
     assert "overlaps" not in {r.reason for r in kept}
+
+
+def test_rewritten_table_is_checked_again(spark):
+    import os
+    import tempfile
+
+    from heliodesk.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="heliodesk-tables-")
+    path = os.path.join(folder, "sitegroup.parquet")
+    spark.createDataFrame([(1, "North")], "id bigint, name string").write.parquet(path)
+    assert read_table(spark, folder, "sitegroup").count() == 1
+    assert read_table(spark, folder, "sitegroup").columns == ["id", "name"]
+    spark.createDataFrame([(1,)], "id bigint").write.mode("overwrite").parquet(path)
+    with pytest.raises(MissingColumnError, match="sitegroup.*name"):
+        read_table(spark, folder, "sitegroup")
