@@ -75,11 +75,6 @@ def to_records(labelled: DataFrame) -> DataFrame:
     )
 
 
-def records_schema_ddl(labelled: DataFrame) -> str:
-    """Schema of :func:`to_records` objects, for parsing them back with ``from_json``."""
-    return labelled.schema.simpleString()
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """Export for spreadsheets: CSV with a header row, one folder of part files.
 
