@@ -57,3 +57,71 @@ def merge_report_updates(
     )
     kept = stored.join(keys, ["fk_id_plant", "epoch", "closind_date"], "left_anti")
     return kept.select(*stored.columns).unionByName(fresh)
+
+
+# Stored full reports are partitioned by the month of the intervention start: an intervention's
+# rows always stay in that month, so a batch rewrites only the months it touches.
+MONTH = "epoch_month"
+
+
+def month_of(column: str) -> Column:
+    return F.date_format(F.col(column), "yyyy-MM")
+
+
+def write_report_months(rows: DataFrame, table_path: str, replace_all: bool = False) -> None:
+    """Write report rows partitioned by start month.
+
+    By default only the months present in ``rows`` are replaced; ``replace_all`` replaces the
+    whole table (a first load, or a staging folder).
+    """
+    (
+        rows.withColumn(MONTH, month_of("epoch"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+        .partitionBy(MONTH)
+        .parquet(table_path)
+    )
+
+
+def read_report_months(spark, table_path: str, months: list[str] | None = None) -> DataFrame | None:
+    """The stored report (optionally only some months), without the partition column."""
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import types as T
+
+    from heliodesk.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+
+    schema = T.StructType([*REPORT_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
+    try:
+        stored = spark.read.schema(schema).parquet(table_path)
+    except AnalysisException:
+        return None
+    if months is not None:
+        stored = stored.filter(F.col(MONTH).isin(months))
+    return stored.select(*REPORT_COLUMNS)
+
+
+def merge_into_months(
+    spark, table_path: str, staging_path: str, touched: DataFrame, fresh: DataFrame
+) -> None:
+    """Replace the touched interventions' rows in a month-partitioned stored report.
+
+    Only the touched months are read (partition pruning on a short list of months fetched to
+    the driver) and rewritten. Their new content is written to ``staging_path`` first and then
+    copied over the live months with dynamic partition overwrite, so the live table is never
+    read and overwritten by the same job. Rerunning after a stop recomputes the same months.
+    """
+    months = sorted(r[0] for r in touched.select(month_of("startdatetime")).distinct().collect())
+    if not months:
+        return
+    keys = touched.select(
+        F.col("solarplant_id").alias("fk_id_plant"),
+        F.col("startdatetime").alias("epoch"),
+        F.col("enddatetime").alias("closind_date"),
+    )
+    stored = read_report_months(spark, table_path, months)
+    merged = fresh
+    if stored is not None:
+        kept = stored.join(keys, ["fk_id_plant", "epoch", "closind_date"], "left_anti")
+        merged = kept.select(*stored.columns).unionByName(fresh)
+    write_report_months(merged, staging_path, replace_all=True)
+    write_report_months(read_report_months(spark, staging_path), table_path)

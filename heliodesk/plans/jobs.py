@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from heliodesk.operators import filters, joins, notes, options, quality, rollups, telemetry, view
 from heliodesk.plans import batch, incremental, legacy, reports, snapshots
 from heliodesk.plans.report import pick_measures as level_one_with_names
+from heliodesk.plans.report import report
 from heliodesk.schemas import REPORT_SCHEMA
 from heliodesk.session import job_dir, use_utc
 from heliodesk.sinks import publish, read_published, to_records, write_partitioned
@@ -319,13 +320,18 @@ def report_snapshot_diff(spark, tables_dir, old_as_of, new_as_of, days: int = 7)
 
 
 def merge_batch(stored_path: str, arrived: Tables, new_notes, new_readings, today) -> DataFrame:
-    """Merge one arrived batch into the stored full report and commit the new version."""
+    """Merge one arrived batch into the stored full report (partitioned by start month).
+
+    Only the months of the touched interventions are rewritten; returns the stored report.
+    """
     spark = arrived.monitorcomment.sparkSession
-    stored = read_published(spark, stored_path, REPORT_SCHEMA)
+    use_utc(spark)
     where = filters.contained_in(reports.FIRST_PICKABLE_DAY, today)
-    merged = incremental.merge_report_updates(stored, arrived, new_notes, new_readings, where)
-    publish(merged, stored_path)
-    return read_published(spark, stored_path, REPORT_SCHEMA)
+    touched = incremental.touched_interventions(arrived.monitorcomment, new_notes, new_readings)
+    notes_ = arrived.monitorcomment.join(touched, incremental.INTERVENTION, "left_semi")
+    fresh = report(arrived.replace(monitorcomment=notes_), where)
+    incremental.merge_into_months(spark, stored_path, stored_path + "_staging", touched, fresh)
+    return incremental.read_report_months(spark, stored_path)
 
 
 def snapshot_source_tables(spark, tables_dir, output: str | None = None) -> DataFrame:

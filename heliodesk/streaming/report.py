@@ -8,8 +8,8 @@ micro-batch in order. For each micro-batch:
 2. the interventions the batch can change are found: those with a new note row, and those with
    a note on a plant-day that received a reading;
 3. only those are recomputed, from all notes arrived so far and the merged picks of the
-   plant-days they need, and they replace their rows in the stored report, which is committed
-   as a new version.
+   plant-days they need, and they replace their rows in the stored report, which is
+   partitioned by start month so that only the touched months are rewritten.
 
 A replayed batch rewrites the same folders and recomputes the same interventions, so a restart
 at any point converges to the same report. Readings may arrive any number of days late; a late
@@ -26,11 +26,15 @@ from pyspark.sql import functions as F
 from heliodesk.functions.expressions import day_of, parse_day, today_utc
 from heliodesk.operators import filters
 from heliodesk.operators.telemetry import day_pick_structs
-from heliodesk.plans.incremental import INTERVENTION, touched_interventions
+from heliodesk.plans.incremental import (
+    INTERVENTION,
+    merge_into_months,
+    read_report_months,
+    touched_interventions,
+)
 from heliodesk.plans.report import report
 from heliodesk.plans.reports import FIRST_PICKABLE_DAY
 from heliodesk.schemas import REPORT_SCHEMA, TABLE_SCHEMAS
-from heliodesk.sinks import publish, read_published
 from heliodesk.sources.tables import Tables
 from heliodesk.streaming.batches import read_batches, run_to_end, stream_source, write_batch
 from heliodesk.streaming.telemetry import merge_day_picks
@@ -53,6 +57,7 @@ class StreamingReport:
         self.notes_path = os.path.join(root, "notes")
         self.picks_path = os.path.join(root, "day_picks")
         self.report_path = os.path.join(root, "report")
+        self.staging_path = os.path.join(root, "report_staging")
         self.dimensions = dimensions
         self.where = where
 
@@ -71,20 +76,10 @@ class StreamingReport:
             read_batches(spark, self.picks_path).join(needed, ["solarplant_id", "day"], "left_semi")
         )
         fresh = report(self.dimensions.replace(monitorcomment=notes), self.where, day_picks=picks)
-
-        stored = read_published(spark, self.report_path, REPORT_SCHEMA)
-        if stored is not None:
-            keys = touched.select(
-                F.col("solarplant_id").alias("fk_id_plant"),
-                F.col("startdatetime").alias("epoch"),
-                F.col("enddatetime").alias("closind_date"),
-            )
-            kept = stored.join(keys, ["fk_id_plant", "epoch", "closind_date"], "left_anti")
-            fresh = kept.select(*stored.columns).unionByName(fresh)
-        publish(fresh, self.report_path)
+        merge_into_months(spark, self.report_path, self.staging_path, touched, fresh)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        rows = read_published(spark, self.report_path, REPORT_SCHEMA)
+        rows = read_report_months(spark, self.report_path)
         if rows is None:
             return spark.createDataFrame([], REPORT_SCHEMA)
         return rows

@@ -100,3 +100,33 @@ def test_merging_batches_equals_recomputing_and_is_idempotent(spark):
     assert Counter(merged.collect()) == want
     again = incremental.merge_report_updates(merged, tables, new_notes, new_readings, where)
     assert Counter(again.collect()) == want
+
+
+def test_month_store_rewrites_only_touched_months_and_is_idempotent(spark):
+    from heliodesk.plans.incremental import (
+        merge_into_months,
+        read_report_months,
+        touched_interventions,
+        write_report_months,
+    )
+    from heliodesk.plans.report import report
+
+    tables = edge_tables(spark)
+    notes, readings = tables.monitorcomment, tables.api1_monitor
+    root = fresh_dir()
+    stored, staging = os.path.join(root, "report"), os.path.join(root, "staging")
+    where = filters.contained_in(FIRST_PICKABLE_DAY, TODAY)
+    first = tables.replace(monitorcomment=notes.filter("id <= 8"))
+    write_report_months(report_full_range(first, TODAY), stored, replace_all=True)
+    february = os.listdir(stored)
+    new_notes = notes.filter("id > 8")
+    touched = touched_interventions(notes, new_notes, readings.limit(0))
+    fresh = report(tables.replace(monitorcomment=notes.join(touched, incremental.INTERVENTION, "left_semi")), where)
+    for _ in range(2):
+        merge_into_months(spark, stored, staging, touched, fresh)
+        got = Counter(read_report_months(spark, stored).collect())
+        assert got == Counter(report_full_range(tables, TODAY).collect())
+    assert "epoch_month=2021-03" in february
+    assert sorted(p for p in os.listdir(stored) if p.startswith("epoch_month=")) == [
+        "epoch_month=2021-02", "epoch_month=2021-03"
+    ]
