@@ -118,8 +118,12 @@ def report_records_json(spark, tables_dir, start_date, end_date) -> DataFrame:
 
 
 def describe_report(spark, tables_dir) -> DataFrame:
-    """The report's output columns and types, from its analysed plan; no row is read."""
-    rows = reports.report_date_range(tables_for(spark, tables_dir), "2000-01-01", "2000-01-02")
+    """The report's output columns and types, from its analysed plan; no row is read.
+
+    The plan is built without a note predicate, so nothing is fetched to bound telemetry;
+    the columns are the same for every selection.
+    """
+    rows = report(tables_for(spark, tables_dir))
     described = [
         (i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(rows.schema.fields)
     ]
