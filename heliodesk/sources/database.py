@@ -25,7 +25,7 @@ class Connection:
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
-    # Database-side name of each source table, for example {"app_user": "amp_dw.user"}.
+    # Database-side name of each source table, for example {"app_user": "warehouse.app_user"}.
     table_names: dict[str, str] = field(default_factory=dict)
 
     def name_of(self, table: str) -> str:

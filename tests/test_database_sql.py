@@ -19,9 +19,9 @@ def test_database_report_sql_equals_the_report(data_root, folder):
 
 def test_database_report_uses_the_callers_table_names():
     sql = report_query(
-        Connection("jdbc:unused", table_names={"app_user": "amp_dw.user"}), "2023-12-01", "2024-01-15"
+        Connection("jdbc:unused", table_names={"app_user": "warehouse.app_user"}), "2023-12-01", "2024-01-15"
     )
-    assert "JOIN amp_dw.user u" in sql
+    assert "JOIN warehouse.app_user u" in sql
 
 
 @pytest.mark.parametrize("bad", ["2023-12-01'; DROP TABLE x; --", "last week", None])
