@@ -46,13 +46,24 @@ def meter_day_span(notes: DataFrame) -> tuple[dt.date, dt.date] | None:
 
 
 def readings_in_days(readings: DataFrame, span: tuple[dt.date, dt.date] | None) -> DataFrame:
-    """Readings whose UTC day lies in ``span`` (inclusive); none when ``span`` is ``None``."""
+    """Readings whose UTC day lies in ``span`` (inclusive); none when ``span`` is ``None``.
+
+    The bound on ``pr_datetime`` reaches the Parquet scan. Telemetry stored partitioned by
+    ``day`` is also bounded on that column, one day wider on each side so that a day written
+    in another time zone is never cut off, which prunes whole partitions.
+    """
     if span is None:
         return readings.filter(F.lit(False))
     lo, hi = span
     first = dt.datetime(lo.year, lo.month, lo.day, tzinfo=UTC)
     after = dt.datetime(hi.year, hi.month, hi.day, tzinfo=UTC) + dt.timedelta(days=1)
-    return readings.filter((F.col("pr_datetime") >= F.lit(first)) & (F.col("pr_datetime") < F.lit(after)))
+    bounded = readings.filter(
+        (F.col("pr_datetime") >= F.lit(first)) & (F.col("pr_datetime") < F.lit(after))
+    )
+    if "day" in readings.columns:
+        margin = dt.timedelta(days=1)
+        bounded = bounded.filter(F.col("day").between(F.lit(lo - margin), F.lit(hi + margin)))
+    return bounded
 
 
 def unwrap_day_picks(picks: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ def snapshot_source_tables(
     counts = []
     for table in tables:
         path = os.path.join(target_dir, table)
-        read_table(table).write.mode("overwrite").parquet(path)
+        columns = TABLE_SCHEMAS[table].fieldNames()
+        read_table(table).select(*columns).write.mode("overwrite").parquet(path)
         copied = spark.read.parquet(path)
         counts.append(
             copied.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(

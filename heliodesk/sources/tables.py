@@ -67,6 +67,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
     Raises :class:`MissingColumnError` naming the table and the column when one is absent.
     Casts to the same type are removed by the optimizer, so filters still reach the scan.
+    Telemetry stored partitioned by reading day keeps its ``day`` date column, so that day
+    bounds can prune partitions (see :func:`heliodesk.operators.telemetry.readings_in_days`).
     """
     schema = TABLE_SCHEMAS[table]
     present = {c.lower(): c for c in df.columns}
@@ -75,9 +77,16 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         raise MissingColumnError(
             f"table {table!r} lacks column(s) {', '.join(missing)}; found {', '.join(df.columns)}"
         )
-    return df.select(
-        *[F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    columns = [
+        F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields
+    ]
+    if table in DAY_PARTITIONED and "day" in present:
+        columns.append(F.col(f"`{present['day']}`").cast("date").alias("day"))
+    return df.select(*columns)
+
+
+# Tables that may be stored partitioned by a ``day`` date column.
+DAY_PARTITIONED = {"api1_monitor"}
 
 
 def _parquet_path(folder: str, table: str) -> str:
@@ -94,7 +103,8 @@ _CHECKED: dict[tuple[str, int, int], str] = {}
 
 
 def _local_signature(path: str) -> tuple[str, int, int] | None:
-    if "://" in path or not os.path.exists(path):
+    """Identity of a single local file; folders are always checked again."""
+    if "://" in path or not os.path.isfile(path):
         return None
     stat = os.stat(path)
     return os.path.abspath(path), stat.st_size, stat.st_mtime_ns

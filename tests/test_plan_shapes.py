@@ -74,3 +74,23 @@ def test_trailing_report_bounds_the_telemetry_scan(spark, data_root, capsys):
     plan = formatted(jobs.report_trailing(spark, tables_dir(data_root, "sf0.001"), AS_OF), capsys)
     assert "GreaterThanOrEqual(pr_datetime" in plan and "LessThan(pr_datetime" in plan
     assert "GreaterThan(startdatetime,2024-02-03 12:00:00" in plan
+
+
+def test_day_partitioned_telemetry_is_pruned(spark, data_root, capsys, tmp_path):
+    import shutil
+
+    from heliodesk.plans.reports import report_trailing
+    from heliodesk.sources.tables import load_tables
+    from tests.conftest import as_multiset
+
+    source = tables_dir(data_root, "sf0.001")
+    lake = str(tmp_path / "lake")
+    jobs.partition_telemetry_by_day(spark, source, output=f"{lake}/api1_monitor")
+    for name in ["monitorcomment", "solarplant", "app_user", "monitorsubcategory",
+                 "sitegroup_link", "sitegroup"]:
+        shutil.copyfile(f"{source}/{name}.parquet", f"{lake}/{name}.parquet")
+    partitioned = report_trailing(load_tables(spark, lake), AS_OF)
+    plan = formatted(partitioned, capsys)
+    assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan
+    plain = report_trailing(load_tables(spark, source), AS_OF)
+    assert as_multiset(partitioned.collect()) == as_multiset(plain.collect())
