@@ -95,12 +95,19 @@ def plan_sql(name: str, **params: str) -> str:
 
 
 def order_clause(columns: list[str], first: str, ascending: bool) -> str:
-    """ORDER BY one column (NULLs last), ties broken by the others ascending, binary text order."""
+    """ORDER BY one column (NULLs last), ties broken by the others ascending, binary text order.
+
+    Measures are ordered rounded to 6 places: each group's copy of a report row is summed
+    separately here, so copies may differ in the last bit.
+    """
     text = {"plant", "group", "assignee_name", "inverter_name", "comment", "reason_code",
             "description"}
+    measures = {"irradiation_validated", "capacity_operational", "pr_operational",
+                "energy_validated"}
 
     def term(column: str, asc: bool) -> str:
         collate = ' COLLATE "binary"' if column in text else ""
-        return f'"{column}"{collate} {"ASC" if asc else "DESC"} NULLS LAST'
+        key = f'round("{column}", 6)' if column in measures else f'"{column}"{collate}'
+        return f'{key} {"ASC" if asc else "DESC"} NULLS LAST'
 
     return ", ".join([term(first, ascending)] + [term(c, True) for c in columns if c != first])
