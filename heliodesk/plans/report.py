@@ -72,8 +72,10 @@ def level_one(
 ) -> DataFrame:
     """One row per note version (intervention keys and entry time) with a pick per measure.
 
-    ``day_picks`` may be a stored result of :func:`heliodesk.operators.telemetry.day_pick_structs`;
-    by default it is computed from the telemetry table. When a predicate selects the notes,
+    ``day_picks`` may be a stored result of :func:`heliodesk.operators.telemetry.day_pick_structs`
+    holding one row per plant and day (partial picks must be merged first, for example with
+    :func:`heliodesk.streaming.telemetry.merge_day_picks`); by default it is computed from the
+    telemetry table. When a predicate selects the notes,
     only telemetry of the selected notes' meter-day span is read: the span is fetched first
     (two values) and bounds the telemetry scan with literal times, so a one-week report does
     not aggregate years of readings.
