@@ -4,6 +4,10 @@ The old query took, at both levels, whichever non-NULL value the database met fi
 not a function of the data: two runs may differ. This plan keeps that behaviour for side-by-side
 comparison with old exports, using Spark's ``any_value`` (first non-NULL value met). Use
 :func:`heliodesk.plans.report.report` for reproducible numbers.
+
+The old query joined every reading of the meter day to every note row, which pairs all notes
+with all readings of a plant-day. Here each plant-day first keeps one first-met value per
+measure, which is still a first-met value of that day, so the join is many-to-one.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliodesk.functions.expressions import component_label, day_of, full_name
+from heliodesk.schemas import MEASURES
 from heliodesk.sources.tables import Tables
 
 
@@ -27,7 +32,9 @@ def legacy_any_pick_report(tables: Tables, where: Column | None = None) -> DataF
     categories = tables.monitorsubcategory.select(
         F.col("id").alias("monitorsubcategory_id"), F.col("name").alias("category_name")
     )
-    readings = tables.api1_monitor.withColumn("day", day_of("pr_datetime")).drop("pr_datetime")
+    readings = tables.api1_monitor.groupBy("solarplant_id", day_of("pr_datetime").alias("day")).agg(
+        *[F.any_value(m, True).alias(m) for m in MEASURES]
+    )
     groups = tables.sitegroup_link.join(
         tables.sitegroup.select(F.col("id").alias("sitegroup_id"), F.col("name").alias("group")),
         "sitegroup_id",

@@ -39,6 +39,7 @@ PLANS = {
     "approx_pr_median_per_plant": jobs.approx_pr_median_per_plant,
     "shared_dimension_names": jobs.shared_dimension_names,
     "report_records_json": lambda s, d: jobs.report_records_json(s, d, *RANGE),
+    "legacy_any_pick_report": lambda s, d: jobs.legacy_any_pick_report(s, d, *RANGE),
 }
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",

@@ -99,3 +99,17 @@ def test_pick_prefers_earliest_time_then_smaller_value(spark):
 def test_report_without_predicate_covers_open_interventions(tables):
     everything = report(tables).filter(F.col("description") == "still-open").collect()
     assert len(everything) == 1 and everything[0].closind_date is None
+
+
+def test_legacy_picks_cover_the_same_rows_with_values_of_the_day(tables):
+    from heliodesk.operators import filters
+    from heliodesk.plans.legacy import legacy_any_pick_report
+
+    where = filters.contained_in("2021-03-01", "2021-03-05")
+    keys = ["epoch", "plant", "group", "assignee_name", "inverter_name", "reason_code", "description"]
+    legacy = legacy_any_pick_report(tables, where)
+    exact = report_date_range(tables, "2021-03-01", "2021-03-05")
+    assert Counter(legacy.select(*keys).collect()) == Counter(exact.select(*keys).collect())
+    two_groups = legacy.filter(F.col("description") == "two-groups").collect()
+    # Plant 2 read 7.0 and 4.0 at 07:00 and nothing at 06:00: any first-met value is one of them.
+    assert {r.irradiation_validated for r in two_groups} <= {4.0, 7.0}
