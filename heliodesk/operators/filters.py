@@ -49,12 +49,17 @@ def contained_in(start_date: dt.date | str | None, end_date: dt.date | str | Non
 
 def trailing(as_of: dt.datetime | str | None = None, days: int = 7) -> Column:
     """Interventions strictly inside the ``days`` before ``as_of`` (same time of day)."""
+    if days < 0:
+        raise ValueError(f"days must not be negative, got {days!r}")
     lo, hi = trailing_bounds(as_of, days)
     return (_start() > instant(lo)) & (_end() < instant(hi))
 
 
 def months_between(first_month: int, last_month: int) -> Column:
     """Start month and end month both in ``[first_month, last_month]``; the year is ignored."""
+    for month in (first_month, last_month):
+        if not isinstance(month, int) or not 1 <= month <= 12:
+            raise ValueError(f"months are numbered 1 to 12, got {month!r}")
     return F.month(_start()).between(first_month, last_month) & F.month(_end()).between(
         first_month, last_month
     )

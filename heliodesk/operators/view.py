@@ -29,6 +29,8 @@ def sort_by_column(df: DataFrame, column: str, ascending: bool = True) -> DataFr
 
 def order_newest_first(report: DataFrame, n: int) -> DataFrame:
     """The ``n`` newest report rows, ranked 1..n, latest start first."""
+    if n < 0:
+        raise ValueError(f"n must not be negative, got {n!r}")
     ordering = _ordering(report, "epoch", ascending=False)
     top = report.orderBy(*ordering).limit(n)
     # The window only ranks the n rows already selected.

@@ -195,3 +195,14 @@ def test_rewritten_table_is_checked_again(spark):
     spark.createDataFrame([(1,)], "id bigint").write.mode("overwrite").parquet(path)
     with pytest.raises(MissingColumnError, match="sitegroup.*name"):
         read_table(spark, folder, "sitegroup")
+
+
+@pytest.mark.parametrize("months", [(0, 2), (1, 13), ("1", 2)])
+def test_months_must_be_month_numbers(months):
+    with pytest.raises(ValueError):
+        filters.months_between(*months)
+
+
+def test_trailing_window_must_not_be_negative():
+    with pytest.raises(ValueError):
+        filters.trailing("2024-02-10T12:00:00+00:00", -1)
