@@ -25,6 +25,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write or show its result."""
     runnable = {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)

@@ -104,10 +104,12 @@ def instant(value: dt.datetime) -> Column:
 
 
 def today_utc() -> dt.date:
+    """The current UTC date."""
     return dt.datetime.now(UTC).date()
 
 
 def now_utc() -> dt.datetime:
+    """The current instant, in UTC."""
     return dt.datetime.now(UTC)
 
 

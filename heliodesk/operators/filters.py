@@ -82,18 +82,22 @@ def in_calendar(first_month: int, last_month: int, years: Iterable[int]) -> Colu
 
 
 def filter_date_range(notes: DataFrame, start_date, end_date, today=None) -> DataFrame:
+    """Note rows strictly between the midnights of two dates."""
     return notes.filter(contained_in(start_date, end_date, today))
 
 
 def filter_trailing_days(notes: DataFrame, as_of=None, days: int = 7) -> DataFrame:
+    """Note rows strictly inside the ``days`` before ``as_of``."""
     return notes.filter(trailing(as_of, days))
 
 
 def filter_month_between(notes: DataFrame, first_month: int, last_month: int) -> DataFrame:
+    """Note rows whose start and end months lie in a month range."""
     return notes.filter(months_between(first_month, last_month))
 
 
 def filter_year_in(notes: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Note rows that started in one of ``years``."""
     return notes.filter(started_in_years(years))
 
 

@@ -67,6 +67,7 @@ def readings_in_days(readings: DataFrame, span: tuple[dt.date, dt.date] | None)
 
 
 def unwrap_day_picks(picks: DataFrame) -> DataFrame:
+    """Plant-day picks with each measure's value in place of its pick struct."""
     return picks.select(
         "solarplant_id",
         "day",

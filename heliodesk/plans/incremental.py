@@ -65,6 +65,7 @@ MONTH = "epoch_month"
 
 
 def month_of(column: str) -> Column:
+    """The ``yyyy-MM`` month of a timestamp column."""
     return F.date_format(F.col(column), "yyyy-MM")
 
 

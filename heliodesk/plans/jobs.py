@@ -25,11 +25,13 @@ from heliodesk.sources.tables import Tables, load_tables, scan_tables
 
 
 def tables_for(spark: SparkSession, tables_dir: str) -> Tables:
+    """The seven tables under ``tables_dir``, with the session set to UTC days."""
     use_utc(spark)
     return load_tables(spark, tables_dir)
 
 
 def output_dir(spark: SparkSession, job: str, tables_dir: str, output: str | None) -> str:
+    """``output`` if given, else a folder for ``job`` and this input under the shared folder."""
     if output:
         return output
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
@@ -39,20 +41,24 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str, output: str | Non
 # --- note filters ---------------------------------------------------------------------------
 
 def filter_date_range(spark, tables_dir, start_date, end_date) -> DataFrame:
+    """Note rows strictly between the midnights of two dates, repeats kept."""
     notes_ = tables_for(spark, tables_dir).monitorcomment
     return filters.filter_date_range(notes_, start_date, end_date)
 
 
 def filter_trailing_days(spark, tables_dir, as_of=None, days: int = 7) -> DataFrame:
+    """Note rows strictly inside the ``days`` before ``as_of``, repeats kept."""
     return filters.filter_trailing_days(tables_for(spark, tables_dir).monitorcomment, as_of, days)
 
 
 def filter_month_between(spark, tables_dir, first_month: int, last_month: int) -> DataFrame:
+    """Note rows whose start and end months both lie in a month range."""
     notes_ = tables_for(spark, tables_dir).monitorcomment
     return filters.filter_month_between(notes_, first_month, last_month)
 
 
 def filter_year_in(spark, tables_dir, years) -> DataFrame:
+    """Note rows whose intervention started in one of ``years``."""
     return filters.filter_year_in(tables_for(spark, tables_dir).monitorcomment, years)
 
 
@@ -67,14 +73,17 @@ def report_date_range(spark, tables_dir, start_date, end_date, output: str | Non
 
 
 def report_default_range(spark, tables_dir, today=None) -> DataFrame:
+    """The report for the default range: a week before ``today`` up to yesterday."""
     return reports.report_default_range(tables_for(spark, tables_dir), today)
 
 
 def report_trailing(spark, tables_dir, as_of=None, days: int = 7) -> DataFrame:
+    """The start-up snapshot: the report for the ``days`` before ``as_of``."""
     return reports.report_trailing(tables_for(spark, tables_dir), as_of, days)
 
 
 def report_calendar(spark, tables_dir, first_month, last_month, years, group) -> DataFrame:
+    """The report for a month range and set of start years, for one group."""
     return reports.report_calendar(
         tables_for(spark, tables_dir), first_month, last_month, years, group
     )
@@ -89,6 +98,7 @@ def report_full_range(spark, tables_dir, today=None, output: str | None = None)
 
 
 def report_weekly_batch(spark, tables_dir, first_monday, last_monday, output=None) -> DataFrame:
+    """Backfill of the range report for every Monday-to-Monday week, partitioned by week."""
     rows = batch.report_weekly(tables_for(spark, tables_dir), first_monday, last_monday)
     target = output_dir(spark, "report_weekly_batch", tables_dir, output)
     write_partitioned(rows, target, ["week_start"])
@@ -96,6 +106,7 @@ def report_weekly_batch(spark, tables_dir, first_monday, last_monday, output=Non
 
 
 def report_monthly_batch(spark, tables_dir, output=None) -> DataFrame:
+    """The calendar report of every month, all groups, partitioned by year and month."""
     rows = batch.report_monthly(tables_for(spark, tables_dir))
     target = output_dir(spark, "report_monthly_batch", tables_dir, output)
     write_partitioned(rows, target, ["report_year", "report_month"])
@@ -103,16 +114,19 @@ def report_monthly_batch(spark, tables_dir, output=None) -> DataFrame:
 
 
 def legacy_any_pick_report(spark, tables_dir, start_date, end_date) -> DataFrame:
+    """The range report with the old first-met value picks, for comparing with old exports."""
     return legacy.legacy_any_pick_report(
         tables_for(spark, tables_dir), filters.contained_in(start_date, end_date)
     )
 
 
 def pick_measures(spark, tables_dir) -> DataFrame:
+    """Level one of the report over all notes: one pick per measure per note version and group."""
     return level_one_with_names(tables_for(spark, tables_dir))
 
 
 def report_records_json(spark, tables_dir, start_date, end_date) -> DataFrame:
+    """The labelled range report as one JSON record per row."""
     rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
     return to_records(reports.report_labeled(rows))
 
@@ -133,11 +147,13 @@ def describe_report(spark, tables_dir) -> DataFrame:
 # --- report selections and views ------------------------------------------------------------
 
 def filter_group(spark, tables_dir, start_date, end_date, group) -> DataFrame:
+    """The range report's rows of one group (exact name); ``None`` keeps all."""
     rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
     return filters.filter_groups(rows, group)
 
 
 def filter_groups_in(spark, tables_dir, start_date, end_date, groups) -> DataFrame:
+    """The range report's rows of any of the selected groups."""
     rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
     return filters.filter_groups(rows, groups)
 
@@ -154,6 +170,7 @@ def filter_plant_inverter(
 
 
 def order_newest_first(spark, tables_dir, start_date, end_date, n: int) -> DataFrame:
+    """The ``n`` newest rows of the range report, ranked."""
     rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
     return view.order_newest_first(rows, n)
 
@@ -161,28 +178,34 @@ def order_newest_first(spark, tables_dir, start_date, end_date, n: int) -> DataF
 # --- options --------------------------------------------------------------------------------
 
 def group_lookup(spark, tables_dir) -> DataFrame:
+    """Every plant group as a label-value option."""
     return options.group_lookup(tables_for(spark, tables_dir).sitegroup)
 
 
 def distinct_groups(spark, tables_dir, as_of=None) -> DataFrame:
+    """The groups present in the start-up snapshot."""
     return options.distinct_groups(reports.report_trailing(tables_for(spark, tables_dir), as_of))
 
 
 def startup_group_options(spark, tables_dir, as_of=None) -> DataFrame:
+    """The group dropdown's options from the start-up snapshot."""
     snapshot = reports.report_trailing(tables_for(spark, tables_dir), as_of)
     return options.startup_group_options(snapshot)
 
 
 def distinct_plants(spark, tables_dir, group, as_of=None) -> DataFrame:
+    """The plant names of one group in the start-up snapshot."""
     snapshot = reports.report_trailing(tables_for(spark, tables_dir), as_of)
     return options.distinct_plants(snapshot, group)
 
 
 def default_plant(spark, tables_dir, as_of=None) -> DataFrame:
+    """Each group's default plant in the start-up snapshot: its least plant name."""
     return options.default_plant(reports.report_trailing(tables_for(spark, tables_dir), as_of))
 
 
 def group_plant_options(spark, tables_dir, as_of=None) -> DataFrame:
+    """Each group's sorted plant options and default plant in the start-up snapshot."""
     snapshot = reports.report_trailing(tables_for(spark, tables_dir), as_of)
     return options.group_plant_options(snapshot)
 
@@ -190,75 +213,90 @@ def group_plant_options(spark, tables_dir, as_of=None) -> DataFrame:
 # --- joins and per-row derivations ----------------------------------------------------------
 
 def join_plant(spark, tables_dir) -> DataFrame:
+    """Every note row with its plant's name; notes of unknown plants drop out."""
     t = tables_for(spark, tables_dir)
     return joins.join_plant(t.monitorcomment, t.solarplant)
 
 
 def join_user(spark, tables_dir) -> DataFrame:
+    """Every note row with its author's full name; notes of unknown authors drop out."""
     t = tables_for(spark, tables_dir)
     return joins.join_user(t.monitorcomment, t.app_user)
 
 
 def left_join_category(spark, tables_dir) -> DataFrame:
+    """Every note row with its category name, ``''`` when there is none."""
     t = tables_for(spark, tables_dir)
     return joins.left_join_category(t.monitorcomment, t.monitorsubcategory)
 
 
 def join_telemetry_day(spark, tables_dir) -> DataFrame:
+    """Every note row with its plant's picked telemetry of the meter day."""
     t = tables_for(spark, tables_dir)
     return joins.join_telemetry_day(t.monitorcomment, t.api1_monitor)
 
 
 def plant_groups(spark, tables_dir) -> DataFrame:
+    """The named plant-to-group memberships."""
     t = tables_for(spark, tables_dir)
     return joins.plant_groups(t.solarplant, t.sitegroup_link, t.sitegroup)
 
 
 def note_calendar_keys(spark, tables_dir) -> DataFrame:
+    """Meter day, start and end month and start year of every note row."""
     return notes.note_calendar_keys(tables_for(spark, tables_dir).monitorcomment)
 
 
 def full_name(spark, tables_dir) -> DataFrame:
+    """Every analyst's display name."""
     return notes.analyst_names(tables_for(spark, tables_dir).app_user)
 
 
 def component_label(spark, tables_dir) -> DataFrame:
+    """Every raw inverter name with its display label."""
     return notes.component_labels(tables_for(spark, tables_dir).monitorcomment)
 
 
 # --- roll-ups -------------------------------------------------------------------------------
 
 def group_energy_totals(spark, tables_dir, start_date, end_date) -> DataFrame:
+    """Rows, validated energy and irradiation per group of the range report."""
     rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
     return rollups.group_energy_totals(rows)
 
 
 def plant_intervention_summary(spark, tables_dir, start_date, end_date) -> DataFrame:
+    """Interventions and validated energy per plant of the range report."""
     rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
     return rollups.plant_intervention_summary(rows)
 
 
 def analyst_workload(spark, tables_dir, start_date, end_date) -> DataFrame:
+    """Rows and distinct plants per analyst name of the range report."""
     rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
     return rollups.analyst_workload(rows)
 
 
 def category_breakdown(spark, tables_dir, start_date, end_date) -> DataFrame:
+    """Rows and validated energy per category of the range report."""
     rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
     return rollups.category_breakdown(rows)
 
 
 def monthly_group_energy(spark, tables_dir) -> DataFrame:
+    """Rows, validated energy and irradiation per month and group of the monthly report."""
     return rollups.monthly_group_energy(batch.report_monthly(tables_for(spark, tables_dir)))
 
 
 # --- checks ---------------------------------------------------------------------------------
 
 def collapsed_meter_days(spark, tables_dir) -> DataFrame:
+    """Interventions whose meter days share entry times, so the report counts fewer days."""
     return quality.collapsed_meter_days(tables_for(spark, tables_dir).monitorcomment)
 
 
 def open_interventions(spark, tables_dir) -> DataFrame:
+    """Interventions without an end, which no date-range report shows."""
     t = tables_for(spark, tables_dir)
     return quality.open_interventions(t.monitorcomment, t.solarplant)
 
@@ -272,35 +310,43 @@ def dropped_notes(spark, tables_dir, output: str | None = None) -> DataFrame:
 
 
 def note_quality_counts(spark, tables_dir) -> DataFrame:
+    """Note rows breaking each basic rule, one row per rule."""
     return quality.note_quality_counts(tables_for(spark, tables_dir).monitorcomment)
 
 
 def shared_dimension_names(spark, tables_dir) -> DataFrame:
+    """Display names held by several ids, which the report merges."""
     return quality.shared_dimension_names(tables_for(spark, tables_dir))
 
 
 def telemetry_conflicts(spark, tables_dir) -> DataFrame:
+    """Plant instants re-sent with differing readings."""
     return telemetry.telemetry_conflicts(tables_for(spark, tables_dir).api1_monitor)
 
 
 def telemetry_missing_days(spark, tables_dir, first_day, last_day) -> DataFrame:
+    """Plant days of a range without any telemetry."""
     t = tables_for(spark, tables_dir)
     return telemetry.telemetry_missing_days(t.solarplant, t.api1_monitor, first_day, last_day)
 
 
 def telemetry_day_picks(spark, tables_dir) -> DataFrame:
+    """One pick per measure per plant and day, with the day's reading count."""
     return telemetry.telemetry_day_picks(tables_for(spark, tables_dir).api1_monitor)
 
 
 def approx_active_plants_per_day(spark, tables_dir) -> DataFrame:
+    """Approximate distinct plants reporting each day."""
     return telemetry.approx_active_plants_per_day(tables_for(spark, tables_dir).api1_monitor)
 
 
 def approx_pr_median_per_plant(spark, tables_dir) -> DataFrame:
+    """Approximate median and 5th percentile of each plant's PR readings."""
     return telemetry.approx_pr_median_per_plant(tables_for(spark, tables_dir).api1_monitor)
 
 
 def scan(spark, tables_dir) -> DataFrame:
+    """Row count of every source table and how many of its columns the report reads."""
     return scan_tables(tables_for(spark, tables_dir))
 
 
@@ -315,11 +361,13 @@ def partition_telemetry_by_day(spark, tables_dir, output: str | None = None) ->
 
 
 def trailing_snapshot_job(spark, tables_dir, as_of, days: int = 7, output=None) -> DataFrame:
+    """Store the start-up snapshot for ``as_of`` as that run's partition; rerun-safe."""
     target = output_dir(spark, "trailing_snapshots", tables_dir, output)
     return snapshots.store_trailing_snapshot(tables_for(spark, tables_dir), target, as_of, days)
 
 
 def report_snapshot_diff(spark, tables_dir, old_as_of, new_as_of, days: int = 7) -> DataFrame:
+    """Report rows added and removed between the start-up snapshots of two instants."""
     return snapshots.report_snapshot_diff(tables_for(spark, tables_dir), old_as_of, new_as_of, days)
 
 

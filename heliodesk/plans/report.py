@@ -129,6 +129,7 @@ def report(
 
 
 def to_report_columns(rows: DataFrame) -> DataFrame:
+    """The 17 report columns, in query order, from aggregated interventions with names."""
     return rows.select(
         F.col("startdatetime").alias("epoch"),
         F.col("plant"),

@@ -25,6 +25,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def configure(spark: SparkSession) -> SparkSession:
+    """Apply :data:`RECOMMENDED_CONF` to the session and return it."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark
@@ -56,4 +57,5 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def run_id() -> str:
+    """A fresh identifier for one run's output."""
     return uuid.uuid4().hex

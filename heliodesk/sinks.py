@@ -95,6 +95,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a folder written by :func:`export_csv` with the given schema."""
     return (
         spark.read.schema(schema)
         .option("header", True)

@@ -29,6 +29,7 @@ class Connection:
     table_names: dict[str, str] = field(default_factory=dict)
 
     def name_of(self, table: str) -> str:
+        """The database-side name of a source table."""
         return self.table_names.get(table, table)
 
 

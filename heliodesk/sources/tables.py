@@ -59,6 +59,7 @@ class Tables:
         return self
 
     def items(self) -> list[tuple[str, DataFrame]]:
+        """Every (name, DataFrame) pair, opening the tables not opened yet."""
         return [(name, getattr(self, name)) for name in TABLE_SCHEMAS]
 
 

@@ -32,6 +32,7 @@ def report_sql(note_filter: str) -> str:
 
 
 def range_filter(start_date: str, end_date: str) -> str:
+    """Note predicate (alias ``mc``) of strict containment between two UTC midnights."""
     return (
         f"mc.startdatetime > {utc_literal(start_date)} "
         f"AND mc.enddatetime < {utc_literal(end_date)}"
@@ -39,6 +40,7 @@ def range_filter(start_date: str, end_date: str) -> str:
 
 
 def trailing_filter(as_of: str, days: int) -> str:
+    """Note predicate (alias ``mc``) of strict containment in the ``days`` before ``as_of``."""
     return (
         f"mc.startdatetime > {utc_literal(as_of)} - INTERVAL {int(days)} DAY "
         f"AND mc.enddatetime < {utc_literal(as_of)}"
@@ -46,6 +48,7 @@ def trailing_filter(as_of: str, days: int) -> str:
 
 
 def calendar_filter(first_month: int, last_month: int, years: list[int]) -> str:
+    """Note predicate (alias ``mc``) of a month range for start and end and a set of start years."""
     listed = ", ".join(str(int(y)) for y in years) or "NULL"
     return (
         f"month(timezone('UTC', mc.startdatetime)) BETWEEN {int(first_month)} AND {int(last_month)} "
@@ -55,6 +58,7 @@ def calendar_filter(first_month: int, last_month: int, years: list[int]) -> str:
 
 
 def text_literal(value: str) -> str:
+    """A SQL text literal with quotes doubled."""
     return "'" + value.replace("'", "''") + "'"
 
 
@@ -87,10 +91,12 @@ def monthly_report_sql(years: list[int]) -> str:
 
 
 def operator_sql(name: str, **params: str) -> str:
+    """A statement kept beside the operators."""
     return statement("heliodesk.operators", name, **params)
 
 
 def plan_sql(name: str, **params: str) -> str:
+    """A statement kept beside the plans."""
     return statement("heliodesk.plans", name, **params)
 
 

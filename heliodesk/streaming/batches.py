@@ -28,6 +28,7 @@ def stream_source(
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
+    """Write one micro-batch's output into its own folder, replacing a replayed batch."""
     df.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={batch_id}"))
 
 

@@ -30,6 +30,7 @@ def latest_per_id(notes: DataFrame) -> DataFrame:
 
 
 def upsert_writer(table_path: str):
+    """A micro-batch writer storing each id's preferred version in the batch under its id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(latest_per_id(batch), table_path, batch_id)
 

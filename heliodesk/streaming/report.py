@@ -62,6 +62,7 @@ class StreamingReport:
         self.where = where
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch of tagged note and reading rows (see the module docs)."""
         spark = batch.sparkSession
         new_notes = batch.filter(F.col("kind") == "note").select(*NOTE_COLUMNS)
         new_readings = batch.filter(F.col("kind") == "reading").select(*READING_COLUMNS)
@@ -79,6 +80,7 @@ class StreamingReport:
         merge_into_months(spark, self.report_path, self.staging_path, touched, fresh)
 
     def current(self, spark: SparkSession) -> DataFrame:
+        """The stored report as it stands, with the full schema even before the first batch."""
         rows = read_report_months(spark, self.report_path)
         if rows is None:
             return spark.createDataFrame([], REPORT_SCHEMA)

@@ -26,6 +26,7 @@ def merge_day_picks(partials: DataFrame) -> DataFrame:
 
 
 def day_picks_writer(table_path: str):
+    """A micro-batch writer storing the batch's partial plant-day picks under its id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(day_pick_structs(batch), table_path, batch_id)
 
