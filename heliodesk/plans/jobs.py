@@ -21,7 +21,8 @@ from heliodesk.plans.report import report
 from heliodesk.schemas import REPORT_SCHEMA
 from heliodesk.session import job_dir, use_utc
 from heliodesk.sinks import publish, read_published, to_records, write_partitioned
-from heliodesk.sources.tables import Tables, load_tables, scan_tables
+from heliodesk.sources import tables as source_tables
+from heliodesk.sources.tables import Tables, load_tables
 
 
 def tables_for(spark: SparkSession, tables_dir: str) -> Tables:
@@ -345,9 +346,9 @@ def approx_pr_median_per_plant(spark, tables_dir) -> DataFrame:
     return telemetry.approx_pr_median_per_plant(tables_for(spark, tables_dir).api1_monitor)
 
 
-def scan(spark, tables_dir) -> DataFrame:
+def scan_tables(spark, tables_dir) -> DataFrame:
     """Row count of every source table and how many of its columns the report reads."""
-    return scan_tables(tables_for(spark, tables_dir))
+    return source_tables.scan_tables(tables_for(spark, tables_dir))
 
 
 # --- stored tables and snapshots ------------------------------------------------------------
