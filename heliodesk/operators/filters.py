@@ -65,9 +65,10 @@ def months_between(first_month: int, last_month: int) -> Column:
     )
 
 
-def started_in_years(years: Iterable[int]) -> Column:
-    """Interventions that started in one of ``years``; an empty selection keeps nothing."""
-    years = sorted({int(y) for y in years})
+def started_in_years(years: Iterable[int] | int) -> Column:
+    """Interventions that started in one of ``years`` (or in one year); an empty selection keeps
+    nothing."""
+    years = sorted({int(y) for y in ([years] if isinstance(years, int) else years)})
     if not years:
         return F.lit(False)
     covering = (_start() >= F.lit(dt.datetime(years[0], 1, 1, tzinfo=UTC))) & (

@@ -77,6 +77,7 @@ def test_plant_and_component_drill_down(rows, spark):
 def test_year_selection_empty_keeps_nothing(tables):
     assert filters.filter_year_in(tables.monitorcomment, []).count() == 0
     assert filters.filter_year_in(tables.monitorcomment, [2021]).count() == 17
+    assert filters.filter_year_in(tables.monitorcomment, 2021).count() == 17
 
 
 def formatted_plan(df, capsys) -> str:
