@@ -10,10 +10,12 @@ same batch gives the same rows, so merging a batch twice changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliodesk.functions.expressions import day_of
+from heliodesk.functions.expressions import UTC, day_of
 from heliodesk.plans.report import report
 from heliodesk.sources.tables import Tables
 
@@ -23,16 +25,47 @@ INTERVENTION = ["solarplant_id", "startdatetime", "enddatetime"]
 def touched_interventions(
     all_notes: DataFrame, new_notes: DataFrame, new_readings: DataFrame
 ) -> DataFrame:
-    """(plant, start, end) of interventions a batch can change."""
+    """(plant, start, end) of interventions a batch can change.
+
+    Only notes whose meter day lies in the new readings' day span can be touched by them, so
+    the scan of all notes is bounded by that span (fetched as two values) before the join.
+    """
     new_days = new_readings.select("solarplant_id", day_of("pr_datetime").alias("day")).distinct()
+    span = new_readings.agg(
+        F.min(day_of("pr_datetime")).alias("lo"), F.max(day_of("pr_datetime")).alias("hi")
+    ).first()
+    if span["lo"] is None:
+        return new_notes.select(*INTERVENTION).distinct()
+    first = dt.datetime(span["lo"].year, span["lo"].month, span["lo"].day, tzinfo=UTC)
+    after = dt.datetime(span["hi"].year, span["hi"].month, span["hi"].day, tzinfo=UTC) + dt.timedelta(days=1)
+    candidates = all_notes.filter(
+        (F.col("meterdate") >= F.lit(first)) & (F.col("meterdate") < F.lit(after))
+    )
     by_reading = (
-        all_notes.select(*INTERVENTION, day_of("meterdate").alias("day"))
+        candidates.select(*INTERVENTION, day_of("meterdate").alias("day"))
         .join(new_days, ["solarplant_id", "day"], "left_semi")
         .select(*INTERVENTION)
     )
     return new_notes.select(*INTERVENTION).unionByName(by_reading).distinct()
 
 
+def notes_of(all_notes: DataFrame, touched: DataFrame) -> DataFrame:
+    """All note rows of the touched interventions.
+
+    Their starts lie in the touched starts' span (fetched as two values), which bounds the scan
+    of all notes before the semi-join.
+    """
+    span = touched.agg(
+        F.min("startdatetime").alias("lo"), F.max("startdatetime").alias("hi")
+    ).first()
+    if span["lo"] is None:
+        return all_notes.filter(F.lit(False))
+    bounded = all_notes.filter(
+        (F.col("startdatetime") >= F.lit(span["lo"])) & (F.col("startdatetime") <= F.lit(span["hi"]))
+    )
+    return bounded.join(touched, INTERVENTION, "left_semi")
+
+
 def merge_report_updates(
     stored: DataFrame | None,
     arrived: Tables,
@@ -46,7 +79,7 @@ def merge_report_updates(
     note predicate. ``stored`` is the previous report (``None`` for the first load).
     """
     touched = touched_interventions(arrived.monitorcomment, new_notes, new_readings)
-    notes = arrived.monitorcomment.join(touched, INTERVENTION, "left_semi")
+    notes = notes_of(arrived.monitorcomment, touched)
     fresh = report(arrived.replace(monitorcomment=notes), where)
     if stored is None:
         return fresh

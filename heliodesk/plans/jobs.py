@@ -381,9 +381,11 @@ def merge_batch(stored_path: str, arrived: Tables, new_notes, new_readings, toda
     use_utc(spark)
     where = filters.contained_in(reports.FIRST_PICKABLE_DAY, today)
     touched = incremental.touched_interventions(arrived.monitorcomment, new_notes, new_readings)
-    notes_ = arrived.monitorcomment.join(touched, incremental.INTERVENTION, "left_semi")
+    touched = touched.cache()
+    notes_ = incremental.notes_of(arrived.monitorcomment, touched)
     fresh = report(arrived.replace(monitorcomment=notes_), where)
     incremental.merge_into_months(spark, stored_path, stored_path + "_staging", touched, fresh)
+    touched.unpersist()
     return incremental.read_report_months(spark, stored_path)
 
 

@@ -27,8 +27,8 @@ from heliodesk.functions.expressions import day_of, parse_day, today_utc
 from heliodesk.operators import filters
 from heliodesk.operators.telemetry import day_pick_structs
 from heliodesk.plans.incremental import (
-    INTERVENTION,
     merge_into_months,
+    notes_of,
     read_report_months,
     touched_interventions,
 )
@@ -70,14 +70,15 @@ class StreamingReport:
         write_batch(day_pick_structs(new_readings), self.picks_path, batch_id)
 
         all_notes = read_batches(spark, self.notes_path)
-        touched = touched_interventions(all_notes, new_notes, new_readings)
-        notes = all_notes.join(touched, INTERVENTION, "left_semi")
+        touched = touched_interventions(all_notes, new_notes, new_readings).cache()
+        notes = notes_of(all_notes, touched)
         needed = notes.select("solarplant_id", day_of("meterdate").alias("day")).distinct()
         picks = merge_day_picks(
             read_batches(spark, self.picks_path).join(needed, ["solarplant_id", "day"], "left_semi")
         )
         fresh = report(self.dimensions.replace(monitorcomment=notes), self.where, day_picks=picks)
         merge_into_months(spark, self.report_path, self.staging_path, touched, fresh)
+        touched.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The stored report as it stands, with the full schema even before the first batch."""
