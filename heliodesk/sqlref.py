@@ -42,7 +42,7 @@ def range_filter(start_date: str, end_date: str) -> str:
 def trailing_filter(as_of: str, days: int) -> str:
     """Note predicate (alias ``mc``) of strict containment in the ``days`` before ``as_of``."""
     return (
-        f"mc.startdatetime > {utc_literal(as_of)} - INTERVAL {int(days)} DAY "
+        f"mc.startdatetime > {utc_literal(as_of)} - INTERVAL {24 * int(days)} HOUR "
         f"AND mc.enddatetime < {utc_literal(as_of)}"
     )
 
