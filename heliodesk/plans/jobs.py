@@ -73,9 +73,11 @@ def report_date_range(spark, tables_dir, start_date, end_date, output: str | Non
     return read_published(spark, target, REPORT_SCHEMA)
 
 
-def report_default_range(spark, tables_dir, today=None) -> DataFrame:
+def report_default_range(spark, tables_dir, today=None, start_offset=7, end_offset=1) -> DataFrame:
     """The report for the default range: a week before ``today`` up to yesterday."""
-    return reports.report_default_range(tables_for(spark, tables_dir), today)
+    return reports.report_default_range(
+        tables_for(spark, tables_dir), today, start_offset, end_offset
+    )
 
 
 def report_trailing(spark, tables_dir, as_of=None, days: int = 7) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliodesk.functions.expressions import parse_day, today_utc
+from heliodesk.functions.expressions import default_date_range, parse_day, today_utc
 from heliodesk.operators import filters
 from heliodesk.plans.report import report
 from heliodesk.sources.tables import Tables
@@ -25,9 +25,16 @@ def report_date_range(tables: Tables, start_date, end_date, today=None) -> DataF
     return report(tables, filters.contained_in(start_date, end_date, today))
 
 
-def report_default_range(tables: Tables, today=None) -> DataFrame:
-    """The default range: seven days before ``today`` to the day before (exclusive bounds)."""
-    return report(tables, filters.contained_in(None, None, today))
+def report_default_range(
+    tables: Tables, today=None, start_offset: int = 7, end_offset: int = 1
+) -> DataFrame:
+    """The default range: ``start_offset`` days before ``today`` to ``end_offset`` days before.
+
+    The dashboard uses seven and one; a wider view (thirty and zero) is the same report with
+    other offsets. Bounds are exclusive, so work ending on the last day itself is left out.
+    """
+    lo, hi = default_date_range(today, start_offset, end_offset)
+    return report(tables, filters.contained_in(lo, hi))
 
 
 def report_trailing(tables: Tables, as_of=None, days: int = 7) -> DataFrame:

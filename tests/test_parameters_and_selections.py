@@ -207,3 +207,9 @@ def test_months_must_be_month_numbers(months):
 def test_trailing_window_must_not_be_negative():
     with pytest.raises(ValueError):
         filters.trailing("2024-02-10T12:00:00+00:00", -1)
+
+
+def test_default_range_offsets_are_parameters(tables):
+    wide = report_default_range(tables, "2021-03-06", start_offset=30, end_offset=0)
+    explicit = report_date_range(tables, "2021-02-04", "2021-03-06")
+    assert Counter(wide.collect()) == Counter(explicit.collect())
