@@ -13,6 +13,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliodesk.schemas import TABLE_SCHEMAS
 
@@ -33,11 +34,59 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """All batch folders of a table (without the batch column), or ``None`` before the first."""
+    """Everything stored for a table, unmerged: the newest compacted base (if any) plus the
+    batch folders written after it, or ``None`` before the first batch.
+
+    Batch folders are a partition column (``batch``), so the folders already covered by the
+    base are pruned, not read.
+    """
+    base, upto = _latest_base(spark, table_path)
+    try:
+        batches = spark.read.parquet(table_path)
+    except AnalysisException:
+        return base
+    if upto is not None:
+        batches = batches.filter(F.col("batch") > F.lit(upto))
+    batches = batches.drop("batch")
+    return batches if base is None else base.unionByName(batches)
+
+
+def _latest_base(spark: SparkSession, table_path: str):
+    """The newest committed base and the last batch id it covers, or ``(None, None)``."""
+    try:
+        commits = spark.read.parquet(os.path.join(table_path, "_base_commits"))
+    except AnalysisException:
+        return None, None
+    (row,) = commits.agg(F.max("upto").alias("upto")).collect()
+    if row["upto"] is None:
+        return None, None
+    base = spark.read.parquet(os.path.join(table_path, "_base", f"upto={row['upto']}"))
+    return base, row["upto"]
+
+
+def compact(spark: SparkSession, table_path: str, merge) -> int | None:
+    """Write the merge of everything stored so far as a new base; returns the last batch id
+    it covers, or ``None`` when there is nothing to compact.
+
+    ``merge`` must turn partial rows into merged rows of the same shape (merging is repeatable),
+    so a base is itself a valid partial. Readers switch to a base only after it is written in
+    full and a commit row naming it is appended; a compaction stopped half-way is invisible and
+    is simply run again. Older bases and batch folders stay in place.
+    """
     try:
-        return spark.read.parquet(table_path).drop("batch")
+        batch_ids = spark.read.parquet(table_path).agg(F.max("batch").alias("last")).collect()
     except AnalysisException:
         return None
+    last = batch_ids[0]["last"]
+    _, upto = _latest_base(spark, table_path)
+    if last is None or (upto is not None and last <= upto):
+        return upto
+    stored = read_batches(spark, table_path)
+    merged = merge(stored)
+    merged.write.mode("overwrite").parquet(os.path.join(table_path, "_base", f"upto={last}"))
+    commit = spark.createDataFrame([(int(last),)], "upto int")
+    commit.write.mode("append").parquet(os.path.join(table_path, "_base_commits"))
+    return last
 
 
 def run_to_end(writer, checkpoint: str):

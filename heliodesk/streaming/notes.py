@@ -55,3 +55,10 @@ def read_current_notes(spark: SparkSession, table_path: str) -> DataFrame:
     if partials is None:
         raise FileNotFoundError(f"no notes stored under {table_path!r} yet")
     return latest_per_id(partials).select(*NOTE_COLUMNS)
+
+
+def compact_current_notes(spark: SparkSession, table_path: str) -> int | None:
+    """Fold all stored note versions into one base, so reads touch only later batches."""
+    from heliodesk.streaming.batches import compact
+
+    return compact(spark, table_path, lambda rows: latest_per_id(rows).select(*NOTE_COLUMNS))

@@ -55,3 +55,10 @@ def read_telemetry_day_picks(spark: SparkSession, table_path: str) -> DataFrame:
     if partials is None:
         raise FileNotFoundError(f"no telemetry picks stored under {table_path!r} yet")
     return unwrap_day_picks(merge_day_picks(partials))
+
+
+def compact_telemetry_day_picks(spark: SparkSession, table_path: str) -> int | None:
+    """Fold all stored partial picks into one base, so reads touch only later batches."""
+    from heliodesk.streaming.batches import compact
+
+    return compact(spark, table_path, merge_day_picks)

@@ -130,3 +130,32 @@ def test_month_store_rewrites_only_touched_months_and_is_idempotent(spark):
     assert sorted(p for p in os.listdir(stored) if p.startswith("epoch_month=")) == [
         "epoch_month=2021-02", "epoch_month=2021-03"
     ]
+
+
+def test_compaction_keeps_results_and_later_batches(spark):
+    from heliodesk.streaming.notes import compact_current_notes
+    from heliodesk.streaming.telemetry import compact_telemetry_day_picks
+
+    root = fresh_dir()
+    source, table, checkpoint = (os.path.join(root, p) for p in ("in", "picks", "ckpt"))
+    schema = TABLE_SCHEMAS["api1_monitor"]
+    first = [(1, t("2021-03-02 06:00"), 1.0, 10.0, 0.5, 2.0), (1, t("2021-03-02 06:00"), 0.5, 10.0, 0.5, 2.0)]
+    later = [(1, t("2021-03-02 05:00"), None, 11.0, 0.4, 3.0), (2, t("2021-03-09 06:00"), 5.0, 1.0, 1.0, 1.0)]
+    drop_files(spark, first, schema, source, "a")
+    run_telemetry_day_picks(spark, source + "/*", table, checkpoint)
+    assert compact_telemetry_day_picks(spark, table) == 0
+    drop_files(spark, later, schema, source, "b")
+    run_telemetry_day_picks(spark, source + "/*", table, checkpoint)
+    want = Counter(telemetry_day_picks(spark.createDataFrame(first + later, schema)).collect())
+    assert Counter(read_telemetry_day_picks(spark, table).collect()) == want
+    assert compact_telemetry_day_picks(spark, table) == 1
+    assert compact_telemetry_day_picks(spark, table) == 1
+    assert Counter(read_telemetry_day_picks(spark, table).collect()) == want
+
+    notes_source, notes_table = os.path.join(root, "notes_in"), os.path.join(root, "notes")
+    rows = note_rows()
+    drop_files(spark, rows, TABLE_SCHEMAS["monitorcomment"], notes_source, "a")
+    run_note_upsert(spark, notes_source + "/*", notes_table, os.path.join(root, "ckpt_notes"))
+    before = Counter(read_current_notes(spark, notes_table).collect())
+    compact_current_notes(spark, notes_table)
+    assert Counter(read_current_notes(spark, notes_table).collect()) == before
