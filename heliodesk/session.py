@@ -37,7 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
     When the session has none, as in local tests, a fresh local folder is set as the
     checkpoint folder first.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("set spark.checkpoint.dir to the cluster's shared folder") from None
+        return configured
     current = sc.getCheckpointDir()
     if current:
         # Spark places checkpoints in a per-application subfolder; use its parent.
