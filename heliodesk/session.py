@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings the report is tuned for: adaptive execution re-plans joins and partition counts
@@ -39,7 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     try:
         sc = spark.sparkContext
-    except Exception:  # a remote (Spark Connect) session has no local context
+    except PySparkNotImplementedError:  # a remote (Spark Connect) session has no local context
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
             raise ValueError("set spark.checkpoint.dir to the cluster's shared folder") from None
