@@ -92,3 +92,19 @@ def test_random_fleet_matches_sql(spark, seed):
     assert as_multiset(telemetry_day_picks(tables.api1_monitor).collect()) == as_multiset(
         con.execute(sqlref.operator_sql("telemetry_day_picks")).fetchall()
     )
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_random_fleet_weekly_backfill_matches_per_week_sql(spark, seed):
+    from heliodesk.plans.batch import report_weekly
+
+    folder = tempfile.mkdtemp(prefix=f"heliodesk-weeks{seed}-")
+    for name, rows in fleet(seed).items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(
+            os.path.join(folder, f"{name}.parquet")
+        )
+    tables = load_tables(spark, folder)
+    got = report_weekly(tables, "2022-04-25", "2022-05-16").collect()
+    want = duck_over(folder).execute(sqlref.weekly_report_sql("2022-04-25", "2022-05-16")).fetchall()
+    assert as_multiset(got) == as_multiset(want)
+    assert got
