@@ -208,7 +208,9 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, k: int, perce
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``row`` for every row of ``docs``.
+
+    ``row`` is a hash of id and text by which results can be joined to their documents.
 
     Documents are linked if their sets of ``k``-word shingles share ``percent`` of their union;
     ``component_id`` is the smallest id linked directly or through others. Documents without
@@ -223,17 +225,30 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     rooted = sets.drop("root").join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
     more = _confirmed(docs, sets, _between_components(_tree_rows(rooted), percent / 100), k, percent)
     roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
-    rows = signed.drop("signature", "row").join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
-    rows = stored(rows.select("doc_id", "n_shingles", "root"))
+    rows = signed.drop("signature").join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
+    rows = stored(rows.select("doc_id", "n_shingles", "root", "row"))
     least = rows.where("n_shingles > 0").groupBy(F.col("root").alias("of")).agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
     return (
         rows.join(least, F.col("root") == F.col("of"), "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .select("doc_id", "n_shingles", component.alias("component_id"), "row")
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "row")
     )
 
 
+def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with one document left of each component, the one of smallest id.
+
+    Of rows repeated in full one stays. Documents without an id go if they are linked with one
+    that has an id, and stay otherwise.
+    """
+    found = stored(near_duplicates(docs, k, percent))
+    facts = found.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("row").alias("different")).first()
+    gone = found.where("not kept").select(F.col("row").alias("_row"))
+    rest = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(gone, "_row", "left_anti")
+    return (rest if facts.n == facts.different else rest.dropDuplicates(["_row"])).drop("_row")
+
+
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate components of all documents, on three-word shingles at 85%."""
-    return near_duplicates(read(spark, tables_dir, "documents"), k=3, percent=85)
+    return near_duplicates(read(spark, tables_dir, "documents"), k=3, percent=85).drop("row")

@@ -206,6 +206,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     return joined.withColumn("_new", strip("text", "_spans")).select(*[f"`{c}`" for c in own.columns], "_new.*")
 
 
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with later copies of repeated passages cut out of ``text``.
+
+    A character cut in half goes too, and so does a document of which only white space is left.
+    ``n_chars``, where the table has it, follows the text.
+    """
+    cut = remove_repeats(docs, length)
+    rest = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
+    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text")))
+    cut = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return cut.select(*[f"`{c}`" for c in docs.columns])
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without any string of 200 bytes that occurs twice."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")

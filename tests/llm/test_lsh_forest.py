@@ -29,7 +29,7 @@ def direct(rows, k, percent):
 
 @pytest.mark.parametrize("k, percent", [(3, 85), (5, 80)])
 def test_odd_rows(docs, rows, k, percent):
-    assert Counter(map(tuple, near_duplicates(docs, k, percent).collect())) == direct([r[:2] for r in rows], k, percent)
+    assert Counter(map(tuple, near_duplicates(docs, k, percent).drop("row").collect())) == direct([r[:2] for r in rows], k, percent)
 
 
 def test_one_text_with_many_small_changes_is_one_component(spark, monkeypatch):
@@ -41,7 +41,7 @@ def test_one_text_with_many_small_changes_is_one_component(spark, monkeypatch):
         changed[rng.randrange(200)] = f"new{i}"
         rows.append((i, " ".join(changed)))
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    assert Counter(map(tuple, near_duplicates(table, 3, 85).collect())) == direct(rows, 3, 85)
+    assert Counter(map(tuple, near_duplicates(table, 3, 85).drop("row").collect())) == direct(rows, 3, 85)
 
 
 def test_long_chains_and_stars_are_joined(spark):
