@@ -25,8 +25,8 @@ from heliodesk.llm.storage import read, stored
 HASHES = 128
 TREES = 24
 DEPTH = 4  # hashes that members of a region share
-SMALL = 12  # members of a region that are all paired with each other
-NEIGHBOURS = 3  # following members that a document is paired with in larger regions
+SMALL = 12  # members of a region, from its start, that are all paired with each other
+NEIGHBOURS = 1  # preceding members that a document behind them is paired with
 BLOCK = 20_000  # members of a region compared together in the second search
 CLOSEST = 32  # members of other components that the second search offers for each document
 PAIRS_AT_ONCE = 500  # pairs confirmed in one group
@@ -188,8 +188,9 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, k: int, perce
     grouped = stored(grouped)
     sizes = grouped.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PAIRS_AT_ONCE).alias("parts"))
     grouped = grouped.join(sizes, "hub").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")))
-    ends = F.explode(F.array(F.struct(F.col("a").alias("content"), F.col("b").alias("other")), F.struct(F.col("b").alias("content"), F.lit(None).cast("long").alias("other"))))
-    members = grouped.select("hub", "part", ends.alias("end")).groupBy("hub", "part", "end.content").agg(F.collect_list("end.other").alias("others"))
+    first = grouped.select("hub", "part", F.col("a").alias("content"), F.col("b").alias("other"))
+    second = grouped.select("hub", "part", F.col("b").alias("content"), F.lit(None).cast("long").alias("other")).distinct()
+    members = first.unionByName(second).groupBy("hub", "part", "content").agg(F.collect_list("other").alias("others"))
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
     rows = members.join(sets.select("content", "row"), "content").join(texts, "row").drop("row")
 
