@@ -3,7 +3,8 @@
     python -m heliodesk JOB --tables DIR [name=value ...] [--output PATH] [--show N]
 
 ``JOB`` is a function of :mod:`heliodesk.plans.jobs` (for example ``report_date_range``);
-``name=value`` pairs are its parameters (a value with commas becomes a list). The result is
+``name=value`` pairs are its parameters. Names are taken as they are, spaces included; ``years``,
+``groups``, ``plants`` and ``plant_ids`` are lists with commas between their values. The result is
 written as Parquet to ``--output`` or shown.
 """
 
@@ -18,10 +19,15 @@ from heliodesk.plans import jobs
 from heliodesk.session import configure
 
 
-def _value(text: str):
-    parts = [p.strip() for p in text.split(",")]
-    values = [int(p) if p.lstrip("-").isdigit() else p for p in parts]
-    return values if len(values) > 1 else values[0]
+NUMBERS = {"years", "plant_ids", "first_month", "last_month"}
+LISTS = {"years", "groups", "plants", "plant_ids"}
+
+
+def _value(parameter: inspect.Parameter, text: str):
+    """``text`` as the job's parameter expects it."""
+    number = parameter.name in NUMBERS or parameter.annotation == "int" or type(parameter.default) is int
+    values = [int(p) if number else p for p in (text.split(",") if parameter.name in LISTS else [text])]
+    return values if parameter.name in LISTS else values[0]
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -42,7 +48,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_intermixed_args(argv)
     params = dict(p.split("=", 1) for p in args.params)
     spark = configure(SparkSession.builder.appName(f"heliodesk {args.job}").getOrCreate())
-    result = runnable[args.job](spark, args.tables, **{k: _value(v) for k, v in params.items()})
+    known = inspect.signature(runnable[args.job]).parameters
+    if unknown := set(params) - set(known):
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
+    values = {name: _value(known[name], text) for name, text in params.items()}
+    result = runnable[args.job](spark, args.tables, **values)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -76,17 +76,10 @@ def plant_groups(plants: DataFrame, links: DataFrame, groups: DataFrame) -> Data
     )
 
 
-def plant_group_names(plants: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Distinct (plant id, plant name, group name): the fan-out the report applies last.
+def plant_group_names(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct (plant id, group name): the fan-out the report applies last.
 
     Groups that share a name are one report group, and repeated links add nothing.
     """
     group_names = groups.select(F.col("id").alias("sitegroup_id"), F.col("name").alias("group"))
-    plant_names = plants.select(F.col("id").alias("solarplant_id"), F.col("name").alias("plant"))
-    return (
-        links.select("solarplant_id", "sitegroup_id")
-        .join(group_names, "sitegroup_id")
-        .join(plant_names, "solarplant_id")
-        .select("solarplant_id", "plant", "group")
-        .distinct()
-    )
+    return links.join(group_names, "sitegroup_id").select("solarplant_id", "group").distinct()

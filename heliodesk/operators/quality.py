@@ -94,8 +94,8 @@ def dropped_notes(tables: Tables) -> DataFrame:
     notes = tables.monitorcomment.select(
         "id", "solarplant_id", "createdby_user_id", "meterdate", day_of("meterdate").alias("day")
     )
-    plant_ids = tables.solarplant.select(F.col("id").alias("solarplant_id")).distinct()
-    user_ids = tables.app_user.select(F.col("id").alias("createdby_user_id")).distinct()
+    plant_ids = tables.solarplant.select(F.col("id").alias("solarplant_id"))
+    user_ids = tables.app_user.select(F.col("id").alias("createdby_user_id"))
     reading_days = tables.api1_monitor.select(
         "solarplant_id", day_of("pr_datetime").alias("day")
     ).distinct()

@@ -19,8 +19,8 @@ from heliodesk.plans import batch, incremental, legacy, reports, snapshots
 from heliodesk.plans.report import pick_measures as level_one_with_names
 from heliodesk.plans.report import report
 from heliodesk.schemas import REPORT_SCHEMA
-from heliodesk.session import job_dir, use_utc
-from heliodesk.sinks import publish, read_published, to_records, write_partitioned
+from heliodesk.session import job_dir, run_id, use_utc
+from heliodesk.sinks import publish_and_read, to_records
 from heliodesk.sources import tables as source_tables
 from heliodesk.sources.tables import Tables, load_tables
 
@@ -69,8 +69,7 @@ def report_date_range(spark, tables_dir, start_date, end_date, output: str | Non
     """The range report, stored as a new version of a report table and read back."""
     rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
     target = output_dir(spark, "report_date_range", tables_dir, output)
-    publish(rows, target)
-    return read_published(spark, target, REPORT_SCHEMA)
+    return publish_and_read(rows, target)
 
 
 def report_default_range(spark, tables_dir, today=None, start_offset=7, end_offset=1) -> DataFrame:
@@ -96,24 +95,21 @@ def report_full_range(spark, tables_dir, today=None, output: str | None = None)
     """Full refresh, committed atomically as a new version of the full report."""
     rows = reports.report_full_range(tables_for(spark, tables_dir), today)
     target = output_dir(spark, "report_full_range", tables_dir, output)
-    publish(rows, target)
-    return read_published(spark, target, REPORT_SCHEMA)
+    return publish_and_read(rows, target)
 
 
 def report_weekly_batch(spark, tables_dir, first_monday, last_monday, output=None) -> DataFrame:
     """Backfill of the range report for every Monday-to-Monday week, partitioned by week."""
     rows = batch.report_weekly(tables_for(spark, tables_dir), first_monday, last_monday)
     target = output_dir(spark, "report_weekly_batch", tables_dir, output)
-    write_partitioned(rows, target, ["week_start"])
-    return spark.read.parquet(target)
+    return publish_and_read(rows, target, ("week_start",))
 
 
 def report_monthly_batch(spark, tables_dir, output=None) -> DataFrame:
     """The calendar report of every month, all groups, partitioned by year and month."""
     rows = batch.report_monthly(tables_for(spark, tables_dir))
     target = output_dir(spark, "report_monthly_batch", tables_dir, output)
-    write_partitioned(rows, target, ["report_year", "report_month"])
-    return spark.read.parquet(target)
+    return publish_and_read(rows, target, ("report_year", "report_month"))
 
 
 def legacy_any_pick_report(spark, tables_dir, start_date, end_date) -> DataFrame:
@@ -308,8 +304,7 @@ def dropped_notes(spark, tables_dir, output: str | None = None) -> DataFrame:
     """Quarantine: the unreportable note rows, stored as a new version and read back."""
     rows = quality.dropped_notes(tables_for(spark, tables_dir))
     target = output_dir(spark, "dropped_notes", tables_dir, output)
-    publish(rows, target)
-    return read_published(spark, target)
+    return publish_and_read(rows, target)
 
 
 def note_quality_counts(spark, tables_dir) -> DataFrame:
@@ -356,11 +351,15 @@ def scan_tables(spark, tables_dir) -> DataFrame:
 # --- stored tables and snapshots ------------------------------------------------------------
 
 def partition_telemetry_by_day(spark, tables_dir, output: str | None = None) -> DataFrame:
-    """Telemetry rewritten partitioned by reading day; a rerun replaces the same days."""
-    readings = tables_for(spark, tables_dir).api1_monitor
-    target = output_dir(spark, "telemetry_by_day", tables_dir, output)
-    write_partitioned(readings.withColumn("day", F.to_date("pr_datetime")), target, ["day"])
-    return spark.read.parquet(target)
+    """Telemetry rewritten partitioned by reading day, for scans that skip unneeded days.
+
+    ``output`` names a new table folder; by default each run writes a new version.
+    """
+    readings = tables_for(spark, tables_dir).api1_monitor.withColumn("day", F.to_date("pr_datetime"))
+    if output is None:
+        return publish_and_read(readings, output_dir(spark, "telemetry_by_day", tables_dir, None), ("day",))
+    readings.hint("rebalance", "day").write.partitionBy("day").parquet(output)
+    return spark.read.schema(readings.schema).parquet(output)
 
 
 def trailing_snapshot_job(spark, tables_dir, as_of, days: int = 7, output=None) -> DataFrame:
@@ -422,7 +421,7 @@ def export_report(spark, tables_dir, start_date, end_date, output: str | None =
     from heliodesk.sinks import export_csv, read_csv_export
 
     rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
-    target = output_dir(spark, "report_export", tables_dir, output)
+    target = os.path.join(output_dir(spark, "report_export", tables_dir, output), run_id())
     export_csv(rows, target)
     return read_csv_export(spark, target, REPORT_SCHEMA)
 

@@ -39,6 +39,7 @@ INTERVENTION_KEYS = (
     "startdatetime",
     "enddatetime",
     "solarplant_id",
+    "plant",
     "assignee_name",
     "reason_code",
     "reason",
@@ -62,6 +63,10 @@ def selected_notes(tables: Tables, where: Column | None = None) -> DataFrame:
         "create_at",
         "meterdate",
     )
+    # The plant name goes with the notes: the last join then only adds groups, straight from a
+    # shuffle on both sides, which lets Spark split a plant with very many notes.
+    names = tables.solarplant.select(F.col("id").alias("solarplant_id"), F.col("name").alias("plant"))
+    notes = notes.join(names, "solarplant_id")
     notes = join_user(notes, tables.app_user)
     notes = left_join_category(notes, tables.monitorsubcategory)
     return notes.select(*INTERVENTION_KEYS, "create_at", day_of("meterdate").alias("day"))
@@ -124,7 +129,7 @@ def report(
     """The 17-column report for the notes selected by ``where`` (all notes when ``None``)."""
     tables.preload()
     interventions = level_two(level_one(tables, where, day_picks))
-    memberships = plant_group_names(tables.solarplant, tables.sitegroup_link, tables.sitegroup)
+    memberships = plant_group_names(tables.sitegroup_link, tables.sitegroup)
     return to_report_columns(interventions.join(memberships, "solarplant_id"))
 
 
@@ -153,7 +158,7 @@ def to_report_columns(rows: DataFrame) -> DataFrame:
 
 def pick_measures(tables: Tables, where: Column | None = None) -> DataFrame:
     """Level one of the report with its names: one row per note version and group."""
-    memberships = plant_group_names(tables.solarplant, tables.sitegroup_link, tables.sitegroup)
+    memberships = plant_group_names(tables.sitegroup_link, tables.sitegroup)
     versions = level_one(tables, where).join(memberships, "solarplant_id")
     return versions.select(
         F.col("startdatetime").alias("epoch"),

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from heliodesk.functions.expressions import instant, parse_instant, trailing_bounds
 from heliodesk.plans.report import report
-from heliodesk.schemas import REPORT_COLUMNS
-from heliodesk.sinks import write_partitioned
+from heliodesk.sinks import publish_and_read
 from heliodesk.sources.tables import Tables
 
 
@@ -23,19 +22,14 @@ def trailing_snapshot(tables: Tables, as_of, days: int = 7) -> DataFrame:
 def store_trailing_snapshot(
     tables: Tables, snapshots_path: str, as_of, days: int = 7
 ) -> DataFrame:
-    """Compute the snapshot for ``as_of`` and store it as that run's partition.
+    """Compute the snapshot for ``as_of``, store it and return its rows as stored.
 
-    The snapshot table is partitioned by ``snapshot_at``; the write replaces only this run's
-    partition, so rerunning or restarting the same ``as_of`` never adds rows. Returns this
-    run's rows as stored.
+    Every instant has a versioned table of its own below ``snapshots_path``, so rerunning the same
+    ``as_of`` replaces its rows, also by none, and leaves the other snapshots alone.
     """
     moment = parse_instant(as_of, "as_of")
-    write_partitioned(trailing_snapshot(tables, moment, days), snapshots_path, ["snapshot_at"])
-    spark = tables.monitorcomment.sparkSession
-    stored = spark.read.parquet(snapshots_path)
-    return stored.filter(F.col("snapshot_at") == instant(moment)).select(
-        *REPORT_COLUMNS, "snapshot_at"
-    )
+    path = f"{snapshots_path}/as_of={moment:%Y%m%dT%H%M%S%f%z}"
+    return publish_and_read(trailing_snapshot(tables, moment, days), path)
 
 
 def report_snapshot_diff(tables: Tables, old_as_of, new_as_of, days: int = 7) -> DataFrame:

@@ -35,8 +35,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
-    When the session has none, as in local tests, a fresh local folder is set as the
-    checkpoint folder first.
+    When a local session has none, as in tests, a fresh local folder is set as the checkpoint
+    folder first. On a cluster, executors can't share the driver's disk, so the setting is required.
     """
     try:
         sc = spark.sparkContext
@@ -53,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to the cluster's shared folder")
     local = tempfile.mkdtemp(prefix="heliodesk-")
     sc.setCheckpointDir(local)
     return local

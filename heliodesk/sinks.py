@@ -22,28 +22,33 @@ from heliodesk.session import run_id
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def publish(df: DataFrame, table_path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new version of the table at ``table_path``, commit it and return its id.
 
-
-def publish(df: DataFrame, table_path: str, run: str | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``table_path`` and commit it."""
-    run = run or run_id()
-    df.write.mode("overwrite").parquet(os.path.join(table_path, "versions", f"run={run}"))
-    spark = df.sparkSession
-    commit = spark.createDataFrame(
+    Versions and commit rows have folders of their own, so runs at the same time don't meet.
+    Partitioned versions are first gathered by partition, for few and large files.
+    """
+    run = run_id()
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.partitionBy(*partition_by).parquet(_version(table_path, run))
+    commit = df.sparkSession.createDataFrame(
         [(run, dt.datetime.now(UTC))], "run string, committed_at timestamp"
     )
-    commit.coalesce(1).write.mode("append").parquet(os.path.join(table_path, "commits"))
+    commit.coalesce(1).write.parquet(os.path.join(table_path, "commits", f"commit={run}"))
     return run
 
 
+def _version(table_path: str, run: str) -> str:
+    return os.path.join(table_path, "versions", f"run={run}")
+
+
+def publish_and_read(df: DataFrame, table_path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Publish ``df`` and return exactly the rows of this run, also when there are none."""
+    run = publish(df, table_path, partition_by)
+    stored = df.sparkSession.read.schema(df.schema).parquet(_version(table_path, run))
+    return stored.select(*[f"`{c}`" for c in df.columns])
+
+
 def latest_version(spark: SparkSession, table_path: str) -> str | None:
     """The newest committed version of a versioned table, or ``None`` if there is none."""
     commits_path = os.path.join(table_path, "commits")
@@ -62,7 +67,7 @@ def read_published(spark: SparkSession, table_path: str, schema=None) -> DataFra
     if run is None:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(os.path.join(table_path, "versions", f"run={run}"))
+    return reader.parquet(_version(table_path, run))
 
 
 def to_records(labelled: DataFrame) -> DataFrame:
@@ -119,8 +124,8 @@ __all__ = [
     "export_parquet",
     "latest_version",
     "publish",
+    "publish_and_read",
     "read_csv_export",
     "read_published",
     "to_records",
-    "write_partitioned",
 ]

@@ -7,10 +7,10 @@ result is lazy: only the columns a query uses are read, and date predicates reac
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,48 +90,24 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 DAY_PARTITIONED = {"api1_monitor"}
 
 
-def _parquet_path(folder: str, table: str) -> str:
-    for candidate in (os.path.join(folder, f"{table}.parquet"), os.path.join(folder, table)):
-        if "://" in folder or os.path.exists(candidate):
-            return candidate
+def _open_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Open ``<folder>/<table>.parquet`` or ``<folder>/<table>``, wherever Spark finds the folder."""
+    for path in (f"{folder}/{table}.parquet", f"{folder}/{table}"):
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
     raise FileNotFoundError(f"no Parquet data for table {table!r} under {folder!r}")
 
 
-# Local Parquet paths already checked against their declared schema, keyed by path, size and
-# modification time, so that a session opening the same unchanged files again skips the
-# footer read of schema inference.
-_CHECKED: dict[tuple[str, int, int], str] = {}
-
-
-def _local_signature(path: str) -> tuple[str, int, int] | None:
-    """Identity of a single local file; folders are always checked again."""
-    if "://" in path or not os.path.isfile(path):
-        return None
-    stat = os.stat(path)
-    return os.path.abspath(path), stat.st_size, stat.st_mtime_ns
-
-
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read one source table from a Parquet folder, or from a catalog as ``catalog:<database>``."""
     if source.startswith("catalog:"):
         database = source[len("catalog:") :]
         name = f"{database}.{table}" if database else table
         return conform(spark.table(name), table)
-    path = _parquet_path(source, table)
-    signature = _local_signature(path)
-    if signature is not None and _CHECKED.get(signature) == table:
-        return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
-    raw = spark.read.parquet(path)
-    conformed = conform(raw, table)
-    if signature is not None and _declared_exactly(raw, table):
-        _CHECKED[signature] = table
-    return conformed
-
-
-def _declared_exactly(df: DataFrame, table: str) -> bool:
-    """True when ``df`` has every declared column under its exact name and type."""
-    found = {f.name: f.dataType for f in df.schema.fields}
-    return all(found.get(f.name) == f.dataType for f in TABLE_SCHEMAS[table].fields)
+    return conform(_open_parquet(spark, source, table), table)
 
 
 def load_tables(spark: SparkSession, source: str) -> Tables:

@@ -55,7 +55,7 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(value):
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return "NaN" if math.isnan(value) else round(value, 6)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

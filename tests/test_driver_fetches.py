@@ -30,7 +30,9 @@ FETCH = re.compile(r"\.(collect|first|take|toPandas|toLocalIterator)\(")
 def fetching_functions():
     root = os.path.dirname(heliodesk.__file__)
     found = set()
-    for folder, _, files in os.walk(root):
+    for folder, parts, files in os.walk(root):
+        if "llm" in parts:  # a separate part with tests of its own
+            parts.remove("llm")
         for name in files:
             if not name.endswith(".py"):
                 continue

@@ -12,6 +12,7 @@ import pytest
 from heliodesk.operators import quality
 from heliodesk.plans import batch, jobs, reports
 from heliodesk.plans.report import report
+from heliodesk.sources.tables import load_tables
 from tests.conftest import tables_dir
 
 RANGE = ("2023-12-01", "2024-01-15")
@@ -95,3 +96,27 @@ def test_day_partitioned_telemetry_is_pruned(spark, data_root, capsys, tmp_path)
     assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan
     plain = report_trailing(load_tables(spark, source), AS_OF)
     assert as_multiset(partitioned.collect()) == as_multiset(plain.collect())
+
+
+def test_a_plant_with_very_many_notes_is_split_in_the_last_join(spark, data_root):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        rows = reports.report_full_range(load_tables(spark, tables_dir(data_root, "sf0.01")), "2024-06-01")
+        assert rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    final = plan.split("Initial Plan")[0]
+    last = next(line for line in final.splitlines() if "Join" in line)
+    assert "skew=true" in last and "solarplant_id" in last

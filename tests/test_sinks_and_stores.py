@@ -6,22 +6,25 @@ import json
 import os
 import tempfile
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from heliodesk.plans import batch
+from heliodesk.plans import batch, jobs
 from heliodesk.plans.reports import report_date_range, report_labeled
 from heliodesk.plans.snapshots import store_trailing_snapshot
-from heliodesk.schemas import DISPLAY_ORDER, REPORT_SCHEMA
+from heliodesk.schemas import DISPLAY_ORDER, REPORT_SCHEMA, TABLE_SCHEMAS
 from heliodesk.sinks import (
     export_csv,
     publish,
+    publish_and_read,
     read_csv_export,
     read_published,
     to_records,
-    write_partitioned,
 )
+from heliodesk.sources.tables import read_table
+from tests.conftest import tables_dir
 from tests.edge_tables import edge_tables
 
 
@@ -89,14 +92,46 @@ def test_versioned_table_keeps_last_committed_version(rows, spark):
     assert Counter(read_published(spark, path, REPORT_SCHEMA).collect()) == Counter(rows.collect())
 
 
-def test_partitioned_write_replaces_only_its_partitions(tables, spark):
+def test_each_run_returns_exactly_its_rows(tables, spark):
     path = os.path.join(fresh_dir(), "weekly")
     weekly = batch.report_weekly(tables, "2021-02-22", "2021-03-08")
-    write_partitioned(weekly, path, ["week_start"])
-    write_partitioned(weekly, path, ["week_start"])
-    back = spark.read.parquet(path)
-    assert back.count() == weekly.count()
-    assert {str(r.week_start) for r in back.select("week_start").distinct().collect()} == {"2021-03-01"}
+    first = publish_and_read(weekly, path, ("week_start",))
+    narrower = publish_and_read(weekly.filter("week_start > '2021-03-01'"), path, ("week_start",))
+    assert narrower.collect() == [] and narrower.columns == weekly.columns
+    assert Counter(first.collect()) == Counter(weekly.collect())
+
+
+def test_many_input_partitions_make_few_files(spark):
+    path = os.path.join(fresh_dir(), "days")
+    stored = publish_and_read(spark.range(0, 4000, 1, 60).selectExpr("id", "id % 3 as day"), path, ("day",))
+    assert stored.count() == 4000 and len(stored.inputFiles()) <= 6
+
+
+def test_two_ranges_stored_at_once_keep_their_rows(spark, data_root):
+    folder, out = tables_dir(data_root, "sf0.001"), fresh_dir()
+    ranges = [("2023-12-01", "2024-01-15"), ("2024-01-01", "2024-01-20")]
+    want = [jobs.filter_groups_in(spark, folder, *r, None).count() for r in ranges]
+    with ThreadPoolExecutor(2) as pool:
+        got = list(pool.map(lambda r: jobs.report_date_range(spark, folder, *r, output=out).count(), ranges))
+    assert got == want
+
+
+def test_a_second_export_leaves_the_first_readable(spark, data_root):
+    folder, out = tables_dir(data_root, "sf0.001"), fresh_dir()
+    first = jobs.export_report(spark, folder, "2023-12-01", "2024-01-15", output=out)
+    n = first.count()
+    jobs.export_report(spark, folder, "2024-01-01", "2024-01-02", output=out)
+    assert first.count() == n > 0
+
+
+@pytest.mark.parametrize("prefix, suffix", [("", ""), ("file:", ".parquet"), ("file://", "")])
+def test_tables_open_by_any_path(spark, prefix, suffix):
+    folder = fresh_dir()
+    names = spark.createDataFrame([(1, "North")], TABLE_SCHEMAS["sitegroup"])
+    names.write.parquet(f"{folder}/sitegroup{suffix}")
+    assert read_table(spark, prefix + folder, "sitegroup").collect() == names.collect()
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, prefix + folder, "solarplant")
 
 
 def test_weekly_batch_tags_notes_by_their_week(tables):
@@ -115,6 +150,7 @@ def test_snapshot_rerun_replaces_its_rows(tables, spark):
     first = store_trailing_snapshot(tables, path, "2021-03-04T12:00:00+00:00").count()
     store_trailing_snapshot(tables, path, "2021-03-04T12:00:00+00:00")
     store_trailing_snapshot(tables, path, "2021-03-05T12:00:00+00:00")
-    stored = spark.read.parquet(path)
-    assert stored.filter(F.col("snapshot_at") == F.lit("2021-03-04 12:00:00").cast("timestamp")).count() == first
-    assert stored.select("snapshot_at").distinct().count() == 2
+    again = read_published(spark, f"{path}/as_of=20210304T120000000000+0000")
+    assert again.count() == first > 0
+    nothing = store_trailing_snapshot(tables, path, "2001-01-01T00:00:00+00:00")
+    assert nothing.collect() == []
