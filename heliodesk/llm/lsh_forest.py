@@ -140,7 +140,7 @@ def _between_components(trees: DataFrame, similarity: float) -> DataFrame:
     """
     most = _most_bits(similarity)
 
-    def search(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    def search(rows: pd.DataFrame) -> Iterator[np.ndarray]:
         root, content = rows["root"].to_numpy(), rows["content"].to_numpy()
         left, right = _bits(rows)
         names, sizes = np.unique(root, return_counts=True)
@@ -149,7 +149,7 @@ def _between_components(trees: DataFrame, similarity: float) -> DataFrame:
             near = np.flatnonzero((away <= most) & (root != root[i]))
             near = near[away[near].argsort(kind="stable")[:CLOSEST]]
             if len(near):
-                yield pd.DataFrame({"a": np.minimum(content[near], content[i]), "b": np.maximum(content[near], content[i])})
+                yield np.stack([np.minimum(content[near], content[i]), np.maximum(content[near], content[i])], 1)
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -170,7 +170,7 @@ def _between_components(trees: DataFrame, similarity: float) -> DataFrame:
             ]
             held = rows[cuts[whole] :]
             if found:
-                yield pd.concat(found).drop_duplicates()
+                yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
     return trees.mapInPandas(pair, "a long, b long").distinct()
 
@@ -221,10 +221,12 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     signed = stored(_signed(docs, k))
     sets = signed.where("n_shingles > 0").groupBy("content").agg(F.min("row").alias("row"), F.max("signature").alias("signature"))
     sets = stored(sets.withColumn("root", F.col("content")))
-    links = stored(_confirmed(docs, sets, _candidates(_tree_rows(sets), percent / 100), k, percent))
+    pairs = stored(_candidates(_tree_rows(sets), percent / 100))
+    links = stored(_confirmed(docs, sets, pairs, k, percent))
     roots = connected(links)
     rooted = sets.drop("root").join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
-    more = _confirmed(docs, sets, _between_components(_tree_rows(rooted), percent / 100), k, percent)
+    untried = stored(_between_components(_tree_rows(rooted), percent / 100).join(pairs, ["a", "b"], "left_anti"))
+    more = _confirmed(docs, sets, untried, k, percent)
     roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     rows = signed.drop("signature").join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
     rows = stored(rows.select("doc_id", "n_shingles", "root", "row"))

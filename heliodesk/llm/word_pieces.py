@@ -52,25 +52,25 @@ class WordPieces:
         self.tokens = [""] * (max(every.values()) + 1)
         for token, i in every.items():
             self.tokens[i] = token
-        self._known: dict[bytes, list[int]] = {}
+        self._known: dict[bytes, tuple[int, ...]] = {}
+        self._words: dict[str, tuple[int, ...]] = {}
 
     def parts(self, word: str) -> list[str]:
         """The tokens of one word."""
-        symbols = [*word[:-1], word[-1] + self._end]
-        if len(symbols) > SHORT:
-            return self._parts_of_long(symbols)
-        text = word + self._end
-        bounds = [*range(len(word)), len(text)]
-        rank = lambda i: self._ranks.get((text[bounds[i] : bounds[i + 1]], text[bounds[i + 1] : bounds[i + 2]]), NEVER)
-        ranks = [rank(i) for i in range(len(bounds) - 2)]
+        parts = [*word[:-1], word[-1] + self._end]
+        if len(parts) > SHORT:
+            return self._parts_of_long(parts)
+        rank = self._ranks.get
+        ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) < NEVER:
             i = ranks.index(lowest)
-            del bounds[i + 1], ranks[i]
+            parts[i] += parts.pop(i + 1)  # the boundary between them goes
+            del ranks[i]
             if i:
-                ranks[i - 1] = rank(i - 1)
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), NEVER)
             if i < len(ranks):
-                ranks[i] = rank(i)
-        return [text[a:b] for a, b in zip(bounds, bounds[1:])]
+                ranks[i] = rank((parts[i], parts[i + 1]), NEVER)
+        return parts
 
     def _parts_of_long(self, parts: list[str]) -> list[str]:
         """The same merges for a word too long to scan once per merge."""
@@ -99,11 +99,18 @@ class WordPieces:
                 ids.append(self._special[piece])
             elif piece:
                 for word, _ in self._split(self._clean(piece)):
-                    ids += [self._ids[p] for p in self.parts(word) if p in self._ids]
+                    found = self._words.get(word)  # met in other case or with other punctuation
+                    if found is None:
+                        found = tuple(self._ids[p] for p in self.parts(word) if p in self._ids)
+                        if len(word) <= SHORT:
+                            self._words[word] = found
+                    ids += found
         if len(self._known) >= REMEMBERED:
             self._known.clear()
+        if len(self._words) >= REMEMBERED:
+            self._words.clear()
         if len(run) <= SHORT:
-            self._known[run] = ids
+            self._known[run] = tuple(ids)
         return ids
 
     def encode(self, text: str | None) -> list[int]:
