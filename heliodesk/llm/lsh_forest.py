@@ -1,11 +1,11 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
 Each tree sorts all distinct documents by its own sequence of minimum hashes, so documents with a
-long common prefix stand side by side. A region of equal first hashes is searched as deep as its
-size demands: small regions pair all their members, in larger ones the order by further hashes
-picks the neighbours. Every candidate pair is confirmed on the full shingle sets, and confirmed
-links are joined to components. Larger regions are then searched again for links between what are
-still different components, comparing all their members by sketches.
+long common prefix stand side by side. The first search pairs neighbours in a few trees, which joins
+most of a large group of copies by a few pairs per document. The second search goes through every
+tree's regions of equal first hashes, as deep as their size demands, but only for links between
+what are still different components: small regions pair all members, larger ones compare them by
+sketches. Every candidate pair is confirmed on the full shingle sets before it links documents.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ from heliodesk.llm.storage import read, stored
 
 HASHES = 128
 TREES = 24
+FIRST_TREES = 4  # trees in which only neighbours are paired, to join large groups by few pairs
 DEPTH = 4  # hashes that members of a region share
-SMALL = 12  # members of a region, from its start, that are all paired with each other
-NEIGHBOURS = 1  # preceding members that a document behind them is paired with
+SMALL = 12  # members of a region up to which all are paired with each other
 BLOCK = 20_000  # members of a region compared together in the second search
-CLOSEST = 32  # members of other components that the second search offers for each document
+CLOSEST = 12  # members of other components that the second search offers for each document
+SKETCH = ["left", "right", "left_too", "right_too"]  # two bits of each hash
 PAIRS_AT_ONCE = 500  # pairs confirmed in one group
 _FACTORS = np.random.Generator(np.random.PCG64(6)).integers(0, 1 << 32, (2, HASHES), dtype=np.uint32) | np.uint32(1)
 
@@ -74,78 +75,89 @@ def _signed(docs: DataFrame, k: int) -> DataFrame:
     return rows.mapInPandas(sign, "row long, doc_id long, content long, n_shingles long, signature binary")
 
 
-def _tree_rows(distinct: DataFrame) -> DataFrame:
-    """A row per document and tree: its ``region``, further hashes ``deeper``, and a 128-bit sketch."""
+def _tree_rows(distinct: DataFrame, trees: int) -> DataFrame:
+    """A row per document and each of the first ``trees`` trees, in the trees' sorted orders.
+
+    It holds the ``region``, further hashes ``deeper`` and a sketch, two bits of each hash. Ranges of the order
+    are the partitions, so a region with very many members is spread over several.
+    """
 
     def plant(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             hashes = np.frombuffer(b"".join(batch["signature"]), np.uint32).reshape(len(batch), HASHES)
-            sketch = np.packbits((hashes >> np.uint32(7)) & np.uint32(1), axis=1).view(np.int64)
-            for tree in range(TREES):
+            sketch = {
+                name: np.packbits((hashes >> np.uint32(bit)) & np.uint32(1), axis=1).view(np.int64)[:, half]
+                for name, (bit, half) in zip(SKETCH, [(7, 0), (7, 1), (8, 0), (8, 1)])
+            }
+            for tree in range(trees):
                 own = [(tree * DEPTH + i) % HASHES for i in range(DEPTH + 2)]
                 region = np.full(len(batch), tree, np.uint64)
                 for i in own[:DEPTH]:
                     region = mix(region + hashes[:, i])
                 deeper = hashes[:, own[DEPTH]].astype(np.int64) << 31 | (hashes[:, own[DEPTH + 1]] >> np.uint32(1))
-                yield pd.DataFrame({"region": region.view(np.int64), "deeper": deeper, "content": batch["content"], "root": batch["root"], "left": sketch[:, 0], "right": sketch[:, 1]})
+                yield pd.DataFrame({"region": region.view(np.int64), "deeper": deeper, "content": batch["content"], "root": batch["root"], **sketch})
 
-    rows = distinct.select("content", "root", "signature").mapInPandas(plant, "region long, deeper long, content long, root long, left long, right long")
-    return rows.repartition("region").sortWithinPartitions("region", "deeper", "content")
+    rows = distinct.select("content", "root", "signature").mapInPandas(plant, ", ".join(f"{c} long" for c in ("region", "deeper", "content", "root", *SKETCH)))
+    order = ["region", "deeper", "content"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def _most_bits(similarity: float) -> float:
-    """Sketch bits in which two sets of this similarity differ at most, but for one in 30,000."""
-    differ = (1 - similarity) / 2
+    """Hashes whose sketches differ in two sets of this similarity at most, but for one in 30,000."""
+    differ = (1 - similarity) * 3 / 4
     return HASHES * differ + 4 * (HASHES * differ * (1 - differ)) ** 0.5
 
 
-def _bits(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(rows[c].to_numpy().view(np.uint64) for c in ("left", "right"))
+def _sketches(rows: pd.DataFrame) -> np.ndarray:
+    return rows[SKETCH].to_numpy().view(np.uint64)
+
+
+def _apart(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many hashes sketches differ."""
+    bits = x ^ y
+    return np.bitwise_count(bits[:, :2] | bits[:, 2:]).sum(axis=1, dtype=np.int64)
 
 
-def _candidates(trees: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of neighbours whose sketches may belong to similar sets."""
+def _near(rows: pd.DataFrame, step: int, most: float) -> np.ndarray:
+    """Pairs of a row and the one ``step`` before it, of one region and different roots, whose
+    sketches may belong to similar sets."""
+    region, root, content = (rows[c].to_numpy() for c in ("region", "root", "content"))
+    sketches = _sketches(rows)
+    late = np.arange(step, len(rows))
+    late = late[(region[late] == region[late - step]) & (root[late] != root[late - step])]
+    late = late[_apart(sketches[late], sketches[late - step]) <= most]
+    return np.sort(np.stack([content[late], content[late - step]], 1), axis=1)
+
+
+def _neighbours(trees: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of rows that follow each other in a region."""
     most = _most_bits(similarity)
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
-            # Rows that may still meet a later one are carried over to the next batch.
-            rows, fresh = (batch, 0) if held is None else (pd.concat([held, batch], ignore_index=True), len(held))
-            region, content = rows["region"].to_numpy(), rows["content"].to_numpy()
-            left, right = _bits(rows)
-            first = np.flatnonzero(np.diff(region, prepend=region[:1] - 1))
-            place = np.arange(len(region)) - np.repeat(first, np.diff([*first, len(region)]))
-            found = []
-            for step in range(1, SMALL):
-                late = np.arange(max(step, fresh), len(region))
-                # A member behind the first SMALL looks back to its nearest neighbours only.
-                late = late[(region[late] == region[late - step]) & ((place[late] < SMALL) | (step <= NEIGHBOURS))]
-                away = np.bitwise_count(left[late] ^ left[late - step]).astype(int) + np.bitwise_count(right[late] ^ right[late - step])
-                late = late[away <= most]
-                found.append(np.sort(np.stack([content[late], content[late - step]], 1), axis=1))
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
-            held = rows.tail(SMALL)
-
-    return trees.mapInPandas(pair, "a long, b long").where("a <> b").distinct()
+            yield pd.DataFrame(_near(batch if held is None else pd.concat([held, batch]), 1, most), columns=["a", "b"])
+            held = batch.tail(1)
+
+    return trees.mapInPandas(pair, "a long, b long").distinct()
 
 
 def _between_components(trees: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` from regions above :data:`SMALL` whose ``root`` still differs.
+    """Distinct pairs ``a`` < ``b`` of a region's members whose ``root`` still differs.
 
-    Every member outside the region's commonest component is compared with all members of other
-    components; the closest are returned. Regions above :data:`BLOCK` are taken in blocks of their
-    sorted order, which differs from tree to tree.
+    Regions of up to :data:`SMALL` members give all such pairs. In larger ones every member outside
+    the region's commonest component is compared with all members of other components; the closest
+    are returned. Regions above :data:`BLOCK`, or spread over several partitions, are taken in
+    blocks of their sorted order, which differs from tree to tree.
     """
     most = _most_bits(similarity)
 
     def search(rows: pd.DataFrame) -> Iterator[np.ndarray]:
         root, content = rows["root"].to_numpy(), rows["content"].to_numpy()
-        left, right = _bits(rows)
+        sketches = _sketches(rows)
         names, sizes = np.unique(root, return_counts=True)
         for i in np.flatnonzero(root != names[sizes.argmax()]):
-            away = np.bitwise_count(left ^ left[i]).astype(int) + np.bitwise_count(right ^ right[i])
+            away = _apart(sketches, sketches[i])
             near = np.flatnonzero((away <= most) & (root != root[i]))
             near = near[away[near].argsort(kind="stable")[:CLOSEST]]
             if len(near):
@@ -168,6 +180,9 @@ def _between_components(trees: DataFrame, similarity: float) -> DataFrame:
                 for at in range(start, end, BLOCK)
                 for x in search(rows[at : min(end, at + BLOCK)])
             ]
+            sizes = np.diff(cuts[: whole + 1])
+            few = rows[: cuts[whole]][np.repeat(sizes <= SMALL, sizes)]
+            found += [_near(few, step, most) for step in range(1, SMALL)]
             held = rows[cuts[whole] :]
             if found:
                 yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
@@ -221,11 +236,11 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     signed = stored(_signed(docs, k))
     sets = signed.where("n_shingles > 0").groupBy("content").agg(F.min("row").alias("row"), F.max("signature").alias("signature"))
     sets = stored(sets.withColumn("root", F.col("content")))
-    pairs = stored(_candidates(_tree_rows(sets), percent / 100))
+    pairs = stored(_neighbours(_tree_rows(sets, FIRST_TREES), percent / 100))
     links = stored(_confirmed(docs, sets, pairs, k, percent))
     roots = connected(links)
     rooted = sets.drop("root").join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
-    untried = stored(_between_components(_tree_rows(rooted), percent / 100).join(pairs, ["a", "b"], "left_anti"))
+    untried = stored(_between_components(_tree_rows(rooted, TREES), percent / 100).join(pairs, ["a", "b"], "left_anti"))
     more = _confirmed(docs, sets, untried, k, percent)
     roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     rows = signed.drop("signature").join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
