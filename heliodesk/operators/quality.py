@@ -16,6 +16,8 @@ NOTE_RULES = (
     "no_create_at",
     "no_plant",
 )
+MISSING_LINKS = ("no plant", "no user", "no telemetry", "no group")
+SLICES = 16  # tasks that share one plant's notes in the group check
 
 
 def note_quality_counts(notes: DataFrame) -> DataFrame:
@@ -84,20 +86,18 @@ def open_interventions(notes: DataFrame, plants: DataFrame) -> DataFrame:
     )
 
 
-def dropped_notes(tables: Tables) -> DataFrame:
-    """Note rows no report can show, with the first missing link.
+def with_missing_link(notes: DataFrame, tables: Tables) -> DataFrame:
+    """Note rows with ``drop_reason``, the first link that keeps them out of every report.
 
     Checks, in order: ``no plant``, ``no user``, ``no telemetry`` (no reading of the plant on
-    the meter day) and ``no group`` (no link to an existing group). Each check is a left join
-    against a distinct key set, so every note row keeps exactly one row.
+    the meter day) and ``no group`` (no link to an existing group); NULL if all exist. Each check
+    is a left join against unique keys, so every note row keeps exactly one row. A busy plant's
+    notes are spread over several tasks for the group check.
     """
-    notes = tables.monitorcomment.select(
-        "id", "solarplant_id", "createdby_user_id", "meterdate", day_of("meterdate").alias("day")
-    )
     plant_ids = tables.solarplant.select(F.col("id").alias("solarplant_id"))
     user_ids = tables.app_user.select(F.col("id").alias("createdby_user_id"))
     reading_days = tables.api1_monitor.select(
-        "solarplant_id", day_of("pr_datetime").alias("day")
+        "solarplant_id", day_of("pr_datetime").alias("_day")
     ).distinct()
     grouped_plants = (
         tables.sitegroup_link.join(
@@ -105,22 +105,26 @@ def dropped_notes(tables: Tables) -> DataFrame:
         )
         .select("solarplant_id")
         .distinct()
+        .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
     )
     checked = (
-        notes.join(plant_ids.withColumn("has_plant", F.lit(True)), "solarplant_id", "left")
-        .join(user_ids.withColumn("has_user", F.lit(True)), "createdby_user_id", "left")
-        .join(reading_days.withColumn("has_telemetry", F.lit(True)), ["solarplant_id", "day"],
-              "left")
-        .join(grouped_plants.withColumn("has_group", F.lit(True)), "solarplant_id", "left")
-    )
-    reason = (
-        F.when(F.col("has_plant").isNull(), F.lit("no plant"))
-        .when(F.col("has_user").isNull(), F.lit("no user"))
-        .when(F.col("has_telemetry").isNull(), F.lit("no telemetry"))
-        .when(F.col("has_group").isNull(), F.lit("no group"))
+        notes.withColumn("_day", day_of("meterdate"))
+        .withColumn("_slice", F.pmod(F.xxhash64("id", "meterdate"), F.lit(SLICES)).cast("int"))
+        .join(plant_ids.withColumn("_plant", F.lit(True)), "solarplant_id", "left")
+        .join(user_ids.withColumn("_user", F.lit(True)), "createdby_user_id", "left")
+        .join(reading_days.withColumn("_telemetry", F.lit(True)), ["solarplant_id", "_day"], "left")
+        .join(grouped_plants.withColumn("_group", F.lit(True)), ["solarplant_id", "_slice"], "left")
     )
+    found = ("_plant", "_user", "_telemetry", "_group")
+    reason = F.coalesce(*[F.when(F.col(c).isNull(), r) for c, r in zip(found, MISSING_LINKS)])
+    return checked.select(*[F.col(f"`{c}`") for c in notes.columns], reason.alias("drop_reason"))
+
+
+def dropped_notes(tables: Tables) -> DataFrame:
+    """Note rows no report can show, with the first missing link."""
+    notes = tables.monitorcomment.select("id", "solarplant_id", "createdby_user_id", "meterdate")
     return (
-        checked.withColumn("drop_reason", reason)
+        with_missing_link(notes, tables)
         .filter(F.col("drop_reason").isNotNull())
         .select("id", "solarplant_id", "meterdate", "drop_reason")
     )

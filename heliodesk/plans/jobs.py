@@ -14,8 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliodesk.operators import filters, joins, notes, options, quality, rollups, telemetry, view
-from heliodesk.plans import batch, incremental, legacy, reports, snapshots
+from heliodesk.functions.expressions import today_utc
+from heliodesk.operators import filters, impact, joins, notes, options, quality, rollups, telemetry, view
+from heliodesk.plans import batch, dashboard, incremental, legacy, reports, snapshots
 from heliodesk.plans.report import pick_measures as level_one_with_names
 from heliodesk.plans.report import report
 from heliodesk.schemas import REPORT_SCHEMA
@@ -287,6 +288,32 @@ def monthly_group_energy(spark, tables_dir) -> DataFrame:
     return rollups.monthly_group_energy(batch.report_monthly(tables_for(spark, tables_dir)))
 
 
+# --- effects of the work --------------------------------------------------------------------
+
+def intervention_hours_by_month(spark, tables_dir, today=None) -> DataFrame:
+    """Hours per plant and month with at least one intervention under way."""
+    notes_ = tables_for(spark, tables_dir).monitorcomment
+    return impact.intervention_hours_by_month(notes_, reports.FIRST_PICKABLE_DAY, today or today_utc())
+
+
+def intervention_effect(spark, tables_dir, days: int = 7) -> DataFrame:
+    """Finished interventions with their plant's mean performance ratio before and after."""
+    t = tables_for(spark, tables_dir)
+    return impact.intervention_effect(t.monitorcomment, t.api1_monitor, days)
+
+
+def energy_loss_by_category(spark, tables_dir) -> DataFrame:
+    """Monthly energy each plant lost against its own normal, by intervention category."""
+    t = tables_for(spark, tables_dir)
+    return impact.energy_loss_by_category(t.api1_monitor, t.monitorcomment, t.monitorsubcategory)
+
+
+def dashboard_refresh(spark, tables_dir, as_of=None, output: str | None = None) -> DataFrame:
+    """Publish report, options and missed notes together; note rows per outcome."""
+    target = output_dir(spark, "dashboard", tables_dir, output)
+    return dashboard.refresh(tables_for(spark, tables_dir), target, as_of)
+
+
 # --- checks ---------------------------------------------------------------------------------
 
 def collapsed_meter_days(spark, tables_dir) -> DataFrame:

@@ -31,11 +31,26 @@ def publish(df: DataFrame, table_path: str, partition_by: tuple[str, ...] = ())
     run = run_id()
     rows = df.hint("rebalance", *partition_by) if partition_by else df
     rows.write.partitionBy(*partition_by).parquet(_version(table_path, run))
-    commit = df.sparkSession.createDataFrame(
+    _commit(df.sparkSession, table_path, run)
+    return run
+
+
+def publish_together(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Publish several named tables in one commit and return this run's rows of each."""
+    run, stored = run_id(), {}
+    for name, df in tables.items():
+        folder = os.path.join(_version(path, run), name)
+        df.write.parquet(folder)
+        stored[name] = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _commit(df.sparkSession, path, run)
+    return stored
+
+
+def _commit(spark: SparkSession, table_path: str, run: str) -> None:
+    commit = spark.createDataFrame(
         [(run, dt.datetime.now(UTC))], "run string, committed_at timestamp"
     )
     commit.coalesce(1).write.parquet(os.path.join(table_path, "commits", f"commit={run}"))
-    return run
 
 
 def _version(table_path: str, run: str) -> str:
@@ -61,13 +76,16 @@ def latest_version(spark: SparkSession, table_path: str) -> str | None:
     return rows[0]["run"] if rows else None
 
 
-def read_published(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
-    """The newest committed version of a versioned table, or ``None``."""
+def read_published(spark: SparkSession, table_path: str, schema=None, name: str = "") -> DataFrame | None:
+    """The newest committed version of a versioned table, or ``None``.
+
+    ``name`` picks one of the tables that were published together.
+    """
     run = latest_version(spark, table_path)
     if run is None:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(_version(table_path, run))
+    return reader.parquet(os.path.join(_version(table_path, run), name))
 
 
 def to_records(labelled: DataFrame) -> DataFrame:
@@ -125,6 +143,7 @@ __all__ = [
     "latest_version",
     "publish",
     "publish_and_read",
+    "publish_together",
     "read_csv_export",
     "read_published",
     "to_records",

@@ -19,6 +19,7 @@ from heliodesk.sinks import (
     export_csv,
     publish,
     publish_and_read,
+    publish_together,
     read_csv_export,
     read_published,
     to_records,
@@ -154,3 +155,15 @@ def test_snapshot_rerun_replaces_its_rows(tables, spark):
     assert again.count() == first > 0
     nothing = store_trailing_snapshot(tables, path, "2001-01-01T00:00:00+00:00")
     assert nothing.collect() == []
+
+
+def test_tables_published_together_are_read_from_one_run(spark):
+    path = fresh_dir()
+    numbers = lambda n: spark.range(n)
+    publish_together({"a": numbers(2), "b": numbers(3)}, path)
+    failing = spark.range(1).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        publish_together({"a": numbers(5), "b": failing}, path)
+    assert [read_published(spark, path, name=n).count() for n in "ab"] == [2, 3]
+    publish_together({"a": numbers(1), "b": numbers(0)}, path)
+    assert [read_published(spark, path, numbers(0).schema, n).count() for n in "ab"] == [1, 0]
