@@ -16,15 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliodesk.functions.expressions import component_label, day_of, full_name
+from heliodesk.operators.telemetry import meter_day_span, readings_in_days
 from heliodesk.schemas import MEASURES
 from heliodesk.sources.tables import Tables
 
 
 def legacy_any_pick_report(tables: Tables, where: Column | None = None) -> DataFrame:
     """Every reading of the meter day joined, then first-met picks and sums, as of old."""
-    mc = tables.monitorcomment
+    mc, telemetry = tables.monitorcomment, tables.api1_monitor
     if where is not None:
         mc = mc.filter(where)
+        telemetry = readings_in_days(telemetry, meter_day_span(mc))
     plants = tables.solarplant.select(F.col("id").alias("solarplant_id"), F.col("name").alias("plant"))
     users = tables.app_user.select(
         F.col("id").alias("createdby_user_id"), full_name().alias("assignee_name")
@@ -32,7 +34,7 @@ def legacy_any_pick_report(tables: Tables, where: Column | None = None) -> DataF
     categories = tables.monitorsubcategory.select(
         F.col("id").alias("monitorsubcategory_id"), F.col("name").alias("category_name")
     )
-    readings = tables.api1_monitor.groupBy("solarplant_id", day_of("pr_datetime").alias("day")).agg(
+    readings = telemetry.groupBy("solarplant_id", day_of("pr_datetime").alias("day")).agg(
         *[F.any_value(m, True).alias(m) for m in MEASURES]
     )
     groups = tables.sitegroup_link.join(
