@@ -3,15 +3,15 @@
 Each tree sorts all distinct documents by its own sequence of minimum hashes, so documents with a
 long common prefix stand side by side. The first search pairs neighbours in a few trees, which joins
 most of a large group of copies by a few pairs per document. The second search goes through every
-tree's regions of equal first hashes, as deep as their size demands, but only for links between
-what are still different components: small regions pair all members, larger ones compare them by
-sketches. Every candidate pair is confirmed on the full shingle sets before it links documents.
+tree's regions of equal first hashes, but only for links between what are still different
+components. It compares members by sketches and tries the closest ones; where a document has more
+candidates than that, a last search compares its full set with all members of its regions. Every
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,8 +27,9 @@ TREES = 24
 FIRST_TREES = 4  # trees in which only neighbours are paired, to join large groups by few pairs
 DEPTH = 4  # hashes that members of a region share
 SMALL = 12  # members of a region up to which all are paired with each other
-BLOCK = 20_000  # members of a region compared together in the second search
-CLOSEST = 12  # members of other components that the second search offers for each document
+BLOCK = 2_000  # members of a region whose sketches are held together
+SETS_AT_ONCE = 500  # members of a region whose full sets are held together
+CLOSEST = 12  # members of other components tried by sketches, before full sets are compared with the whole region
 SKETCH = ["left", "right", "left_too", "right_too"]  # two bits of each hash
 PAIRS_AT_ONCE = 500  # pairs confirmed in one group
 _FACTORS = np.random.Generator(np.random.PCG64(6)).integers(0, 1 << 32, (2, HASHES), dtype=np.uint32) | np.uint32(1)
@@ -75,31 +76,29 @@ def _signed(docs: DataFrame, k: int) -> DataFrame:
     return rows.mapInPandas(sign, "row long, doc_id long, content long, n_shingles long, signature binary")
 
 
-def _tree_rows(distinct: DataFrame, trees: int) -> DataFrame:
-    """A row per document and each of the first ``trees`` trees, in the trees' sorted orders.
+def _planted(distinct: DataFrame) -> DataFrame:
+    """``distinct`` sets with their ``regions`` in all trees and a sketch, two bits of each hash.
 
-    It holds the ``region``, further hashes ``deeper`` and a sketch, two bits of each hash. Ranges of the order
-    are the partitions, so a region with very many members is spread over several.
+    ``deeper`` holds further hashes for the trees in which neighbours are paired.
     """
 
     def plant(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes = np.frombuffer(b"".join(batch["signature"]), np.uint32).reshape(len(batch), HASHES)
-            sketch = {
-                name: np.packbits((hashes >> np.uint32(bit)) & np.uint32(1), axis=1).view(np.int64)[:, half]
-                for name, (bit, half) in zip(SKETCH, [(7, 0), (7, 1), (8, 0), (8, 1)])
-            }
-            for tree in range(trees):
+            hashes = np.frombuffer(b"".join(batch.pop("signature")), np.uint32).reshape(len(batch), HASHES)
+            regions, deeper = np.empty((len(batch), TREES), np.uint64), np.empty((len(batch), FIRST_TREES), np.int64)
+            for tree in range(TREES):
                 own = [(tree * DEPTH + i) % HASHES for i in range(DEPTH + 2)]
-                region = np.full(len(batch), tree, np.uint64)
+                regions[:, tree] = tree
                 for i in own[:DEPTH]:
-                    region = mix(region + hashes[:, i])
-                deeper = hashes[:, own[DEPTH]].astype(np.int64) << 31 | (hashes[:, own[DEPTH + 1]] >> np.uint32(1))
-                yield pd.DataFrame({"region": region.view(np.int64), "deeper": deeper, "content": batch["content"], "root": batch["root"], **sketch})
+                    regions[:, tree] = mix(regions[:, tree] + hashes[:, i])
+                if tree < FIRST_TREES:
+                    deeper[:, tree] = hashes[:, own[DEPTH]].astype(np.int64) << 31 | (hashes[:, own[DEPTH + 1]] >> np.uint32(1))
+            for name, (bit, half) in zip(SKETCH, [(7, 0), (7, 1), (8, 0), (8, 1)]):
+                batch[name] = np.packbits((hashes >> np.uint32(bit)) & np.uint32(1), axis=1).view(np.int64)[:, half]
+            yield batch.assign(regions=list(regions.view(np.int64)), deeper=list(deeper))
 
-    rows = distinct.select("content", "root", "signature").mapInPandas(plant, ", ".join(f"{c} long" for c in ("region", "deeper", "content", "root", *SKETCH)))
-    order = ["region", "deeper", "content"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = ", ".join(f"{c} long" for c in ("content", "row", *SKETCH)) + ", regions array<long>, deeper array<long>"
+    return distinct.select("content", "row", "signature").mapInPandas(plant, schema)
 
 
 def _most_bits(similarity: float) -> float:
@@ -129,9 +128,15 @@ def _near(rows: pd.DataFrame, step: int, most: float) -> np.ndarray:
     return np.sort(np.stack([content[late], content[late - step]], 1), axis=1)
 
 
-def _neighbours(trees: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of rows that follow each other in a region."""
+def _neighbours(sets: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of sets that follow each other in a region of the first trees.
+
+    Ranges of the order are the partitions, so a region with very many members is spread over several.
+    """
     most = _most_bits(similarity)
+    trees = F.array(*[F.struct(F.get("regions", F.lit(t)).alias("region"), F.get("deeper", F.lit(t)).alias("deeper")) for t in range(FIRST_TREES)])
+    order = ["region", "deeper", "content"]
+    rows = sets.select(F.explode(trees).alias("tree"), "content", *SKETCH).select("tree.*", "content", F.col("content").alias("root"), *SKETCH)
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -139,55 +144,126 @@ def _neighbours(trees: DataFrame, similarity: float) -> DataFrame:
             yield pd.DataFrame(_near(batch if held is None else pd.concat([held, batch]), 1, most), columns=["a", "b"])
             held = batch.tail(1)
 
-    return trees.mapInPandas(pair, "a long, b long").distinct()
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(pair, "a long, b long").distinct()
+
+
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` with the ``root`` of their ``content``, which is its own root if ``roots`` lacks it."""
+    return rows.join(roots, F.col("content") == F.col("node"), "left").drop("node").withColumn("root", F.coalesce("root", "content"))
+
+
+def _mixed_regions(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of all regions that hold several components.
+
+    ``members`` is the region's size. Those outside its commonest component are ``searching``: of any
+    two members of different components, at least one is.
+    """
+    rows = stored(_rooted(sets.select("content", "regions"), roots).select(F.explode("regions").alias("region"), "content", "root"))
+    components = rows.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"))
+    regions = components.groupBy("region").agg(F.sum("n").alias("members"), F.max_by("root", "n").alias("common"), F.count(F.lit(1)).alias("components"))
+    return rows.join(regions.where("components > 1"), "region").select("region", "content", "members", (F.col("root") != F.col("common")).alias("searching"))
+
+
+def _in_blocks(rows: DataFrame, size: int) -> DataFrame:
+    """``rows`` of regions, each member in one ``block`` of about ``size`` members of its region.
+
+    Searching members of regions above :data:`SMALL` also follow the members of every block of
+    their region, in rows that are marked ``asks``.
+    """
+    blocks = F.ceil(F.col("members") / size)
+    place = lambda block, asks: F.struct(block.cast("long").alias("block"), F.lit(asks).alias("asks"))
+    own = F.array(place(F.pmod(F.xxhash64("content"), blocks), False))
+    asked = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda block: place(block, True))
+    places = F.when(F.col("searching") & (F.col("members") > SMALL), F.concat(own, asked)).otherwise(own)
+    placed = rows.withColumn("place", F.explode(places)).select("*", "place.*").drop("place", "searching")
+    return placed.repartition("region", "block").sortWithinPartitions("region", "block", "asks")
+
 
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int, int]]]]:
+    """Rows of :func:`_in_blocks`, and where each block starts, its asking rows start, and it ends.
 
-def _between_components(trees: DataFrame, similarity: float) -> DataFrame:
+    A block that goes on in the next batch comes again with all its members and further asking rows.
+    """
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if rows.empty:
+            continue
+        region, block, asks = (rows[c].to_numpy() for c in ("region", "block", "asks"))
+        cuts = [0, *(np.flatnonzero((np.diff(region) != 0) | (np.diff(block) != 0)) + 1), len(rows)]
+        asking = np.add.reduceat(asks.astype(np.int64), cuts[:-1])
+        yield rows, [(start, end - n, end) for start, end, n in zip(cuts, cuts[1:], asking)]
+        held = rows[cuts[-2] :][~asks[cuts[-2] :]]
+
+
+def _between_components(mixed: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of a region's members whose ``root`` still differs.
 
-    Regions of up to :data:`SMALL` members give all such pairs. In larger ones every member outside
-    the region's commonest component is compared with all members of other components; the closest
-    are returned. Regions above :data:`BLOCK`, or spread over several partitions, are taken in
-    blocks of their sorted order, which differs from tree to tree.
+    Regions of up to :data:`SMALL` members give all such pairs whose sketches allow a link. In
+    larger ones, each searching member gets the :data:`CLOSEST` of each block. If a block has more,
+    the member is also returned as a pair with itself.
     """
     most = _most_bits(similarity)
 
-    def search(rows: pd.DataFrame) -> Iterator[np.ndarray]:
-        root, content = rows["root"].to_numpy(), rows["content"].to_numpy()
-        sketches = _sketches(rows)
-        names, sizes = np.unique(root, return_counts=True)
-        for i in np.flatnonzero(root != names[sizes.argmax()]):
-            away = _apart(sketches, sketches[i])
-            near = np.flatnonzero((away <= most) & (root != root[i]))
-            near = near[away[near].argsort(kind="stable")[:CLOSEST]]
-            if len(near):
-                yield np.stack([np.minimum(content[near], content[i]), np.maximum(content[near], content[i])], 1)
-
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in chain(batches, [None]):
-            rows = pd.concat([x for x in (held, batch) if x is not None], ignore_index=True) if held is not None or batch is not None else None
-            if rows is None or rows.empty:
-                continue
-            region = rows["region"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(region)) + 1), len(region)]
-            # The last region may go on in the next batch.
-            whole = len(cuts) - 1 - (batch is not None and cuts[-1] - cuts[-2] < BLOCK)
-            found = [
-                x
-                for start, end in zip(cuts[:whole], cuts[1 : whole + 1])
-                if end - start > SMALL
-                for at in range(start, end, BLOCK)
-                for x in search(rows[at : min(end, at + BLOCK)])
-            ]
-            sizes = np.diff(cuts[: whole + 1])
-            few = rows[: cuts[whole]][np.repeat(sizes <= SMALL, sizes)]
-            found += [_near(few, step, most) for step in range(1, SMALL)]
-            held = rows[cuts[whole] :]
-            if found:
-                yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
-
-    return trees.mapInPandas(pair, "a long, b long").distinct()
+        for rows, blocks in _blocks(batches):
+            root, content, sketches = rows["root"].to_numpy(), rows["content"].to_numpy(), _sketches(rows)
+            few = rows[rows["members"].to_numpy() <= SMALL]
+            found = [_near(few, step, most) for step in range(1, SMALL)]
+            for start, first, end in blocks:
+                for i in range(first, end):
+                    away = _apart(sketches[start:first], sketches[i])
+                    near = np.flatnonzero((away <= most) & (root[start:first] != root[i]))
+                    if len(near) > CLOSEST:
+                        near = near[away[near].argsort(kind="stable")[:CLOSEST]]
+                        found.append(np.full((1, 2), content[i]))
+                    other = content[start:first][near]
+                    found.append(np.stack([np.minimum(other, content[i]), np.maximum(other, content[i])], 1))
+            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    rows = _rooted(mixed.join(sets.select("content", *SKETCH), "content"), roots)
+    return _in_blocks(rows, BLOCK).mapInPandas(pair, "a long, b long").distinct()
+
+
+def _texts(docs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``text`` that has the set ``content``."""
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
+    return rows.join(sets.select("content", "row"), "content").join(texts, "row").drop("row")
+
+
+def _by_full_sets(docs: DataFrame, sets: DataFrame, mixed: DataFrame, roots: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links of the searching members with each other component that they are linked with in their regions.
+
+    All members of a region are compared on their full sets. Only links leave a task, so a group
+    of many similar documents that are not linked makes no table of pairs.
+    """
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, blocks in _blocks(batches):
+            root, content, text = (rows[c].to_numpy() for c in ("root", "content", "text"))
+            links = []
+            for start, first, end in blocks:
+                if first == end:
+                    continue
+                members = [shingles(t, k) for t in text[start:first]]
+                sizes = np.array([len(m) for m in members])
+                known, places = np.unique(np.concatenate(members), return_inverse=True)
+                starts = np.cumsum(sizes) - sizes
+                for i in range(first, end):
+                    own = shingles(text[i], k)
+                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                    shared = np.zeros(len(known), np.int64)
+                    shared[at[known[at] == own]] = 1
+                    both = np.add.reduceat(shared[places], starts)
+                    linked = np.flatnonzero((100 * both >= percent * (sizes + len(own) - both)) & (root[start:first] != root[i]))
+                    one = linked[np.unique(root[start:first][linked], return_index=True)[1]]
+                    links += [(content[i], other) for other in content[start:first][one]]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    rows = stored(_rooted(mixed.where(F.col("members") > SMALL), roots))
+    open_regions = rows.groupBy("region").agg(F.max("searching").alias("open"), (F.min("root") < F.max("root")).alias("several")).where("open and several")
+    rows = _texts(docs, sets, rows.join(open_regions.select("region"), "region"))
+    return _in_blocks(rows, SETS_AT_ONCE).mapInPandas(link, "a long, b long")
 
 
 def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
@@ -206,8 +282,7 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, k: int, perce
     first = grouped.select("hub", "part", F.col("a").alias("content"), F.col("b").alias("other"))
     second = grouped.select("hub", "part", F.col("b").alias("content"), F.lit(None).cast("long").alias("other")).distinct()
     members = first.unionByName(second).groupBy("hub", "part", "content").agg(F.collect_list("other").alias("others"))
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
-    rows = members.join(sets.select("content", "row"), "content").join(texts, "row").drop("row")
+    rows = _texts(docs, sets, members)
 
     def confirm(group: pd.DataFrame) -> pd.DataFrame:
         known = {c: shingles(t, k) for c, t in zip(group["content"], group["text"])}
@@ -223,6 +298,26 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, k: int, perce
     return rows.groupBy("hub", "part").applyInPandas(confirm, "a long, b long")
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after further links."""
+    return connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+
+
+def _all_roots(docs: DataFrame, sets: DataFrame, k: int, percent: int) -> DataFrame:
+    """``node`` and ``root`` of all sets linked with others, directly or not."""
+    tried = stored(_neighbours(sets, percent / 100))
+    roots = connected(_confirmed(docs, sets, tried, k, percent))
+    mixed = stored(_mixed_regions(sets, roots))
+    offers = stored(_between_components(mixed, sets, roots, percent / 100))
+    untried = stored(offers.where("a < b").join(tried, ["a", "b"], "left_anti"))
+    roots = _joined(roots, _confirmed(docs, sets, untried, k, percent))
+    unfinished = offers.where("a = b").select(F.col("a").alias("content"), F.lit(True).alias("unfinished"))
+    if unfinished.isEmpty():
+        return roots
+    mixed = mixed.join(unfinished, "content", "left").withColumn("searching", F.col("searching") & F.col("unfinished").isNotNull()).drop("unfinished")
+    return _joined(roots, _by_full_sets(docs, sets, mixed, roots, k, percent))
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``row`` for every row of ``docs``.
 
@@ -235,16 +330,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     """
     signed = stored(_signed(docs, k))
     sets = signed.where("n_shingles > 0").groupBy("content").agg(F.min("row").alias("row"), F.max("signature").alias("signature"))
-    sets = stored(sets.withColumn("root", F.col("content")))
-    pairs = stored(_neighbours(_tree_rows(sets, FIRST_TREES), percent / 100))
-    links = stored(_confirmed(docs, sets, pairs, k, percent))
-    roots = connected(links)
-    rooted = sets.drop("root").join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
-    untried = stored(_between_components(_tree_rows(rooted, TREES), percent / 100).join(pairs, ["a", "b"], "left_anti"))
-    more = _confirmed(docs, sets, untried, k, percent)
-    roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
-    rows = signed.drop("signature").join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
-    rows = stored(rows.select("doc_id", "n_shingles", "root", "row"))
+    sets = stored(_planted(sets))
+    roots = _all_roots(docs, sets, k, percent)
+    rows = stored(_rooted(signed.drop("signature"), roots).select("doc_id", "n_shingles", "root", "row"))
     least = rows.where("n_shingles > 0").groupBy(F.col("root").alias("of")).agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
     return (

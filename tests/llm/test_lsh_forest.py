@@ -44,6 +44,36 @@ def test_one_text_with_many_small_changes_is_one_component(spark, monkeypatch):
     assert Counter(map(tuple, near_duplicates(table, 3, 85).drop("row").collect())) == direct(rows, 3, 85)
 
 
+def template_group():
+    """Made-up texts of one template: 100 at 83% of each other, and 30 pairs at 86%."""
+    rng, first = random.Random(3), prose(2, 200, 9000).split()
+
+    def changed(words, n, name):
+        words = list(words)
+        for i in range(n):
+            # Four words apart, so that each change alters three shingles of its own.
+            at = rng.choice([p for p in range(4, 196, 4) if words[p] == first[p]])
+            words[at] = f"{name}n{i}"
+        return words
+
+    texts = [changed(first, 3, f"single{i}") for i in range(100)]
+    for i in range(30):
+        both = changed(first, 1, f"both{i}")
+        texts += [changed(both, 2, f"left{i}"), changed(both, 3, f"right{i}")]
+    return [(i, " ".join(t)) for i, t in enumerate(texts)]
+
+
+@pytest.mark.parametrize("setting, value", [("CLOSEST", 1), ("BLOCK", 15)])
+def test_links_among_many_texts_just_below_the_threshold(spark, monkeypatch, setting, value):
+    monkeypatch.setattr(lsh_forest, "DEPTH", 0)  # one large region in every tree
+    monkeypatch.setattr(lsh_forest, setting, value)
+    rows = template_group()
+    want = direct(rows, 3, 85)
+    assert sum(not kept for *_, kept in want.elements()) >= 30
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(map(tuple, near_duplicates(table, 3, 85).drop("row").collect())) == want
+
+
 def test_long_chains_and_stars_are_joined(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(i, 7) for i in range(200, 230)] + [(7, 7), (1, 2), (2, 1)]
     got = {r.node: r.root for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
