@@ -35,6 +35,7 @@ PASSAGES = [
     ("under the gnu lesser general public license", "lgpl"),
     ("subject to the terms of the mozilla public license", "mpl"),
 ]
+VERSIONED = ["gpl-2", "gpl-3"]  # labels of passages whose last word, the version, must be found
 
 
 def _words(text: Column) -> Column:
@@ -79,10 +80,11 @@ def license_spans(docs: DataFrame) -> DataFrame:
         diagonals.withColumn("fresh", fresh.cast("int"))
         .withColumn("span", F.sum("fresh").over(order))
         .groupBy("row", "doc_id", "n_words", "phrase", "label", "exact", "hashes", "span")
-        .agg(F.min("start").cast("long").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"))
+        .agg(F.min("start").cast("long").alias("start"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("places"))
+        .withColumn("found", F.size("places"))
         .withColumn("share", F.when(F.col("hashes") > 0, F.col("found") / F.col("hashes")))
     )
-    good = (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(ENOUGH))
+    good = (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(ENOUGH)) & (~F.col("label").isin(VERSIONED) | F.array_contains("places", F.col("hashes") - 1))
     return spans.groupBy("row", "doc_id", "n_words").agg(
         F.sort_array(F.collect_list(F.when(good, F.struct(F.greatest("start", F.lit(0)).alias("start"), "label", "share", "exact")))).alias("spans")
     ).drop("row")

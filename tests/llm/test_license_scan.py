@@ -31,5 +31,12 @@ def test_a_passage_with_a_word_added_and_one_changed_is_found(spark):
     assert [s.label for s in license_spans(table).first().spans] == ["bsd"]
 
 
+def test_a_gpl_notice_has_the_label_of_its_version_only(spark):
+    notices = [(v, f"Released under the GNU General Public License, version {v}.") for v in (2, 3, 4)]
+    table = spark.createDataFrame(notices, "doc_id long, text string")
+    labels = {r.doc_id: [s.label for s in r.spans] for r in license_spans(table).collect()}
+    assert labels == {2: ["gpl-2"], 3: ["gpl-3"], 4: []}
+
+
 def test_empty_table(no_docs):
     assert license_spans(no_docs).collect() == []
