@@ -3,10 +3,14 @@
 Each tree sorts all distinct documents by its own sequence of minimum hashes, so documents with a
 long common prefix stand side by side. The first search pairs neighbours in a few trees, which joins
 most of a large group of copies by a few pairs per document. The second search goes through every
-tree's regions of equal first hashes, but only for links between what are still different
-components. It compares members by sketches and tries the closest ones; where a document has more
-candidates than that, a last search compares its full set with all members of its regions. Every
-link is confirmed on the full shingle sets.
+tree's regions, the documents with equal first hashes, but only for links between what are still
+different components. A region with too many members is divided by further hashes until its parts
+are small enough to compare all their members, so the depth follows how crowded a region is.
+
+Members are compared by two sketches. One estimates the similarity from the minimum hashes. The
+other, the parities of a set's hashed members, never exceeds the true number of differences, so what
+it excludes can't be a link. Each document is paired with its closest members first; components are
+joined before the rest is tried. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -25,15 +29,21 @@ from heliodesk.llm.storage import read, stored
 HASHES = 128
 TREES = 24
 FIRST_TREES = 4  # trees in which only neighbours are paired, to join large groups by few pairs
-DEPTH = 4  # hashes that members of a region share
-SMALL = 12  # members of a region up to which all are paired with each other
-BLOCK = 2_000  # members of a region whose sketches are held together
-SETS_AT_ONCE = 500  # members of a region whose full sets are held together
-CLOSEST = 12  # members of other components tried by sketches, before full sets are compared with the whole region
+DEPTH = 4  # hashes that members of a region share; crowded regions go on in steps of as many
+CROWD = 2_000  # members of a region from which on it is divided by further hashes
+SMALL = 12  # members of a region up to which all are paired at once
+CLOSEST = (8, 64, CROWD)  # members tried by each document in turn, as long as it has further candidates
 SKETCH = ["left", "right", "left_too", "right_too"]  # two bits of each hash
+PARITIES = 1024  # bits
 PAIRS_AT_ONCE = 500  # pairs confirmed in one group
 _FACTORS = np.random.Generator(np.random.PCG64(6)).integers(0, 1 << 32, (2, HASHES), dtype=np.uint32) | np.uint32(1)
 
+# The order in which each tree looks at the hashes: first its own, then all others.
+_ORDERS = np.array([
+    [*own, *np.random.Generator(np.random.PCG64(tree)).permutation(np.setdiff1d(np.arange(HASHES), own))]
+    for tree, own in enumerate(np.arange(TREES * DEPTH).reshape(TREES, DEPTH) % HASHES)
+])
+
 
 def shingles(text: str | None, k: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``k`` words, A-Z in lower case.
@@ -60,8 +70,20 @@ def signature(members: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(members: np.ndarray) -> np.ndarray:
+    """For each of :data:`PARITIES` buckets, whether an odd number of members falls into it.
+
+    Two sets differ in at least as many members as their parities differ in bits.
+    """
+    odd = np.bincount((members % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
 def _signed(docs: DataFrame, k: int) -> DataFrame:
-    """``row`` (a hash of id and text), ``doc_id``, the ``content`` of its set, its size and signature."""
+    """``row`` (a hash of id and text), ``doc_id``, the ``content`` of its set, its size and signature.
+
+    The parities follow the minimum hashes in ``signature``.
+    """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -69,36 +91,41 @@ def _signed(docs: DataFrame, k: int) -> DataFrame:
             # Equal sets have equal sums of their members' hashes.
             batch["content"] = np.array([mix(s + np.uint64(7)).sum(dtype=np.uint64) if len(s) else 0 for s in sets], np.uint64).astype(np.int64)
             batch["n_shingles"] = [len(s) for s in sets]
-            batch["signature"] = [signature(s).tobytes() if len(s) else None for s in sets]
+            batch["signature"] = [signature(s).tobytes() + parities(s).tobytes() if len(s) else None for s in sets]
             yield batch
 
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInPandas(sign, "row long, doc_id long, content long, n_shingles long, signature binary")
 
 
+def _hashes(signatures: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The minimum hashes and the parities in a column of signatures, one row each."""
+    both = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), 4 * HASHES + PARITIES // 8)
+    return np.ascontiguousarray(both[:, : 4 * HASHES]).view(np.uint32), both[:, 4 * HASHES :]
+
+
 def _planted(distinct: DataFrame) -> DataFrame:
-    """``distinct`` sets with their ``regions`` in all trees and a sketch, two bits of each hash.
+    """``distinct`` sets with their ``regions`` in all trees and their sketches.
 
     ``deeper`` holds further hashes for the trees in which neighbours are paired.
     """
 
     def plant(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes = np.frombuffer(b"".join(batch.pop("signature")), np.uint32).reshape(len(batch), HASHES)
+            hashes, odd = _hashes(batch["signature"])
             regions, deeper = np.empty((len(batch), TREES), np.uint64), np.empty((len(batch), FIRST_TREES), np.int64)
-            for tree in range(TREES):
-                own = [(tree * DEPTH + i) % HASHES for i in range(DEPTH + 2)]
+            for tree, order in enumerate(_ORDERS):
                 regions[:, tree] = tree
-                for i in own[:DEPTH]:
+                for i in order[:DEPTH]:
                     regions[:, tree] = mix(regions[:, tree] + hashes[:, i])
                 if tree < FIRST_TREES:
-                    deeper[:, tree] = hashes[:, own[DEPTH]].astype(np.int64) << 31 | (hashes[:, own[DEPTH + 1]] >> np.uint32(1))
+                    deeper[:, tree] = hashes[:, order[DEPTH]].astype(np.int64) << 31 | (hashes[:, order[DEPTH + 1]] >> np.uint32(1))
             for name, (bit, half) in zip(SKETCH, [(7, 0), (7, 1), (8, 0), (8, 1)]):
                 batch[name] = np.packbits((hashes >> np.uint32(bit)) & np.uint32(1), axis=1).view(np.int64)[:, half]
-            yield batch.assign(regions=list(regions.view(np.int64)), deeper=list(deeper))
+            yield batch.assign(regions=list(regions.view(np.int64)), deeper=list(deeper), odd=[o.tobytes() for o in odd])
 
-    schema = ", ".join(f"{c} long" for c in ("content", "row", *SKETCH)) + ", regions array<long>, deeper array<long>"
-    return distinct.select("content", "row", "signature").mapInPandas(plant, schema)
+    schema = "content long, row long, n_shingles long, signature binary, " + ", ".join(f"{c} long" for c in SKETCH)
+    return distinct.select("content", "row", "n_shingles", "signature").mapInPandas(plant, schema + ", regions array<long>, deeper array<long>, odd binary")
 
 
 def _most_bits(similarity: float) -> float:
@@ -152,77 +179,98 @@ def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, F.col("content") == F.col("node"), "left").drop("node").withColumn("root", F.coalesce("root", "content"))
 
 
-def _mixed_regions(sets: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of all regions that hold several components.
-
-    ``members`` is the region's size. Those outside its commonest component are ``searching``: of any
-    two members of different components, at least one is.
-    """
-    rows = stored(_rooted(sets.select("content", "regions"), roots).select(F.explode("regions").alias("region"), "content", "root"))
-    components = rows.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"))
-    regions = components.groupBy("region").agg(F.sum("n").alias("members"), F.max_by("root", "n").alias("common"), F.count(F.lit(1)).alias("components"))
-    return rows.join(regions.where("components > 1"), "region").select("region", "content", "members", (F.col("root") != F.col("common")).alias("searching"))
+def _divided(rows: DataFrame, sets: DataFrame, depth: int) -> DataFrame:
+    """``rows`` of regions of this ``depth``, with the regions that :data:`DEPTH` further hashes make."""
 
+    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes, _ = _hashes(batch.pop("signature"))
+            region, order = batch["region"].to_numpy().view(np.uint64), _ORDERS[batch["tree"].to_numpy()]
+            for i in range(depth, min(depth + DEPTH, HASHES)):
+                region = mix(region + hashes[np.arange(len(batch)), order[:, i]])
+            yield batch.assign(region=region.view(np.int64))
 
-def _in_blocks(rows: DataFrame, size: int) -> DataFrame:
-    """``rows`` of regions, each member in one ``block`` of about ``size`` members of its region.
+    signed = rows.join(sets.select("content", "signature"), "content").select("tree", "region", "content", "root", "signature")
+    return signed.mapInPandas(divide, "tree int, region long, content long, root long")
 
-    Searching members of regions above :data:`SMALL` also follow the members of every block of
-    their region, in rows that are marked ``asks``.
-    """
-    blocks = F.ceil(F.col("members") / size)
-    place = lambda block, asks: F.struct(block.cast("long").alias("block"), F.lit(asks).alias("asks"))
-    own = F.array(place(F.pmod(F.xxhash64("content"), blocks), False))
-    asked = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda block: place(block, True))
-    places = F.when(F.col("searching") & (F.col("members") > SMALL), F.concat(own, asked)).otherwise(own)
-    placed = rows.withColumn("place", F.explode(places)).select("*", "place.*").drop("place", "searching")
-    return placed.repartition("region", "block").sortWithinPartitions("region", "block", "asks")
 
+def _mixed_regions(sets: DataFrame, roots: DataFrame, crowd: int) -> DataFrame:
+    """``region`` and ``content`` of the members of all regions that hold several components.
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int, int]]]]:
-    """Rows of :func:`_in_blocks`, and where each block starts, its asking rows start, and it ends.
-
-    A block that goes on in the next batch comes again with all its members and further asking rows.
+    Regions above ``crowd`` members are divided by further hashes, until they are small enough or
+    their members agree in all hashes. Parts that hold a single component drop out on the way.
     """
+    rows = sets.select("content", F.posexplode("regions").alias("tree", "region"))
+    rows = stored(_rooted(rows, roots).select("tree", "region", "content", "root"))
+    found, depth = None, DEPTH
+    while True:
+        regions = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+        regions = regions.where("low < high").select("region", (F.col("n") > (crowd if depth < HASHES else 1 << 62)).alias("crowded"))
+        rows = stored(rows.join(regions, "region"))
+        fine = rows.where("not crowded").select("region", "content")
+        found = fine if found is None else found.unionByName(fine)
+        rows = rows.where("crowded").drop("crowded")
+        if rows.isEmpty():
+            return found
+        rows, depth = stored(_divided(rows, sets, depth)), depth + DEPTH
+
+
+def _whole_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by region, in pieces that end where a region ends."""
     held = None
     for batch in batches:
         rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
         if rows.empty:
             continue
-        region, block, asks = (rows[c].to_numpy() for c in ("region", "block", "asks"))
-        cuts = [0, *(np.flatnonzero((np.diff(region) != 0) | (np.diff(block) != 0)) + 1), len(rows)]
-        asking = np.add.reduceat(asks.astype(np.int64), cuts[:-1])
-        yield rows, [(start, end - n, end) for start, end, n in zip(cuts, cuts[1:], asking)]
-        held = rows[cuts[-2] :][~asks[cuts[-2] :]]
+        region = rows["region"].to_numpy()
+        last = int(np.searchsorted(region, region[-1]))
+        held = rows[last:]
+        if last:
+            yield rows[:last]
+    if held is not None:
+        yield held
 
 
-def _between_components(mixed: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of a region's members whose ``root`` still differs.
+def _between_components(mixed: DataFrame, sets: DataFrame, roots: DataFrame, percent: int, closest: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of a region's members whose ``root`` differs and that may be linked.
 
-    Regions of up to :data:`SMALL` members give all such pairs whose sketches allow a link. In
-    larger ones, each searching member gets the :data:`CLOSEST` of each block. If a block has more,
-    the member is also returned as a pair with itself.
+    Regions of up to :data:`SMALL` members give all such pairs. In larger ones, the members outside
+    the commonest component get their ``closest`` partners; those that have more are also returned
+    as pairs with themselves.
     """
-    most = _most_bits(similarity)
+    most = _most_bits(percent / 100)
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, blocks in _blocks(batches):
-            root, content, sketches = rows["root"].to_numpy(), rows["content"].to_numpy(), _sketches(rows)
-            few = rows[rows["members"].to_numpy() <= SMALL]
-            found = [_near(few, step, most) for step in range(1, SMALL)]
-            for start, first, end in blocks:
-                for i in range(first, end):
-                    away = _apart(sketches[start:first], sketches[i])
-                    near = np.flatnonzero((away <= most) & (root[start:first] != root[i]))
-                    if len(near) > CLOSEST:
-                        near = near[away[near].argsort(kind="stable")[:CLOSEST]]
+        for rows in _whole_regions(batches):
+            region, root, content, size = (rows[c].to_numpy() for c in ("region", "root", "content", "n_shingles"))
+            sketches, odd = _sketches(rows), np.frombuffer(b"".join(rows["odd"]), np.uint64).reshape(len(rows), -1)
+
+            def partners(x: np.ndarray | int, y: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+                """Whether rows ``x`` and ``y`` may be linked, and in how many parities they differ."""
+                differ = np.bitwise_count(odd[x] ^ odd[y]).sum(axis=1, dtype=np.int64)
+                similar = (100 + percent) * differ <= (100 - percent) * (size[x] + size[y])
+                return similar & (root[x] != root[y]) & (_apart(sketches[x], sketches[y]) <= most), differ
+
+            cuts = np.flatnonzero(np.diff(region, prepend=~region[:1], append=~region[-1:]))
+            members = np.diff(cuts)
+            few, found = np.repeat(members <= SMALL, members), []
+            for step in range(1, SMALL):
+                late = np.flatnonzero(few[step:] & (region[step:] == region[:-step])) + step
+                late = late[partners(late, late - step)[0]]
+                found.append(np.stack([content[late], content[late - step]], 1))
+            for start, end in zip(cuts[:-1][members > SMALL], cuts[1:][members > SMALL]):
+                _, component, count = np.unique(root[start:end], return_inverse=True, return_counts=True)
+                for i in np.flatnonzero(component != count.argmax()) + start:
+                    may, differ = partners(i, slice(start, end))
+                    near = np.flatnonzero(may)
+                    if len(near) > closest:
+                        near = near[differ[near].argsort(kind="stable")[:closest]]
                         found.append(np.full((1, 2), content[i]))
-                    other = content[start:first][near]
-                    found.append(np.stack([np.minimum(other, content[i]), np.maximum(other, content[i])], 1))
-            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+                    found.append(np.stack([np.full(len(near), content[i]), content[start + near]], 1))
+            yield pd.DataFrame(np.unique(np.sort(np.concatenate(found), axis=1), axis=0), columns=["a", "b"])
 
-    rows = _rooted(mixed.join(sets.select("content", *SKETCH), "content"), roots)
-    return _in_blocks(rows, BLOCK).mapInPandas(pair, "a long, b long").distinct()
+    rows = _rooted(mixed.join(sets.select("content", "n_shingles", "odd", *SKETCH), "content"), roots)
+    return rows.repartition("region").sortWithinPartitions("region", "content").mapInPandas(pair, "a long, b long").distinct()
 
 
 def _texts(docs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
@@ -231,41 +279,6 @@ def _texts(docs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(sets.select("content", "row"), "content").join(texts, "row").drop("row")
 
 
-def _by_full_sets(docs: DataFrame, sets: DataFrame, mixed: DataFrame, roots: DataFrame, k: int, percent: int) -> DataFrame:
-    """Links of the searching members with each other component that they are linked with in their regions.
-
-    All members of a region are compared on their full sets. Only links leave a task, so a group
-    of many similar documents that are not linked makes no table of pairs.
-    """
-
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, blocks in _blocks(batches):
-            root, content, text = (rows[c].to_numpy() for c in ("root", "content", "text"))
-            links = []
-            for start, first, end in blocks:
-                if first == end:
-                    continue
-                members = [shingles(t, k) for t in text[start:first]]
-                sizes = np.array([len(m) for m in members])
-                known, places = np.unique(np.concatenate(members), return_inverse=True)
-                starts = np.cumsum(sizes) - sizes
-                for i in range(first, end):
-                    own = shingles(text[i], k)
-                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                    shared = np.zeros(len(known), np.int64)
-                    shared[at[known[at] == own]] = 1
-                    both = np.add.reduceat(shared[places], starts)
-                    linked = np.flatnonzero((100 * both >= percent * (sizes + len(own) - both)) & (root[start:first] != root[i]))
-                    one = linked[np.unique(root[start:first][linked], return_index=True)[1]]
-                    links += [(content[i], other) for other in content[start:first][one]]
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    rows = stored(_rooted(mixed.where(F.col("members") > SMALL), roots))
-    open_regions = rows.groupBy("region").agg(F.max("searching").alias("open"), (F.min("root") < F.max("root")).alias("several")).where("open and several")
-    rows = _texts(docs, sets, rows.join(open_regions.select("region"), "region"))
-    return _in_blocks(rows, SETS_AT_ONCE).mapInPandas(link, "a long, b long")
-
-
 def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` of their union.
 
@@ -277,8 +290,9 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, k: int, perce
     near = lambda end: hubs.select(F.col("a").alias(end), F.col("hub").alias(f"hub_{end}"))
     grouped = pairs.join(near("a"), "a").join(near("b"), "b").select("a", "b", F.least("hub_a", "hub_b").alias("hub"))
     grouped = stored(grouped)
-    sizes = grouped.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PAIRS_AT_ONCE).alias("parts"))
-    grouped = grouped.join(sizes, "hub").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")))
+    large = stored(grouped.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PAIRS_AT_ONCE).alias("parts")).where("parts > 1"))
+    part = F.pmod(F.xxhash64("a", "b"), F.coalesce("parts", F.lit(1)))
+    grouped = grouped.join(large, "hub", "left").withColumn("part", part)
     first = grouped.select("hub", "part", F.col("a").alias("content"), F.col("b").alias("other"))
     second = grouped.select("hub", "part", F.col("b").alias("content"), F.lit(None).cast("long").alias("other")).distinct()
     members = first.unionByName(second).groupBy("hub", "part", "content").agg(F.collect_list("other").alias("others"))
@@ -303,22 +317,22 @@ def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     return connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
 
 
-def _all_roots(docs: DataFrame, sets: DataFrame, k: int, percent: int) -> DataFrame:
+def _all_roots(docs: DataFrame, sets: DataFrame, k: int, percent: int, crowd: int) -> DataFrame:
     """``node`` and ``root`` of all sets linked with others, directly or not."""
     tried = stored(_neighbours(sets, percent / 100))
     roots = connected(_confirmed(docs, sets, tried, k, percent))
-    mixed = stored(_mixed_regions(sets, roots))
-    offers = stored(_between_components(mixed, sets, roots, percent / 100))
-    untried = stored(offers.where("a < b").join(tried, ["a", "b"], "left_anti"))
-    roots = _joined(roots, _confirmed(docs, sets, untried, k, percent))
-    unfinished = offers.where("a = b").select(F.col("a").alias("content"), F.lit(True).alias("unfinished"))
-    if unfinished.isEmpty():
-        return roots
-    mixed = mixed.join(unfinished, "content", "left").withColumn("searching", F.col("searching") & F.col("unfinished").isNotNull()).drop("unfinished")
-    return _joined(roots, _by_full_sets(docs, sets, mixed, roots, k, percent))
-
-
-def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    mixed = stored(_mixed_regions(sets, roots, crowd))
+    for closest in CLOSEST:
+        offers = stored(_between_components(mixed, sets, roots, percent, closest))
+        untried = stored(offers.where("a < b").join(tried, ["a", "b"], "left_anti"))
+        if not untried.isEmpty():
+            roots, tried = _joined(roots, _confirmed(docs, sets, untried, k, percent)), tried.unionByName(untried)
+        if offers.where("a = b").isEmpty():
+            break
+    return roots
+
+
+def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, crowd: int = CROWD) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``row`` for every row of ``docs``.
 
     ``row`` is a hash of id and text by which results can be joined to their documents.
@@ -329,9 +343,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     one component, NULL ids give way to any other id; other columns of ``docs`` are ignored.
     """
     signed = stored(_signed(docs, k))
-    sets = signed.where("n_shingles > 0").groupBy("content").agg(F.min("row").alias("row"), F.max("signature").alias("signature"))
+    sets = signed.where("n_shingles > 0").groupBy("content").agg(F.min("row").alias("row"), F.max("n_shingles").alias("n_shingles"), F.max("signature").alias("signature"))
     sets = stored(_planted(sets))
-    roots = _all_roots(docs, sets, k, percent)
+    roots = _all_roots(docs, sets, k, percent, crowd)
     rows = stored(_rooted(signed.drop("signature"), roots).select("doc_id", "n_shingles", "root", "row"))
     least = rows.where("n_shingles > 0").groupBy(F.col("root").alias("of")).agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))

@@ -3,11 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from heliodesk.llm import lsh_forest
 from heliodesk.llm.components import connected
-from heliodesk.llm.lsh_forest import near_duplicates
+from heliodesk.llm.lsh_forest import near_duplicates, parities
 from tests.llm.conftest import prose
 
 
@@ -63,17 +64,36 @@ def template_group():
     return [(i, " ".join(t)) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("setting, value", [("CLOSEST", 1), ("BLOCK", 15)])
-def test_links_among_many_texts_just_below_the_threshold(spark, monkeypatch, setting, value):
-    monkeypatch.setattr(lsh_forest, "DEPTH", 0)  # one large region in every tree
-    monkeypatch.setattr(lsh_forest, setting, value)
+@pytest.fixture(scope="module")
+def template():
     rows = template_group()
     want = direct(rows, 3, 85)
     assert sum(not kept for *_, kept in want.elements()) >= 30
+    return rows, want
+
+
+def test_links_among_many_texts_just_below_the_threshold(spark, monkeypatch, template):
+    monkeypatch.setattr(lsh_forest, "DEPTH", 0)  # one large region in every tree
+    monkeypatch.setattr(lsh_forest, "CLOSEST", (1, 4, 1000))
+    rows, want = template
     table = spark.createDataFrame(rows, "doc_id long, text string")
     assert Counter(map(tuple, near_duplicates(table, 3, 85).drop("row").collect())) == want
 
 
+def test_crowded_regions_are_divided_by_further_hashes(spark, template):
+    rows, want = template
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(map(tuple, near_duplicates(table, 3, 85, crowd=60).drop("row").collect())) == want
+
+
+def test_parities_never_count_more_differences_than_there_are():
+    rng = np.random.default_rng(5)
+    for n in (1, 30, 3000):
+        x, y = (np.unique(rng.integers(0, 4 * n, n)).astype(np.uint64) for _ in range(2))
+        bits = np.unpackbits(parities(x) ^ parities(y)).sum()
+        assert bits <= len(np.setxor1d(x, y))
+
+
 def test_long_chains_and_stars_are_joined(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(i, 7) for i in range(200, 230)] + [(7, 7), (1, 2), (2, 1)]
     got = {r.node: r.root for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
