@@ -11,7 +11,7 @@ of all documents is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliodesk.llm.storage import read, stored
@@ -70,12 +70,18 @@ def _finish_times(rows: DataFrame, targets: DataFrame, chunks: int) -> DataFrame
     )
 
 
+def _finish(number: int | Column) -> Column:
+    """The finish time of a document's pass ``number``, from 0; NULL in a source without words."""
+    return F.col("finish") + F.col("source_size") / F.nullif(F.col("target"), F.lit(0.0)) * number
+
+
 def schedule(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``, ``source``): how often the mix takes it.
 
     Returns ``doc_id``, ``turn`` (the document's place in the shuffle, a hash of id and text),
     ``size`` in words, ``source_size``, ``target``, ``finish`` and ``times`` (0 to 2). Empty and
-    NULL texts have no words and are never taken. The shuffle depends on the rows alone, so reruns
+    NULL texts have no words and are never taken; a source that holds only such texts has the target
+    0, and its share goes to the others. The shuffle depends on the rows alone, so reruns
     agree; equal rows are interchangeable. Other columns are ignored.
     """
     rows = stored(
@@ -92,7 +98,7 @@ def schedule(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     every = timed.where("size > 0").select(
         "size",
         "turn",
-        F.explode(F.array(*[F.col("finish") + F.col("source_size") / F.col("target") * i for i in range(PASSES)])).alias("at"),
+        F.explode(F.array(*[_finish(i) for i in range(PASSES)])).alias("at"),
     )
     # Find the last document within the budget: first its range of finish times, then the row.
     ranges = n // ROWS_PER_CHUNK * 64 + 1024
@@ -115,7 +121,7 @@ def schedule(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
         )
         at, turn = end if end else (last.range / ranges, -(1 << 63))
         taken = lambda time: ((time < at) | ((time == at) & (F.col("turn") <= turn))).cast("int")
-        passes = [taken(F.col("finish") + F.col("source_size") / F.col("target") * i) for i in range(PASSES)]
+        passes = [taken(_finish(i)) for i in range(PASSES)]
         times = F.coalesce(sum(passes[1:], passes[0]), F.lit(0))
     return timed.select("doc_id", "turn", "size", "source_size", "target", "finish", times.alias("times"))
 
@@ -127,8 +133,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     plan = plan.dropDuplicates(["doc_id", "turn"]).select(
         F.col("doc_id").alias("_id"), F.col("turn").alias("_turn"), "source_size", "target", "finish", passes.alias("_pass")
     )
-    at = F.col("finish") + F.col("_pass") * F.col("source_size") / F.col("target")
-    plan = plan.select("_id", "_turn", at.alias("_at"))
+    plan = plan.select("_id", "_turn", _finish(F.col("_pass")).alias("_at"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("doc_id", "text") == F.col("_turn"))
     return docs.join(plan, same).repartitionByRange("_at", "_turn").sortWithinPartitions("_at", "_turn").drop("_id", "_turn", "_at")
 

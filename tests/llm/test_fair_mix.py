@@ -72,3 +72,36 @@ def test_mixed_documents_keep_their_columns_and_repeat(docs):
 def test_empty_table(no_docs):
     assert fair_mix.schedule(no_docs).collect() == []
     assert fair_mix.mixed_documents(no_docs).collect() == []
+
+
+def test_a_source_without_words_gets_nothing_and_its_share_goes_to_the_others(spark):
+    rows = [(1, "one two three four", "a"), (2, "", "b"), (3, None, "b"), (4, "five six", "c"), (5, "seven", "c")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = {r.doc_id: r for r in fair_mix.schedule(table).collect()}
+    assert {i: r.target for i, r in plan.items()} == pytest.approx({1: 6.3, 2: 0, 3: 0, 4: 4.2, 5: 4.2})
+    assert plan[2].times == plan[3].times == 0
+    assert {r.doc_id for r in fair_mix.mixed_documents(table).collect()} <= {1, 4, 5}
+    assert [r.times for r in fair_mix.schedule(table.where("source = 'b'")).collect()] == [0, 0]
+
+
+def test_the_mix_is_the_earliest_finish_times_up_to_the_budget(plan):
+    sources = defaultdict(list)
+    for r in plan:
+        if r["size"]:
+            sources[r.source_size, r.target].append(r)
+    finish = []
+    for (total, target), found in sources.items():
+        so_far = 0
+        for r in sorted(found, key=lambda r: ((r.turn % 2**64) >> 1, r.turn, r.doc_id is not None, r.doc_id or 0)):
+            so_far += r["size"]
+            finish += [(so_far / target + total / target * i, r.turn, r["size"]) for i in (0, 1)]
+    budget, running, want = sum(target for _, target in sources), 0, Counter()
+    for _, turn, size in sorted(finish):
+        running += size
+        if running - size / 2 > budget:
+            break
+        want[turn] += 1
+    got = Counter()
+    for r in plan:
+        got[r.turn] += r.times
+    assert +got == want
