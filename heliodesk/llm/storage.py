@@ -12,6 +12,14 @@ def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Let this session hand texts to Python a thousand rows at a time.
+
+    A batch is held by Spark and by the Python process at once, and documents may be long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 

@@ -212,13 +212,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A character cut in half goes too, and so does a document of which only white space is left.
     ``n_chars``, where the table has it, follows the text.
     """
-    cut = remove_repeats(docs, length)
+    own = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_own"))
+    cut = remove_repeats(own, length)
     rest = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
     cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text")))
     cut = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(*[f"`{c}`" for c in docs.columns])
+    columns = {c: F.col("_own").getField(c) for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

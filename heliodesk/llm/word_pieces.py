@@ -121,6 +121,11 @@ class WordPieces:
             ids += self._run(run) if found is None else found
         return ids
 
+    def forget(self) -> None:
+        """Release the remembered words, for a process that stays alive after its task."""
+        self._known.clear()
+        self._words.clear()
+
 
 @lru_cache(maxsize=1)
 def _load(name: str) -> WordPieces:
@@ -151,6 +156,7 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
                     ends.append(len(ids))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["key", "ids"])
+        pieces.forget()
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

@@ -16,6 +16,14 @@ def test_stages_keep_columns_and_take_odd_rows(spark, docs, no_docs, data_root):
         assert stage(spark, no_docs, tables).collect() == [], name
 
 
+def test_stages_keep_the_values_of_columns_named_like_their_own(spark, docs, data_root):
+    names = ["score", "n_bytes", "n_removed", "kept_bytes", "own", "spans", "n_shingles", "row"]
+    table = docs.drop("row").selectExpr("*", *[f"-doc_id as `{name}`" for name in names])
+    for name, stage in STAGES[:-1]:
+        for r in stage(spark, table, os.path.join(data_root, "sf0.001")).select("doc_id", *names).collect():
+            assert all(r[c] == (None if r.doc_id is None else -r.doc_id) for c in names), name
+
+
 def test_run(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     got = run(spark, tables).collect()
