@@ -147,7 +147,7 @@ def energy_loss_by_category(readings: DataFrame, notes: DataFrame, categories: D
         "solarplant_id",
         F.trunc("day", "month").alias("month"),
         F.explode_outer("names").alias("category"),
-        (F.col("loss") / F.coalesce(F.size("names"), F.lit(1))).alias("share"),
+        (F.col("loss") / F.when(F.col("names").isNull(), 1).otherwise(F.size("names"))).alias("share"),
     )
     return shares.groupBy("solarplant_id", "month", "category").agg(
         F.count(F.lit(1)).alias("days"), F.round(F.sum("share"), 3).alias("lost_energy")

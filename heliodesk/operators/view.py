@@ -54,14 +54,17 @@ _COMPARISONS = {
 }
 
 
-def column_filter(column: str, op: str, value=None) -> Column:
-    """One table-widget filter as a predicate.
+def column_filter(column: str | Column, op: str, value=None) -> Column:
+    """One table-widget filter as a predicate on a column, given by name or as an expression.
 
     ``=``, ``!=``, ``<``, ``<=``, ``>``, ``>=`` compare with the value; ``contains`` is a
     case-sensitive substring test on the text form; ``datestartswith`` a prefix test on the ISO
-    text form; ``is blank`` holds for NULL and ``''``.
+    text form; ``is blank`` holds for NULL and ``''``; ``in`` for the values of a list, none if it
+    is empty.
     """
-    col = F.col(f"`{column}`")
+    col = F.col(f"`{column}`") if isinstance(column, str) else column
+    if op == "in":
+        return col.isin(list(value)) if value else F.lit(False)
     if op in _COMPARISONS:
         return _COMPARISONS[op](col, F.lit(value))
     if op == "contains":

@@ -19,6 +19,7 @@ from heliodesk.operators import filters, impact, joins, notes, options, quality,
 from heliodesk.plans import batch, dashboard, incremental, legacy, reports, snapshots
 from heliodesk.plans.report import pick_measures as level_one_with_names
 from heliodesk.plans.report import report
+from heliodesk.plans.selections import one_of, reported_plants, selected_report
 from heliodesk.schemas import REPORT_SCHEMA
 from heliodesk.session import job_dir, run_id, use_utc
 from heliodesk.sinks import publish_and_read, to_records
@@ -148,14 +149,14 @@ def describe_report(spark, tables_dir) -> DataFrame:
 
 def filter_group(spark, tables_dir, start_date, end_date, group) -> DataFrame:
     """The range report's rows of one group (exact name); ``None`` keeps all."""
-    rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
-    return filters.filter_groups(rows, group)
+    where = filters.contained_in(start_date, end_date)
+    return selected_report(tables_for(spark, tables_dir), where, one_of("group", group))
 
 
 def filter_groups_in(spark, tables_dir, start_date, end_date, groups) -> DataFrame:
     """The range report's rows of any of the selected groups."""
-    rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
-    return filters.filter_groups(rows, groups)
+    where = filters.contained_in(start_date, end_date)
+    return selected_report(tables_for(spark, tables_dir), where, one_of("group", groups))
 
 
 def filter_plant_inverter(
@@ -163,10 +164,11 @@ def filter_plant_inverter(
 ) -> DataFrame:
     """Drill down by plant names, or by the names of the plants with ``plant_ids``."""
     tables = tables_for(spark, tables_dir)
-    rows = reports.report_date_range(tables, start_date, end_date)
     if plant_ids is not None:
         plants = tables.solarplant.filter(F.col("id").isin(list(plant_ids))).select("name")
-    return filters.filter_plant_inverter(rows, plants, inverter)
+    names = plants if isinstance(plants, DataFrame) else None
+    conditions = [*one_of("plant", None if names is not None else plants), *one_of("inverter_name", inverter)]
+    return selected_report(tables, filters.contained_in(start_date, end_date), conditions, names)
 
 
 def order_newest_first(spark, tables_dir, start_date, end_date, n: int) -> DataFrame:
@@ -184,30 +186,28 @@ def group_lookup(spark, tables_dir) -> DataFrame:
 
 def distinct_groups(spark, tables_dir, as_of=None) -> DataFrame:
     """The groups present in the start-up snapshot."""
-    return options.distinct_groups(reports.report_trailing(tables_for(spark, tables_dir), as_of))
+    return options.distinct_groups(reported_plants(tables_for(spark, tables_dir), filters.trailing(as_of)))
 
 
 def startup_group_options(spark, tables_dir, as_of=None) -> DataFrame:
     """The group dropdown's options from the start-up snapshot."""
-    snapshot = reports.report_trailing(tables_for(spark, tables_dir), as_of)
-    return options.startup_group_options(snapshot)
+    return options.startup_group_options(reported_plants(tables_for(spark, tables_dir), filters.trailing(as_of)))
 
 
 def distinct_plants(spark, tables_dir, group, as_of=None) -> DataFrame:
     """The plant names of one group in the start-up snapshot."""
-    snapshot = reports.report_trailing(tables_for(spark, tables_dir), as_of)
-    return options.distinct_plants(snapshot, group)
+    found = reported_plants(tables_for(spark, tables_dir), filters.trailing(as_of), one_of("group", group))
+    return options.distinct_plants(found, group)
 
 
 def default_plant(spark, tables_dir, as_of=None) -> DataFrame:
     """Each group's default plant in the start-up snapshot: its least plant name."""
-    return options.default_plant(reports.report_trailing(tables_for(spark, tables_dir), as_of))
+    return options.default_plant(reported_plants(tables_for(spark, tables_dir), filters.trailing(as_of)))
 
 
 def group_plant_options(spark, tables_dir, as_of=None) -> DataFrame:
     """Each group's sorted plant options and default plant in the start-up snapshot."""
-    snapshot = reports.report_trailing(tables_for(spark, tables_dir), as_of)
-    return options.group_plant_options(snapshot)
+    return options.group_plant_options(reported_plants(tables_for(spark, tables_dir), filters.trailing(as_of)))
 
 
 # --- joins and per-row derivations ----------------------------------------------------------
@@ -439,8 +439,8 @@ def report_view(
     spark, tables_dir, start_date, end_date, conditions=(), sort=None, page=0, page_size=10
 ) -> DataFrame:
     """One page of the range report after column filters and a sort, as the table shows it."""
-    rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
-    return view.report_view(rows, conditions, sort, page, page_size)
+    rows = filter_columns(spark, tables_dir, start_date, end_date, conditions)
+    return view.report_view(rows, (), sort, page, page_size)
 
 
 def export_report(spark, tables_dir, start_date, end_date, output: str | None = None) -> DataFrame:
@@ -467,5 +467,5 @@ def paginate(spark, tables_dir, start_date, end_date, page=0, page_size=10):
 
 def filter_columns(spark, tables_dir, start_date, end_date, conditions):
     """The range report after table-widget column filters joined by AND."""
-    rows = reports.report_date_range(tables_for(spark, tables_dir), start_date, end_date)
-    return view.filter_columns(rows, conditions)
+    where = filters.contained_in(start_date, end_date)
+    return selected_report(tables_for(spark, tables_dir), where, conditions)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from heliodesk.functions.expressions import default_date_range, parse_day, today_utc
 from heliodesk.operators import filters
 from heliodesk.plans.report import report
+from heliodesk.plans.selections import one_of, selected_report
 from heliodesk.sources.tables import Tables
 
 # The earliest date the dashboard lets a user pick.
@@ -46,8 +47,7 @@ def report_calendar(
     tables: Tables, first_month: int, last_month: int, years: Iterable[int], group: str | None
 ) -> DataFrame:
     """Notes whose start and end months lie in a month range, started in ``years``, one group."""
-    rows = report(tables, filters.in_calendar(first_month, last_month, years))
-    return filters.filter_groups(rows, group)
+    return selected_report(tables, filters.in_calendar(first_month, last_month, years), one_of("group", group))
 
 
 def report_full_range(tables: Tables, today=None) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from heliodesk.functions.expressions import default_date_range, parse_day, parse_instant
 from heliodesk.operators import filters, options, view
+from heliodesk.plans import jobs
 from heliodesk.plans.reports import report_date_range, report_default_range
 from heliodesk.sources.tables import MissingColumnError, conform, scan_tables
 from tests.edge_tables import edge_tables
@@ -213,3 +214,40 @@ def test_default_range_offsets_are_parameters(tables):
     wide = report_default_range(tables, "2021-03-06", start_offset=30, end_offset=0)
     explicit = report_date_range(tables, "2021-02-04", "2021-03-06")
     assert Counter(wide.collect()) == Counter(explicit.collect())
+
+
+@pytest.mark.parametrize("conditions", [
+    [("group", "=", "Northern Portfolio")],
+    [("group", "!=", "Northern Portfolio"), ("plant", "contains", "a")],
+    [("plant", "is blank")],
+    [("inverter_name", "=", "Plant"), ("energy_validated", ">", 100.0)],
+    [("description", "is blank"), ("planned_to", "datestartswith", "2024-01")],
+    [("fk_id_plant", "in", [999999, 3]), ("assignee_name", "contains", "a"), ("reason_code", "=", "")],
+    [("group", "in", [])],
+])
+def test_a_selected_report_is_the_filtered_report(spark, data_root, conditions):
+    from heliodesk.operators.view import filter_columns
+    from heliodesk.plans.report import report
+    from heliodesk.plans.selections import reported_plants, selected_report
+    from heliodesk.sources.tables import load_tables
+    from tests.conftest import as_multiset
+
+    tables = load_tables(spark, f"{data_root}/odd")
+    where = filters.contained_in("2023-10-01", "2024-03-31")
+    want = filter_columns(report(tables, where), conditions).collect()
+    assert as_multiset(selected_report(tables, where, conditions).collect()) == as_multiset(want)
+    if {c[0] for c in conditions} <= {"group", "plant", "fk_id_plant", "description", "planned_to"}:
+        names = {(r["group"], r["plant"]) for r in reported_plants(tables, where, conditions).collect()}
+        assert names == {(r["group"], r["plant"]) for r in want}
+
+
+def test_energy_loss_does_not_depend_on_the_ansi_setting(spark, data_root):
+    found = []
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            found.append(sorted(map(tuple, jobs.energy_loss_by_category(spark, f"{data_root}/sf0.001").collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert found[0] and found[0] == found[1]

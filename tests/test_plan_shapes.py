@@ -120,3 +120,58 @@ def test_a_plant_with_very_many_notes_is_split_in_the_last_join(spark, data_root
     final = plan.split("Initial Plan")[0]
     last = next(line for line in final.splitlines() if "Join" in line)
     assert "skew=true" in last and "solarplant_id" in last
+
+
+SELECTED = {
+    "one group": lambda s, d: jobs.filter_group(s, d, *RANGE, "Fund II West"),
+    "two groups": lambda s, d: jobs.filter_groups_in(s, d, *RANGE, ["Northern Portfolio", "Fund II West"]),
+    "calendar and group": lambda s, d: jobs.report_calendar(s, d, 1, 2, [2024], "Northern Portfolio"),
+    "plants": lambda s, d: jobs.filter_plant_inverter(s, d, *RANGE, plant_ids=[999999]),
+    "view": lambda s, d: jobs.report_view(s, d, *RANGE, [("group", "=", "Northern Portfolio")]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SELECTED))
+def test_selections_narrow_notes_and_telemetry_before_they_are_aggregated(spark, data_root, name):
+    plan = SELECTED[name](spark, tables_dir(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-|"))
+
+    def above(i):
+        """The operators over line ``i``, nearest first."""
+        found, at = [], depth(lines[i])
+        for line in reversed(lines[:i]):
+            if depth(line) < at:
+                found.append(line)
+                at = depth(line)
+        return found
+
+    for column in ("pr_datetime#", "reason#"):  # of the telemetry and the notes
+        scans = [i for i, line in enumerate(lines) if "Relation" in line and column in line]
+        assert scans
+        for i in scans:
+            kinds = [next((k for k in ("LeftSemi", "Aggregate") if k in line), None) for line in above(i)]
+            assert [k for k in kinds if k][0] == "LeftSemi", f"{name}: {column}"
+
+
+def test_conditions_on_note_columns_bound_the_telemetry_scan(spark, data_root, capsys):
+    conditions = [("epoch", ">=", "2024-01-08")]
+    plan = formatted(jobs.filter_columns(spark, tables_dir(data_root, "sf0.001"), *RANGE, conditions), capsys)
+    bound = plan.split("GreaterThanOrEqual(pr_datetime,")[1][:10]
+    assert bound >= "2024-01-07"
+
+
+OPTIONS = {
+    "distinct_groups": lambda s, d: jobs.distinct_groups(s, d, AS_OF),
+    "distinct_plants": lambda s, d: jobs.distinct_plants(s, d, "Northern Portfolio", AS_OF),
+    "default_plant": lambda s, d: jobs.default_plant(s, d, AS_OF),
+    "startup_group_options": lambda s, d: jobs.startup_group_options(s, d, AS_OF),
+    "group_plant_options": lambda s, d: jobs.group_plant_options(s, d, AS_OF),
+}
+
+
+@pytest.mark.parametrize("name", sorted(OPTIONS))
+def test_option_lists_read_neither_note_texts_nor_measures(spark, data_root, capsys, name):
+    plan = formatted(OPTIONS[name](spark, tables_dir(data_root, "sf0.001")), capsys)
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert read and not any("reason" in line or "energy_validated" in line for line in read)
