@@ -131,9 +131,16 @@ def _members(chunks: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*kept, "number", "member.*")
 
 
-def _frequent(members: DataFrame, keys: list[str], least: int) -> DataFrame:
-    counts = members.groupBy(*keys).agg(F.sum("counts").alias("a")).where(F.col("a") >= least)
-    return stored(counts.withColumn("id", F.monotonically_increasing_id()))
+def _frequent(members: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
+    """The words or pairs with ``least`` occurrences in all chunks, and where each chunk numbers them.
+
+    Members meet once, by ``keys``; a common one has no more rows than there are chunks.
+    """
+    total = F.sum("counts").over(Window.partitionBy(*keys))
+    kept = stored(members.withColumn("a", total).where(F.col("a") >= least).select("chunk", "number", *keys, "a"))
+    frequent = stored(kept.groupBy(*keys).agg(F.max("a").alias("a")).withColumn("id", F.monotonically_increasing_id()))
+    places = kept.drop("a").join(frequent, keys)
+    return frequent, places.select("chunk", F.col("number").alias("numbers"), F.col("id").alias("ids"), F.col("a").alias("times"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
@@ -148,14 +155,12 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     chunks = stored(_chunks(docs))
     members = _members(chunks, "words").withColumn("words", F.col("words").cast("string"))
     sizes = chunks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, c: s + c)).alias("n"))
-    keys, found = ["lang", "words"], []
-    level = _frequent(members, keys, least)
+    found = []
+    level, counted = _frequent(members, ["lang", "words"], least)
     level = level.select("id", "lang", F.col("words").alias("phrase"), F.col("words").alias("last"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
-    counted = _frequent_ids(members, level.select("lang", F.col("phrase").alias("words"), "id", "a"), keys)
     for _ in range(longest - 1):
         chunks = stored(_longer(chunks, counted))
-        members = _members(chunks, "left", "right")
-        pairs = _frequent(members, ["left", "right"], least)
+        pairs, counted = _frequent(_members(chunks, "left", "right"), ["left", "right"], least)
         first = level.select(F.col("id").alias("left"), "lang", "phrase", "heads")
         second = level.select(F.col("id").alias("right"), "last", "tails")
         longer = stored(
@@ -167,17 +172,13 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         if found:
             found[-1] = _marked(level, longer)
         found.append(longer.withColumn("whole", F.lit(True)))
-        level, counted = longer, _frequent_ids(members, pairs, ["left", "right"])
+        level = longer
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
     return every.join(sizes, "lang").select("lang", "phrase", "a", "n", "heads", "tails", "whole")
 
 
-def _frequent_ids(members: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
-    return members.join(frequent, keys).select("chunk", F.col("number").alias("numbers"), F.col("id").alias("ids"), F.col("a").alias("times"))
-
-
 def _marked(level: DataFrame, longer: DataFrame) -> DataFrame:
     """``level`` with ``whole``: not TRUE for phrases that one of ``longer`` always stands around."""
     around = longer.select(F.explode(F.array("left", "right")).alias("id"), "a").distinct().withColumn("inside", F.lit(True))
