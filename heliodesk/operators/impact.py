@@ -114,12 +114,11 @@ def intervention_effect(notes: DataFrame, readings: DataFrame, days: int = 7) ->
     )
 
 
-def energy_loss_by_category(readings: DataFrame, notes: DataFrame, categories: DataFrame) -> DataFrame:
-    """Energy each plant lost per month against its own normal, by category of that day's notes.
+def energy_against_normal(readings: DataFrame) -> DataFrame:
+    """``energy``, ``potential`` and the plant's ``normal`` for every plant and day with usable readings.
 
-    A plant's normal is the median over its days of energy per potential (irradiation times
-    capacity). What a day lacks is split equally among the category names of its notes (``''``
-    for none or an unknown one); on days without notes the category is NULL.
+    The potential is irradiation times capacity; a plant's normal is the median over its days of
+    energy per potential. Readings of one instant count once, at their smallest values.
     """
     measures = ["irradiation_value", "capacity_operational", "energy_validated"]
     once = readings.groupBy("solarplant_id", "pr_datetime").agg(*[F.min(m).alias(m) for m in measures])
@@ -132,7 +131,17 @@ def energy_loss_by_category(readings: DataFrame, notes: DataFrame, categories: D
         )
     )
     normal = F.median(F.col("energy") / F.col("potential")).over(Window.partitionBy("solarplant_id"))
-    lost = by_day.withColumn("normal", normal).select(
+    return by_day.withColumn("normal", normal)
+
+
+def energy_loss_by_category(readings: DataFrame, notes: DataFrame, categories: DataFrame) -> DataFrame:
+    """Energy each plant lost per month against its own normal, by category of that day's notes.
+
+    A plant's normal is the median over its days of energy per potential (irradiation times
+    capacity). What a day lacks is split equally among the category names of its notes (``''``
+    for none or an unknown one); on days without notes the category is NULL.
+    """
+    lost = energy_against_normal(readings).select(
         "solarplant_id", "day",
         F.greatest(F.col("normal") * F.col("potential") - F.col("energy"), F.lit(0.0)).alias("loss"),
     )

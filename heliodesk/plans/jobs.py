@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliodesk.functions.expressions import today_utc
-from heliodesk.operators import filters, impact, joins, notes, options, quality, rollups, telemetry, view
+from heliodesk.operators import filters, followup, impact, joins, notes, options, quality, rollups, telemetry, view
 from heliodesk.plans import batch, dashboard, incremental, legacy, reports, snapshots
 from heliodesk.plans.report import pick_measures as level_one_with_names
 from heliodesk.plans.report import report
 from heliodesk.plans.selections import one_of, reported_plants, selected_report
+from heliodesk.plans.selections import report_energy_audit as energy_audit
 from heliodesk.schemas import REPORT_SCHEMA
 from heliodesk.session import job_dir, run_id, use_utc
 from heliodesk.sinks import publish_and_read, to_records
@@ -308,6 +309,31 @@ def energy_loss_by_category(spark, tables_dir) -> DataFrame:
     return impact.energy_loss_by_category(t.api1_monitor, t.monitorcomment, t.monitorsubcategory)
 
 
+def intervention_backlog(spark, tables_dir, first_day, last_day) -> DataFrame:
+    """Interventions started, finished and under way per group and day."""
+    t = tables_for(spark, tables_dir)
+    memberships = joins.plant_groups(t.solarplant, t.sitegroup_link, t.sitegroup)
+    return followup.intervention_backlog(t.monitorcomment, memberships, t.sitegroup, first_day, last_day)
+
+
+def recurring_faults(spark, tables_dir, as_of, days: int = 30) -> DataFrame:
+    """Finished interventions per category, and how many were needed again within ``days``."""
+    t = tables_for(spark, tables_dir)
+    return followup.recurring_faults(t.monitorcomment, t.monitorsubcategory, as_of, days)
+
+
+def unnoted_underperformance(spark, tables_dir, share: float = 0.9) -> DataFrame:
+    """Runs of days on which a plant clearly missed its normal energy and nobody wrote a note."""
+    t = tables_for(spark, tables_dir)
+    return followup.unnoted_underperformance(t.api1_monitor, t.monitorcomment, share)
+
+
+def report_energy_audit(spark, tables_dir, today=None) -> DataFrame:
+    """The full report's energy per group and plant, next to what was metered on the same days."""
+    where = filters.contained_in(reports.FIRST_PICKABLE_DAY, today or today_utc())
+    return energy_audit(tables_for(spark, tables_dir), where)
+
+
 def dashboard_refresh(spark, tables_dir, as_of=None, output: str | None = None) -> DataFrame:
     """Publish report, options and missed notes together; note rows per outcome."""
     target = output_dir(spark, "dashboard", tables_dir, output)

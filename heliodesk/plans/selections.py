@@ -75,6 +75,31 @@ def selected_report(
     return filter_columns(report(*narrowed(tables, where, conditions, plant_names)), conditions)
 
 
+def noted_days(tables: Tables, where: Column) -> DataFrame:
+    """The distinct ``solarplant_id`` and meter ``day`` of the notes passing ``where`` whose author is known."""
+    authors = tables.app_user.select(F.col("id").alias("createdby_user_id"))
+    notes = tables.monitorcomment.filter(where).select("solarplant_id", "createdby_user_id", day_of("meterdate").alias("day"))
+    return notes.join(authors, "createdby_user_id", "left_semi").select("solarplant_id", "day").distinct()
+
+
+def report_energy_audit(tables: Tables, where: Column) -> DataFrame:
+    """Per group and plant of the report, its energy next to what the plant metered on the same days.
+
+    The report adds a day once per note version; ``metered_energy`` adds every reading of the day, and
+    each day once. Readings of one instant count once, at their smallest value.
+    """
+    rows = report(tables, where).groupBy("group", "fk_id_plant").agg(F.sum("energy_validated").alias("reported_energy"))
+    readings = readings_in_days(tables.api1_monitor, meter_day_span(tables.monitorcomment.filter(where)))
+    metered = (
+        readings.groupBy("solarplant_id", "pr_datetime").agg(F.min("energy_validated").alias("energy"))
+        .groupBy("solarplant_id", day_of("pr_datetime").alias("day")).agg(F.sum("energy").alias("energy"))
+        .join(noted_days(tables, where), ["solarplant_id", "day"])
+        .groupBy(F.col("solarplant_id").alias("fk_id_plant"))
+        .agg(F.count(F.lit(1)).alias("note_days"), F.sum("energy").alias("metered_energy"))
+    )
+    return rows.join(metered, "fk_id_plant").select("group", "fk_id_plant", "note_days", "reported_energy", "metered_energy")
+
+
 def reported_plants(tables: Tables, where: Column, conditions: Iterable[Sequence] = ()) -> DataFrame:
     """The distinct ``group`` and ``plant`` names of :func:`selected_report`, without computing it.
 
@@ -82,15 +107,8 @@ def reported_plants(tables: Tables, where: Column, conditions: Iterable[Sequence
     Only ids and days meet the telemetry.
     """
     tables, where = narrowed(tables.preload(), where, conditions)
-    notes = tables.monitorcomment.filter(where)
-    readings = readings_in_days(tables.api1_monitor, meter_day_span(notes))
-    authors = tables.app_user.select(F.col("id").alias("createdby_user_id"))
-    days = (
-        notes.select("solarplant_id", "createdby_user_id", day_of("meterdate").alias("day"))
-        .join(authors, "createdby_user_id", "left_semi")
-        .select("solarplant_id", "day")
-        .distinct()
-    )
+    readings = readings_in_days(tables.api1_monitor, meter_day_span(tables.monitorcomment.filter(where)))
+    days = noted_days(tables, where)
     seen = readings.select("solarplant_id", day_of("pr_datetime").alias("day")).join(days, ["solarplant_id", "day"], "left_semi")
     names = tables.solarplant.select(F.col("id").alias("solarplant_id"), F.col("name").alias("plant"))
     memberships = plant_group_names(tables.sitegroup_link, tables.sitegroup)

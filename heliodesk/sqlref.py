@@ -117,3 +117,11 @@ def order_clause(columns: list[str], first: str, ascending: bool) -> str:
         return f'{key} {"ASC" if asc else "DESC"} NULLS LAST'
 
     return ", ".join([term(first, ascending)] + [term(c, True) for c in columns if c != first])
+
+
+def energy_audit_sql(start_date: str, end_date: str) -> str:
+    """The energy audit of the range report."""
+    return plan_sql(
+        "report_energy_audit", lo=utc_literal(start_date), hi=utc_literal(end_date),
+        report=report_sql(range_filter(start_date, end_date)),
+    )
