@@ -42,6 +42,12 @@ def qualifying_weeks(start: Column, end: Column, first_monday: dt.date, last_mon
     )
 
 
+def mondays(first_monday, last_monday) -> list[str]:
+    """The weeks of a span by their ISO dates."""
+    first, last = parse_day(first_monday, "first_monday"), parse_day(last_monday, "last_monday")
+    return [(first + dt.timedelta(days=i)).isoformat() for i in range(0, (last - first).days + 1, 7)]
+
+
 def report_weekly(tables: Tables, first_monday, last_monday) -> DataFrame:
     """The range report of every Monday-to-Monday week in the span, tagged ``week_start``."""
     first, last = parse_day(first_monday, "first_monday"), parse_day(last_monday, "last_monday")

@@ -28,8 +28,8 @@ def note_outcomes(tables: Tables, today) -> DataFrame:
 def refresh(tables: Tables, path: str, as_of=None) -> DataFrame:
     """Publish ``report``, ``options`` and ``missed_notes`` in one commit; count the outcomes.
 
-    Readers of ``path`` get all three from one run. A run that fails commits nothing, and a
-    later one takes the place of those before it.
+    :func:`heliodesk.sinks.read_together` gets all three from one run: that of the latest ``as_of``. A
+    run that fails commits nothing, and a rerun takes the place of earlier ones for its ``as_of``.
     """
     instant = parse_instant(as_of, "as_of") or now_utc()
     today = instant.date()
@@ -40,6 +40,7 @@ def refresh(tables: Tables, path: str, as_of=None) -> DataFrame:
             "missed_notes": note_outcomes(tables, today).filter(F.col("outcome") != "reported"),
         },
         path,
+        instant.isoformat(),
     )
     missed = published["missed_notes"]
     # Reported rows are all note rows less the missed ones; outcomes without rows count 0.

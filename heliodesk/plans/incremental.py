@@ -14,9 +14,12 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heliodesk.functions.expressions import UTC, day_of
 from heliodesk.plans.report import report
+from heliodesk.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from heliodesk.sinks import publish, read_parts
 from heliodesk.sources.tables import Tables
 
 INTERVENTION = ["solarplant_id", "startdatetime", "enddatetime"]
@@ -102,47 +105,26 @@ def month_of(column: str) -> Column:
     return F.date_format(F.col(column), "yyyy-MM")
 
 
-def write_report_months(rows: DataFrame, table_path: str, replace_all: bool = False) -> None:
-    """Write report rows partitioned by start month.
+MONTHLY_REPORT = T.StructType([*REPORT_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
 
-    By default only the months present in ``rows`` are replaced; ``replace_all`` replaces the
-    whole table (a first load, or a staging folder).
-    """
-    (
-        rows.withColumn(MONTH, month_of("epoch"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-        .partitionBy(MONTH)
-        .parquet(table_path)
-    )
+
+def write_report_months(rows: DataFrame, table_path: str) -> None:
+    """Store a whole report so that later merges can replace single months."""
+    publish(rows.withColumn(MONTH, month_of("epoch")), table_path, (MONTH,))
 
 
 def read_report_months(spark, table_path: str, months: list[str] | None = None) -> DataFrame | None:
     """The stored report (optionally only some months), without the partition column."""
-    from pyspark.errors import AnalysisException
-    from pyspark.sql import types as T
-
-    from heliodesk.schemas import REPORT_COLUMNS, REPORT_SCHEMA
-
-    schema = T.StructType([*REPORT_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
-    try:
-        stored = spark.read.schema(schema).parquet(table_path)
-    except AnalysisException:
-        return None
-    if months is not None:
-        stored = stored.filter(F.col(MONTH).isin(months))
-    return stored.select(*REPORT_COLUMNS)
-
-
-def merge_into_months(
-    spark, table_path: str, staging_path: str, touched: DataFrame, fresh: DataFrame
-) -> None:
-    """Replace the touched interventions' rows in a month-partitioned stored report.
-
-    Only the touched months are read (partition pruning on a short list of months fetched to
-    the driver) and rewritten. Their new content is written to ``staging_path`` first and then
-    copied over the live months with dynamic partition overwrite, so the live table is never
-    read and overwritten by the same job. Rerunning after a stop recomputes the same months.
+    stored = read_parts(spark, table_path, MONTHLY_REPORT, MONTH, months)
+    return None if stored is None else stored.select(*REPORT_COLUMNS)
+
+
+def merge_into_months(spark, table_path: str, touched: DataFrame, fresh: DataFrame) -> None:
+    """Replace the touched interventions' rows in a stored report that is replaced by start month.
+
+    Only the touched months are read and rewritten (their names are fetched, a short list). They
+    become visible together, in one commit: a run that stops earlier changes nothing, and repeating
+    it gives the same report.
     """
     months = sorted(r[0] for r in touched.select(month_of("startdatetime")).distinct().collect())
     if not months:
@@ -157,5 +139,4 @@ def merge_into_months(
     if stored is not None:
         kept = stored.join(keys, ["fk_id_plant", "epoch", "closind_date"], "left_anti")
         merged = kept.select(*stored.columns).unionByName(fresh)
-    write_report_months(merged, staging_path, replace_all=True)
-    write_report_months(read_report_months(spark, staging_path), table_path)
+    publish(merged.withColumn(MONTH, month_of("epoch")), table_path, (MONTH,), months)

@@ -38,7 +38,8 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str, output: str | Non
     """``output`` if given, else a folder for ``job`` and this input under the shared folder."""
     if output:
         return output
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    local = "://" not in tables_dir and not tables_dir.startswith("catalog:")
+    tag = hashlib.sha1((os.path.abspath(tables_dir) if local else tables_dir).encode()).hexdigest()[:12]
     return job_dir(spark, job, tag)
 
 
@@ -102,10 +103,14 @@ def report_full_range(spark, tables_dir, today=None, output: str | None = None)
 
 
 def report_weekly_batch(spark, tables_dir, first_monday, last_monday, output=None) -> DataFrame:
-    """Backfill of the range report for every Monday-to-Monday week, partitioned by week."""
+    """Backfill of the range report for every Monday-to-Monday week, partitioned by week.
+
+    The stored table keeps the weeks of earlier runs that this one doesn't cover
+    (:func:`heliodesk.sinks.read_parts` reads them all).
+    """
     rows = batch.report_weekly(tables_for(spark, tables_dir), first_monday, last_monday)
     target = output_dir(spark, "report_weekly_batch", tables_dir, output)
-    return publish_and_read(rows, target, ("week_start",))
+    return publish_and_read(rows, target, ("week_start",), batch.mondays(first_monday, last_monday))
 
 
 def report_monthly_batch(spark, tables_dir, output=None) -> DataFrame:
@@ -406,13 +411,10 @@ def scan_tables(spark, tables_dir) -> DataFrame:
 def partition_telemetry_by_day(spark, tables_dir, output: str | None = None) -> DataFrame:
     """Telemetry rewritten partitioned by reading day, for scans that skip unneeded days.
 
-    ``output`` names a new table folder; by default each run writes a new version.
+    Each run writes a new version, which readers of the table get from then on.
     """
     readings = tables_for(spark, tables_dir).api1_monitor.withColumn("day", F.to_date("pr_datetime"))
-    if output is None:
-        return publish_and_read(readings, output_dir(spark, "telemetry_by_day", tables_dir, None), ("day",))
-    readings.hint("rebalance", "day").write.partitionBy("day").parquet(output)
-    return spark.read.schema(readings.schema).parquet(output)
+    return publish_and_read(readings, output_dir(spark, "telemetry_by_day", tables_dir, output), ("day",))
 
 
 def trailing_snapshot_job(spark, tables_dir, as_of, days: int = 7, output=None) -> DataFrame:
@@ -438,7 +440,7 @@ def merge_batch(stored_path: str, arrived: Tables, new_notes, new_readings, toda
     touched = touched.cache()
     notes_ = incremental.notes_of(arrived.monitorcomment, touched)
     fresh = report(arrived.replace(monitorcomment=notes_), where)
-    incremental.merge_into_months(spark, stored_path, stored_path + "_staging", touched, fresh)
+    incremental.merge_into_months(spark, stored_path, touched, fresh)
     touched.unpersist()
     return incremental.read_report_months(spark, stored_path)
 

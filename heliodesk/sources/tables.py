@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliodesk.schemas import REPORT_READ_COLUMNS, TABLE_SCHEMAS
+from heliodesk.sinks import read_published
 
 
 class MissingColumnError(ValueError):
@@ -93,6 +94,8 @@ DAY_PARTITIONED = {"api1_monitor"}
 def _open_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Open ``<folder>/<table>.parquet`` or ``<folder>/<table>``, wherever Spark finds the folder."""
     for path in (f"{folder}/{table}.parquet", f"{folder}/{table}"):
+        if table in DAY_PARTITIONED and (versioned := read_published(spark, path)) is not None:
+            return versioned
         try:
             return spark.read.parquet(path)
         except AnalysisException as error:

@@ -57,7 +57,6 @@ class StreamingReport:
         self.notes_path = os.path.join(root, "notes")
         self.picks_path = os.path.join(root, "day_picks")
         self.report_path = os.path.join(root, "report")
-        self.staging_path = os.path.join(root, "report_staging")
         self.dimensions = dimensions
         self.where = where
 
@@ -83,7 +82,7 @@ class StreamingReport:
             stored_picks = stored_picks.filter(F.col("day").between(F.lit(span[0]), F.lit(span[1])))
         picks = merge_day_picks(stored_picks.join(needed, ["solarplant_id", "day"], "left_semi"))
         fresh = report(self.dimensions.replace(monitorcomment=notes), self.where, day_picks=picks)
-        merge_into_months(spark, self.report_path, self.staging_path, touched, fresh)
+        merge_into_months(spark, self.report_path, touched, fresh)
         touched.unpersist()
         batch.unpersist()
 

@@ -19,6 +19,7 @@ ALLOWED = {
     ("streaming/batches.py", "_latest_base"),
     ("streaming/batches.py", "compact"),
     ("sources/database.py", "column_bounds"),
+    ("sinks.py", "read_parts"),  # the newest run of each week or month
     ("sinks.py", "latest_version"),
     # the distinct start months of one batch's touched interventions
     ("plans/incremental.py", "merge_into_months"),

@@ -21,7 +21,9 @@ from heliodesk.sinks import (
     publish_and_read,
     publish_together,
     read_csv_export,
+    read_parts,
     read_published,
+    read_together,
     to_records,
 )
 from heliodesk.sources.tables import read_table
@@ -164,6 +166,42 @@ def test_tables_published_together_are_read_from_one_run(spark):
     failing = spark.range(1).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
     with pytest.raises(Exception, match="stop"):
         publish_together({"a": numbers(5), "b": failing}, path)
-    assert [read_published(spark, path, name=n).count() for n in "ab"] == [2, 3]
+    schemas = dict.fromkeys("ab", numbers(0).schema)
+    counts = lambda tables: {name: df.count() for name, df in tables.items()}
+    before = read_together(spark, path, schemas)
+    assert counts(before) == {"a": 2, "b": 3}
     publish_together({"a": numbers(1), "b": numbers(0)}, path)
-    assert [read_published(spark, path, numbers(0).schema, n).count() for n in "ab"] == [1, 0]
+    assert counts(read_together(spark, path, schemas)) == {"a": 1, "b": 0}
+    assert counts(before) == {"a": 2, "b": 3}  # a reader keeps its run
+
+
+def test_rerunning_an_earlier_day_does_not_replace_the_latest(spark):
+    path, schemas = fresh_dir(), {"a": "id long"}
+    for day, n in [("2024-02-10", 1), ("2024-02-11", 2), ("2024-02-10", 3)]:
+        publish_together({"a": spark.range(n)}, path, day)
+    assert read_together(spark, path, schemas)["a"].count() == 2
+    publish_together({"a": spark.range(4)}, path, "2024-02-11")
+    assert read_together(spark, path, schemas)["a"].count() == 4
+
+
+def test_a_rerun_of_some_weeks_keeps_the_others(spark, data_root):
+    folder, path = tables_dir(data_root, "sf0.001"), fresh_dir()
+    every = jobs.report_weekly_batch(spark, folder, "2023-09-25", "2024-04-01", path)
+    weeks = lambda df: Counter(str(r.week_start) for r in df.collect())
+    want = weeks(every)
+    again = jobs.report_weekly_batch(spark, folder, "2024-01-01", "2024-01-08", path)
+    assert set(weeks(again)) == {"2024-01-01", "2024-01-08"}
+    assert weeks(read_parts(spark, path, every.schema, "week_start")) == want
+    # A run that finds nothing for its week empties it, and a whole new version replaces all.
+    publish(again.limit(0), path, ("week_start",), ["2024-01-08"])
+    assert weeks(read_parts(spark, path, every.schema, "week_start")) == want - Counter({"2024-01-08": want["2024-01-08"]})
+    publish(again, path, ("week_start",))
+    assert weeks(read_parts(spark, path, every.schema, "week_start")) == weeks(again)
+    assert weeks(read_parts(spark, path, every.schema, "week_start", ["2024-01-01"])) == Counter({"2024-01-01": want["2024-01-01"]})
+
+
+def test_telemetry_can_be_partitioned_again_into_the_same_table(spark, data_root):
+    folder, lake = tables_dir(data_root, "sf0.001"), fresh_dir()
+    first = jobs.partition_telemetry_by_day(spark, folder, f"{lake}/api1_monitor").count()
+    jobs.partition_telemetry_by_day(spark, folder, f"{lake}/api1_monitor")
+    assert read_table(spark, lake, "api1_monitor").count() == first > 0

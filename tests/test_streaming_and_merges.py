@@ -7,6 +7,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from heliodesk.operators.telemetry import telemetry_day_picks
@@ -113,23 +114,25 @@ def test_month_store_rewrites_only_touched_months_and_is_idempotent(spark):
 
     tables = edge_tables(spark)
     notes, readings = tables.monitorcomment, tables.api1_monitor
-    root = fresh_dir()
-    stored, staging = os.path.join(root, "report"), os.path.join(root, "staging")
+    stored = fresh_dir()
     where = filters.contained_in(FIRST_PICKABLE_DAY, TODAY)
     first = tables.replace(monitorcomment=notes.filter("id <= 8"))
-    write_report_months(report_full_range(first, TODAY), stored, replace_all=True)
-    february = os.listdir(stored)
+    write_report_months(report_full_range(first, TODAY), stored)
     new_notes = notes.filter("id > 8")
     touched = touched_interventions(notes, new_notes, readings.limit(0))
     fresh = report(tables.replace(monitorcomment=notes.join(touched, incremental.INTERVENTION, "left_semi")), where)
+    before = Counter(read_report_months(spark, stored).collect())
+    stopping = fresh.withColumn("comment", F.raise_error(F.lit("stop")).cast("string"))
+    with pytest.raises(Exception, match="stop"):
+        merge_into_months(spark, stored, touched, stopping)
+    assert Counter(read_report_months(spark, stored).collect()) == before
     for _ in range(2):
-        merge_into_months(spark, stored, staging, touched, fresh)
+        merge_into_months(spark, stored, touched, fresh)
         got = Counter(read_report_months(spark, stored).collect())
         assert got == Counter(report_full_range(tables, TODAY).collect())
-    assert "epoch_month=2021-03" in february
-    assert sorted(p for p in os.listdir(stored) if p.startswith("epoch_month=")) == [
-        "epoch_month=2021-02", "epoch_month=2021-03"
-    ]
+    months = {r[0] for r in touched.select(incremental.month_of("startdatetime")).collect()}
+    parts = spark.read.parquet(f"{stored}/commits").where("part is not null").select("part").distinct()
+    assert {r.part for r in parts.collect()} == months
 
 
 def test_compaction_keeps_results_and_later_batches(spark):
