@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliodesk.functions.expressions import today_utc
-from heliodesk.operators import filters, followup, impact, joins, notes, options, quality, rollups, telemetry, view
+from heliodesk.operators import filters, followup, impact, joins, notes, options, quality, rollups, suggestions, telemetry, view
 from heliodesk.plans import batch, dashboard, incremental, legacy, reports, snapshots
 from heliodesk.plans.report import pick_measures as level_one_with_names
 from heliodesk.plans.report import report
@@ -327,6 +327,12 @@ def recurring_faults(spark, tables_dir, as_of, days: int = 30) -> DataFrame:
     return followup.recurring_faults(t.monitorcomment, t.monitorsubcategory, as_of, days)
 
 
+def suggest_missing_categories(spark, tables_dir) -> DataFrame:
+    """A category, with its chance to be right, for every wording and component that lacks one."""
+    t = tables_for(spark, tables_dir)
+    return suggestions.suggest_missing_categories(t.monitorcomment, t.monitorsubcategory)
+
+
 def unnoted_underperformance(spark, tables_dir, share: float = 0.9) -> DataFrame:
     """Runs of days on which a plant clearly missed its normal energy and nobody wrote a note."""
     t = tables_for(spark, tables_dir)

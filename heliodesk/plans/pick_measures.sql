@@ -1,24 +1,6 @@
--- Level one of the report over all notes, stated directly: every reading of the meter day
--- joined, one pick per measure for each note version and group.
-SELECT mc.startdatetime AS epoch, mc.enddatetime AS closind_date, s.id AS fk_id_plant,
-       s.name AS plant, sg.name AS "group", u.first_name || ' ' || u.last_name AS assignee_name,
-       coalesce(m.name, '') AS reason_code, mc.reason AS description, mc.invertername,
-       mc.create_at AS creation_date,
-       first(api.irradiation_value ORDER BY api.pr_datetime, api.irradiation_value)
-           FILTER (WHERE api.irradiation_value IS NOT NULL) AS irradiation_validated,
-       first(api.capacity_operational ORDER BY api.pr_datetime, api.capacity_operational)
-           FILTER (WHERE api.capacity_operational IS NOT NULL) AS capacity_operational,
-       first(api.pr_acquisition ORDER BY api.pr_datetime, api.pr_acquisition)
-           FILTER (WHERE api.pr_acquisition IS NOT NULL) AS pr_operational,
-       first(api.energy_validated ORDER BY api.pr_datetime, api.energy_validated)
-           FILTER (WHERE api.energy_validated IS NOT NULL) AS energy_validated
-FROM monitorcomment mc
-JOIN solarplant s ON s.id = mc.solarplant_id
-JOIN app_user u ON u.id = mc.createdby_user_id
-LEFT JOIN monitorsubcategory m ON m.id = mc.monitorsubcategory_id
-JOIN api1_monitor api
-  ON api.solarplant_id = s.id
- AND CAST(timezone('UTC', api.pr_datetime) AS DATE) = CAST(timezone('UTC', mc.meterdate) AS DATE)
-JOIN sitegroup_link sgl ON sgl.solarplant_id = s.id
-JOIN sitegroup sg ON sg.id = sgl.sitegroup_id
-GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, 10
+-- Every version of every note, repeated for each group that the plant is a member of.
+SELECT startdatetime AS epoch, enddatetime AS closind_date, solarplant_id AS fk_id_plant, plant,
+       "group", author AS assignee_name, category AS reason_code, reason AS description,
+       invertername, create_at AS creation_date, irradiation AS irradiation_validated,
+       capacity AS capacity_operational, ratio AS pr_operational, energy AS energy_validated
+FROM (${versions}) JOIN (${memberships}) USING (solarplant_id)

@@ -1,64 +1,23 @@
--- The intervention report for the notes that pass ${note_filter}, stated directly: every
--- reading of the meter day is joined, then picked at level one and summed at level two.
--- DuckDB dialect, over the seven tables registered under their own names.
-WITH joined AS (
-    SELECT mc.startdatetime,
-           mc.enddatetime,
-           s.id AS fk_id_plant,
-           s.name AS plant,
-           sg.name AS grp,
-           u.first_name || ' ' || u.last_name AS assignee_name,
-           coalesce(m.name, '') AS reason_code,
-           mc.reason,
-           mc.invertername,
-           mc.create_at,
-           api.pr_datetime,
-           api.irradiation_value,
-           api.capacity_operational,
-           api.pr_acquisition,
-           api.energy_validated
-    FROM monitorcomment mc
-    JOIN solarplant s ON s.id = mc.solarplant_id
-    JOIN app_user u ON u.id = mc.createdby_user_id
-    LEFT JOIN monitorsubcategory m ON m.id = mc.monitorsubcategory_id
-    JOIN api1_monitor api
-      ON api.solarplant_id = s.id
-     AND CAST(timezone('UTC', api.pr_datetime) AS DATE) = CAST(timezone('UTC', mc.meterdate) AS DATE)
-    JOIN sitegroup_link sgl ON sgl.solarplant_id = s.id
-    JOIN sitegroup sg ON sg.id = sgl.sitegroup_id
-    WHERE ${note_filter}
-), level_one AS (
-    SELECT startdatetime, enddatetime, fk_id_plant, plant, grp, assignee_name, reason_code,
-           reason, invertername, create_at,
-           first(irradiation_value ORDER BY pr_datetime, irradiation_value)
-               FILTER (WHERE irradiation_value IS NOT NULL) AS irr,
-           first(capacity_operational ORDER BY pr_datetime, capacity_operational)
-               FILTER (WHERE capacity_operational IS NOT NULL) AS cap,
-           first(pr_acquisition ORDER BY pr_datetime, pr_acquisition)
-               FILTER (WHERE pr_acquisition IS NOT NULL) AS pr,
-           first(energy_validated ORDER BY pr_datetime, energy_validated)
-               FILTER (WHERE energy_validated IS NOT NULL) AS energy
-    FROM joined
-    GROUP BY startdatetime, enddatetime, fk_id_plant, plant, grp, assignee_name, reason_code,
-             reason, invertername, create_at
+-- The intervention report: versions of a note are added up, then repeated for each group that the
+-- plant is a member of.
+WITH version AS (
+    ${versions}
+), intervention AS (
+    SELECT solarplant_id, startdatetime, enddatetime, invertername, reason, author, category,
+           min(create_at) AS entered,
+           sum(irradiation) AS irradiation,
+           sum(capacity) AS capacity,
+           first(ratio ORDER BY create_at NULLS FIRST, ratio) FILTER (ratio IS NOT NULL) AS ratio,
+           sum(energy) AS energy
+    FROM version
+    GROUP BY ALL
+), membership AS (
+    ${memberships}
 )
-SELECT startdatetime AS epoch,
-       plant,
-       grp AS "group",
-       fk_id_plant,
-       assignee_name,
-       min(create_at) AS creation_date,
-       enddatetime AS closind_date,
-       startdatetime AS planned_date,
-       enddatetime AS planned_to,
-       CASE WHEN invertername = '' THEN 'Plant' ELSE invertername END AS inverter_name,
-       '' AS comment,
-       reason_code,
-       reason AS description,
-       sum(irr) AS irradiation_validated,
-       sum(cap) AS capacity_operational,
-       first(pr ORDER BY create_at NULLS FIRST, pr) FILTER (WHERE pr IS NOT NULL) AS pr_operational,
-       sum(energy) AS energy_validated
-FROM level_one
-GROUP BY startdatetime, enddatetime, fk_id_plant, plant, grp, assignee_name, reason_code, reason,
-         invertername
+SELECT startdatetime AS epoch, plant, "group", solarplant_id AS fk_id_plant,
+       author AS assignee_name, entered AS creation_date, enddatetime AS closind_date,
+       startdatetime AS planned_date, enddatetime AS planned_to,
+       if(invertername = '', 'Plant', invertername) AS inverter_name, '' AS comment,
+       category AS reason_code, reason AS description, irradiation AS irradiation_validated,
+       capacity AS capacity_operational, ratio AS pr_operational, energy AS energy_validated
+FROM intervention JOIN membership USING (solarplant_id)

@@ -1,7 +1,6 @@
 """Reading from a SQL database reached through a JDBC connection the caller supplies.
 
-Large reads are split into parallel ranges on a numeric column: Spark issues one query per
-range (``partitionColumn``, ``lowerBound``, ``upperBound``, ``numPartitions``), so no single task
+Large reads are split into parallel ranges of an id or of time: Spark issues one query per range (``partitionColumn``, ``lowerBound``, ``upperBound``, ``numPartitions``), so no single task
 or the driver receives a whole table. Date bounds are validated as calendar dates and sent as
 typed timestamp literals, never as free text.
 """
@@ -40,42 +39,31 @@ def _reader(spark: SparkSession, connection: Connection):
     return reader
 
 
-def column_bounds(spark: SparkSession, connection: Connection, relation: str, column: str):
-    """Least and greatest value of a numeric column, fetched as one small row."""
-    bounds = (
-        _reader(spark, connection)
-        .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation}")
-        .load()
-        .collect()[0]
-    )
-    return bounds["lo"], bounds["hi"]
+def column_bounds(
+    spark: SparkSession, connection: Connection, table: str, column: str
+) -> tuple[str | None, str | None]:
+    """Least and greatest value of a table's column as text, fetched as one small row."""
+    query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {connection.name_of(table)}"
+    kind = TABLE_SCHEMAS[table][column].dataType
+    bounds = _reader(spark, connection).option("query", query).load()
+    row = bounds.select(*[F.col(c).cast(kind).cast("string") for c in bounds.columns]).first()
+    return row[0], row[1]
 
 
-def read_ranges(
-    spark: SparkSession,
-    connection: Connection,
-    relation: str,
-    column: str | None,
-    num_partitions: int,
-) -> DataFrame:
-    """Read ``relation`` (a table name or a parenthesised query with an alias) in ranges."""
-    reader = _reader(spark, connection).option("dbtable", relation)
-    if column and num_partitions > 1:
-        lo, hi = column_bounds(spark, connection, relation, column)
-        if lo is not None and hi is not None:
-            reader = (
-                reader.option("partitionColumn", column)
-                .option("lowerBound", str(lo))
-                .option("upperBound", str(int(hi) + 1))
-                .option("numPartitions", str(num_partitions))
-            )
-    return reader.load()
+def range_options(column: str, lo: str | None, hi: str | None, num_partitions: int) -> dict[str, str]:
+    """Reader options that split a read into ranges of ``column``; none if there is nothing to split.
+
+    The first and last range are open, and the first takes NULLs, so the bounds never drop a row.
+    """
+    if num_partitions < 2 or lo is None or hi is None:
+        return {}
+    return {"partitionColumn": column, "lowerBound": lo, "upperBound": hi, "numPartitions": str(num_partitions)}
 
 
-# Numeric column each source table is split on.
+# Column each source table is split on.
 SPLIT_COLUMNS: dict[str, str] = {
     "monitorcomment": "id",
-    "api1_monitor": "solarplant_id",
+    "api1_monitor": "pr_datetime",
     "solarplant": "id",
     "app_user": "id",
     "monitorsubcategory": "id",
@@ -90,7 +78,9 @@ def read_source_table(
     """One source table through the connection, conformed to its declared schema."""
     columns = ", ".join(TABLE_SCHEMAS[table].fieldNames())
     relation = f"(SELECT {columns} FROM {connection.name_of(table)}) src"
-    return conform(read_ranges(spark, connection, relation, SPLIT_COLUMNS[table], num_partitions), table)
+    column = SPLIT_COLUMNS[table]
+    ranges = range_options(column, *column_bounds(spark, connection, table, column), num_partitions)
+    return conform(_reader(spark, connection).option("dbtable", relation).options(**ranges).load(), table)
 
 
 def snapshot_source_tables(
@@ -120,93 +110,88 @@ def snapshot_source_tables(
     return result
 
 
+MEASURES = ["irradiation_value", "capacity_operational", "pr_acquisition", "energy_validated"]
+
+
+def _earliest(source: str, keys: str) -> str:
+    """SQL for one row per ``keys`` of ``source`` with each measure's earliest known value.
+
+    ``source`` has a column of each measure and one of its time, named ``<measure>_at``.
+    """
+    first = ", ".join(
+        f"MIN(CASE WHEN {m} IS NOT NULL THEN {m}_at END) OVER (PARTITION BY {keys}) AS {m}_first"
+        for m in MEASURES
+    )
+    picked = ", ".join(
+        f"MIN({m}_first) AS {m}_at, MIN(CASE WHEN {m}_at = {m}_first THEN {m} END) AS {m}" for m in MEASURES
+    )
+    return f"SELECT {keys}, {picked} FROM (SELECT s.*, {first} FROM {source} s) timed GROUP BY {keys}"
+
+
 def report_query(connection: Connection, start_date, end_date) -> str:
     """The range report as portable SQL, with every choice the report makes spelled out.
 
-    The category default, the NULL-propagating name and the earliest-value picks are written
-    explicitly, so the database's own defaults for missing joins, ``concat`` or ``any`` cannot
-    change the result.
+    Readings are reduced to one row per plant and day before notes look them up, so a note never
+    meets more rows than it covers days. The category default, the NULL-propagating name and the
+    earliest-value picks are written explicitly, so the database's own defaults for missing joins,
+    ``concat`` or ``any`` cannot change the result.
     """
     lo, hi = parse_day(start_date, "start_date"), parse_day(end_date, "end_date")
     if lo is None or hi is None:
         raise ValueError("both bounds are required")
-    n = connection.name_of
+    name = connection.name_of
+    intervention = "plant_id, started, ended, component, reason, author, category"
+    timed = ", ".join(f"{m}, pr_datetime AS {m}_at" for m in MEASURES)
+    values = ", ".join(f"{m}, {m}_at" for m in MEASURES)
     return f"""
-WITH notes AS (
-    SELECT mc.startdatetime, mc.enddatetime, s.id AS fk_id_plant, s.name AS plant,
-           sg.name AS grp,
-           CASE WHEN u.first_name IS NULL OR u.last_name IS NULL THEN NULL
-                ELSE u.first_name || ' ' || u.last_name END AS assignee_name,
-           COALESCE(m.name, '') AS reason_code, mc.reason, mc.invertername, mc.create_at,
-           mc.solarplant_id, CAST(mc.meterdate AS DATE) AS meter_day
-    FROM {n('monitorcomment')} mc
-    JOIN {n('solarplant')} s ON s.id = mc.solarplant_id
-    JOIN {n('app_user')} u ON u.id = mc.createdby_user_id
-    LEFT JOIN {n('monitorsubcategory')} m ON m.id = mc.monitorsubcategory_id
-    JOIN (SELECT DISTINCT solarplant_id, sitegroup_id FROM {n('sitegroup_link')}) sgl
-      ON sgl.solarplant_id = s.id
-    JOIN {n('sitegroup')} sg ON sg.id = sgl.sitegroup_id
-    WHERE mc.startdatetime > TIMESTAMP '{lo.isoformat()} 00:00:00'
-      AND mc.enddatetime < TIMESTAMP '{hi.isoformat()} 00:00:00'
-), readings AS (
-    SELECT solarplant_id, CAST(pr_datetime AS DATE) AS meter_day, pr_datetime,
-           irradiation_value, capacity_operational, pr_acquisition, energy_validated
-    FROM {n('api1_monitor')}
-), joined AS (
-    SELECT DISTINCT n.startdatetime, n.enddatetime, n.fk_id_plant, n.plant, n.grp,
-           n.assignee_name, n.reason_code, n.reason, n.invertername, n.create_at,
-           r.pr_datetime, r.irradiation_value, r.capacity_operational, r.pr_acquisition,
-           r.energy_validated
-    FROM notes n JOIN readings r
-      ON r.solarplant_id = n.solarplant_id AND r.meter_day = n.meter_day
-), ranked AS (
-    SELECT j.*,
-      ROW_NUMBER() OVER (PARTITION BY startdatetime, enddatetime, fk_id_plant, plant, grp,
-          assignee_name, reason_code, reason, invertername, create_at
-          ORDER BY CASE WHEN irradiation_value IS NULL THEN 1 ELSE 0 END, pr_datetime,
-                   irradiation_value) AS irr_rank,
-      ROW_NUMBER() OVER (PARTITION BY startdatetime, enddatetime, fk_id_plant, plant, grp,
-          assignee_name, reason_code, reason, invertername, create_at
-          ORDER BY CASE WHEN capacity_operational IS NULL THEN 1 ELSE 0 END, pr_datetime,
-                   capacity_operational) AS cap_rank,
-      ROW_NUMBER() OVER (PARTITION BY startdatetime, enddatetime, fk_id_plant, plant, grp,
-          assignee_name, reason_code, reason, invertername, create_at
-          ORDER BY CASE WHEN pr_acquisition IS NULL THEN 1 ELSE 0 END, pr_datetime,
-                   pr_acquisition) AS pr_rank,
-      ROW_NUMBER() OVER (PARTITION BY startdatetime, enddatetime, fk_id_plant, plant, grp,
-          assignee_name, reason_code, reason, invertername, create_at
-          ORDER BY CASE WHEN energy_validated IS NULL THEN 1 ELSE 0 END, pr_datetime,
-                   energy_validated) AS energy_rank
-    FROM joined j
-), level_one AS (
-    SELECT startdatetime, enddatetime, fk_id_plant, plant, grp, assignee_name, reason_code,
-           reason, invertername, create_at,
-           MAX(CASE WHEN irr_rank = 1 THEN irradiation_value END) AS irr,
-           MAX(CASE WHEN cap_rank = 1 THEN capacity_operational END) AS cap,
-           MAX(CASE WHEN pr_rank = 1 THEN pr_acquisition END) AS pr,
-           MAX(CASE WHEN energy_rank = 1 THEN energy_validated END) AS energy
-    FROM ranked
-    GROUP BY startdatetime, enddatetime, fk_id_plant, plant, grp, assignee_name, reason_code,
-             reason, invertername, create_at
-), pr_ranked AS (
-    SELECT l.*,
-      ROW_NUMBER() OVER (PARTITION BY startdatetime, enddatetime, fk_id_plant, plant, grp,
-          assignee_name, reason_code, reason, invertername
-          ORDER BY CASE WHEN pr IS NULL THEN 1 ELSE 0 END,
-                   CASE WHEN create_at IS NULL THEN 0 ELSE 1 END, create_at, pr) AS pr_rank
-    FROM level_one l
+WITH reading AS (
+    SELECT solarplant_id AS metered_id, CAST(pr_datetime AS DATE) AS metered_day, {timed}
+    FROM {name('api1_monitor')}
+), day_reading AS (
+    {_earliest('reading', 'metered_id, metered_day')}
+), author AS (
+    SELECT id AS author_id, CASE WHEN first_name IS NOT NULL AND last_name IS NOT NULL
+                                 THEN first_name || ' ' || last_name END AS author
+    FROM {name('app_user')}
+), category AS (
+    SELECT id AS category_id, name AS category_name FROM {name('monitorsubcategory')}
+), note_day AS (
+    SELECT solarplant_id AS plant_id, startdatetime AS started, enddatetime AS ended,
+           invertername AS component, reason, author, COALESCE(category_name, '') AS category,
+           create_at AS entered, {values}
+    FROM {name('monitorcomment')}
+    JOIN day_reading ON metered_id = solarplant_id AND metered_day = CAST(meterdate AS DATE)
+    JOIN author ON author_id = createdby_user_id
+    LEFT JOIN category ON category_id = monitorsubcategory_id
+    WHERE startdatetime > TIMESTAMP '{lo.isoformat()} 00:00:00'
+      AND enddatetime < TIMESTAMP '{hi.isoformat()} 00:00:00'
+), version AS (
+    {_earliest('note_day', intervention + ', entered')}
+), ordered AS (
+    SELECT v.*, ROW_NUMBER() OVER (
+        PARTITION BY {intervention}
+        ORDER BY CASE WHEN pr_acquisition IS NULL THEN 1 ELSE 0 END,
+                 CASE WHEN entered IS NULL THEN 0 ELSE 1 END, entered) AS place
+    FROM version v
+), total AS (
+    SELECT {intervention}, MIN(entered) AS entered,
+           SUM(irradiation_value) AS irradiation, SUM(capacity_operational) AS capacity,
+           MAX(CASE WHEN place = 1 THEN pr_acquisition END) AS ratio, SUM(energy_validated) AS energy
+    FROM ordered
+    GROUP BY {intervention}
+), membership AS (
+    SELECT DISTINCT solarplant_id AS member_id, plant.name AS plant_name, plant_group.name AS group_name
+    FROM {name('sitegroup_link')}
+    JOIN {name('sitegroup')} plant_group ON plant_group.id = sitegroup_id
+    JOIN {name('solarplant')} plant ON plant.id = solarplant_id
 )
-SELECT startdatetime AS epoch, plant, grp AS "group", fk_id_plant, assignee_name,
-       MIN(create_at) AS creation_date, enddatetime AS closind_date,
-       startdatetime AS planned_date, enddatetime AS planned_to,
-       CASE WHEN invertername = '' THEN 'Plant' ELSE invertername END AS inverter_name,
-       '' AS comment, reason_code, reason AS description,
-       SUM(irr) AS irradiation_validated, SUM(cap) AS capacity_operational,
-       MAX(CASE WHEN pr_rank = 1 THEN pr END) AS pr_operational,
-       SUM(energy) AS energy_validated
-FROM pr_ranked
-GROUP BY startdatetime, enddatetime, fk_id_plant, plant, grp, assignee_name, reason_code,
-         reason, invertername
+SELECT started AS epoch, plant_name AS plant, group_name AS "group", plant_id AS fk_id_plant,
+       author AS assignee_name, entered AS creation_date, ended AS closind_date,
+       started AS planned_date, ended AS planned_to,
+       CASE WHEN component = '' THEN 'Plant' ELSE component END AS inverter_name, '' AS comment,
+       category AS reason_code, reason AS description, irradiation AS irradiation_validated,
+       capacity AS capacity_operational, ratio AS pr_operational, energy AS energy_validated
+FROM total JOIN membership ON member_id = plant_id
 """
 
 
@@ -217,9 +202,11 @@ def load_report_from_database(
     end_date,
     num_partitions: int = 8,
 ) -> DataFrame:
-    """Run the range report inside the database and load its rows in parallel plant ranges."""
+    """Run the range report inside the database and load its rows in parallel ranges of start time."""
     relation = f"({report_query(connection, start_date, end_date)}) report"
-    rows = read_ranges(spark, connection, relation, "fk_id_plant", num_partitions)
+    lo, hi = (f"{parse_day(day, 'date')} 00:00:00" for day in (start_date, end_date))
+    ranges = range_options("epoch", lo, hi, num_partitions)
+    rows = _reader(spark, connection).option("dbtable", relation).options(**ranges).load()
     return rows.select(
         *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in REPORT_SCHEMA.fields]
     )

@@ -27,33 +27,43 @@ def utc_literal(value: str) -> str:
 
 
 def report_sql(note_filter: str) -> str:
-    """The report for notes (alias ``mc``) passing ``note_filter``."""
-    return statement("heliodesk.plans", "report", note_filter=note_filter)
+    """The report for notes passing ``note_filter``."""
+    return _from_versions("report", note_filter)
+
+
+def pick_measures_sql() -> str:
+    """One picked value per measure for each version of every note."""
+    return _from_versions("pick_measures", "TRUE")
+
+
+def _from_versions(name: str, note_filter: str) -> str:
+    versions = plan_sql("note_versions", note_filter=note_filter)
+    return plan_sql(name, versions=versions, memberships=plan_sql("memberships"))
 
 
 def range_filter(start_date: str, end_date: str) -> str:
-    """Note predicate (alias ``mc``) of strict containment between two UTC midnights."""
+    """Note predicate of strict containment between two UTC midnights."""
     return (
-        f"mc.startdatetime > {utc_literal(start_date)} "
-        f"AND mc.enddatetime < {utc_literal(end_date)}"
+        f"startdatetime > {utc_literal(start_date)} "
+        f"AND enddatetime < {utc_literal(end_date)}"
     )
 
 
 def trailing_filter(as_of: str, days: int) -> str:
-    """Note predicate (alias ``mc``) of strict containment in the ``days`` before ``as_of``."""
+    """Note predicate of strict containment in the ``days`` before ``as_of``."""
     return (
-        f"mc.startdatetime > {utc_literal(as_of)} - INTERVAL {24 * int(days)} HOUR "
-        f"AND mc.enddatetime < {utc_literal(as_of)}"
+        f"startdatetime > {utc_literal(as_of)} - INTERVAL {24 * int(days)} HOUR "
+        f"AND enddatetime < {utc_literal(as_of)}"
     )
 
 
 def calendar_filter(first_month: int, last_month: int, years: list[int]) -> str:
-    """Note predicate (alias ``mc``) of a month range for start and end and a set of start years."""
+    """Note predicate of a month range for start and end and a set of start years."""
     listed = ", ".join(str(int(y)) for y in years) or "NULL"
     return (
-        f"month(timezone('UTC', mc.startdatetime)) BETWEEN {int(first_month)} AND {int(last_month)} "
-        f"AND month(timezone('UTC', mc.enddatetime)) BETWEEN {int(first_month)} AND {int(last_month)} "
-        f"AND year(timezone('UTC', mc.startdatetime)) IN ({listed})"
+        f"month(timezone('UTC', startdatetime)) BETWEEN {int(first_month)} AND {int(last_month)} "
+        f"AND month(timezone('UTC', enddatetime)) BETWEEN {int(first_month)} AND {int(last_month)} "
+        f"AND year(timezone('UTC', startdatetime)) IN ({listed})"
     )
 
 

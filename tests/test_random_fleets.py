@@ -87,7 +87,7 @@ def test_random_fleet_matches_sql(spark, seed):
     want = con.execute(sqlref.report_sql(sqlref.range_filter("2022-04-30", "2022-05-12"))).fetchall()
     assert as_multiset(got) == as_multiset(want)
     assert as_multiset(pick_measures(tables).collect()) == as_multiset(
-        con.execute(sqlref.plan_sql("pick_measures")).fetchall()
+        con.execute(sqlref.pick_measures_sql()).fetchall()
     )
     assert as_multiset(telemetry_day_picks(tables.api1_monitor).collect()) == as_multiset(
         con.execute(sqlref.operator_sql("telemetry_day_picks")).fetchall()
