@@ -2,8 +2,9 @@
 
 All rolling hashes of :data:`K` consecutive words are joined with the positions of the same hashes
 in a short list of license phrases. Hits of one phrase at a constant offset (a diagonal) belong to
-one occurrence; neighbouring diagonals, where a word was added or left out, are merged. A span
-counts when enough of the phrase's hashes stand in it.
+one occurrence; neighbouring diagonals, where a word was added or left out, are merged. A hit counts only
+if its words are the phrase's own, and a span only if such hits cover enough of the phrase's words
+and those that tell similar licenses apart.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from heliodesk.llm.storage import read
 from heliodesk.llm.text import grams
 
 K = 3
-ENOUGH = 0.8  # share of a phrase's hashes that a span must hold
+ENOUGH = 0.8  # share of a phrase's words that must stand in a span, in runs of at least K
 DRIFT = 2  # words by which neighbouring diagonals may differ
 
 # Phrases that must be found word for word, with their labels.
@@ -24,18 +25,21 @@ EXACT_PHRASES = [
     ("apache license version 2", "apache-2"),
     ("cc by nc", "cc-by-nc"),
 ]
-# Longer passages, found also with small changes.
+PUBLISHED = "as published by the free software foundation"
+# Longer passages, found also with small changes, and the runs of K words that must stand in them.
 PASSAGES = [
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
-    ("unless required by applicable law or agreed to in writing software distributed under the license", "apache-2"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("permission to use copy modify and or distribute this software for any purpose", "isc"),
-    ("under the gnu general public license version 3", "gpl-3"),
-    ("under the gnu general public license version 2", "gpl-2"),
-    ("under the gnu lesser general public license", "lgpl"),
-    ("subject to the terms of the mozilla public license", "mpl"),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit", []),
+    ("unless required by applicable law or agreed to in writing software distributed under the license", "apache-2", []),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", []),
+    ("permission to use copy modify and or distribute this software for any purpose", "isc", []),
+    ("under the gnu general public license version 3", "gpl-3", ["gnu general public", "license version 3"]),
+    ("under the gnu general public license version 2", "gpl-2", ["gnu general public", "license version 2"]),
+    (f"gnu general public license {PUBLISHED} either version 3 of the license", "gpl-3", ["gnu general public", "either version 3"]),
+    (f"gnu general public license {PUBLISHED} either version 2 of the license", "gpl-2", ["gnu general public", "either version 2"]),
+    ("under the gnu lesser general public license", "lgpl", ["gnu lesser general"]),
+    (f"gnu lesser general public license {PUBLISHED}", "lgpl", ["gnu lesser general"]),
+    ("subject to the terms of the mozilla public license", "mpl", ["the mozilla public"]),
 ]
-VERSIONED = ["gpl-2", "gpl-3"]  # labels of passages whose last word, the version, must be found
 
 
 def _words(text: Column) -> Column:
@@ -45,12 +49,20 @@ def _words(text: Column) -> Column:
     return F.when(apart != "", F.split(apart, " ")).otherwise(F.array().cast("array<string>"))
 
 
+def _runs(words: Column) -> Column:
+    """Every run of :data:`K` words with its hash."""
+    return F.transform(grams(words, K), lambda gram, i: F.struct(gram.alias("gram"), F.slice(words, i + 1, K).alias("run")))
+
+
 def phrase_positions(spark: SparkSession) -> DataFrame:
-    """Every hash of every phrase: ``phrase``, ``at``, ``hashes`` (its number), ``label``, ``exact``."""
-    phrases = [(i, p, label, i < len(EXACT_PHRASES)) for i, (p, label) in enumerate(EXACT_PHRASES + PASSAGES)]
-    table = spark.createDataFrame(phrases, "phrase int, text string, label string, exact boolean")
-    hashes = table.select("phrase", "label", "exact", grams(_words(F.col("text")), K).alias("g"))
-    return hashes.select("phrase", "label", "exact", F.size("g").alias("hashes"), F.posexplode("g").alias("at", "gram"))
+    """Every run of every phrase: ``phrase``, ``at``, ``gram``, ``run``, and the phrase's ``length``,
+    ``label``, ``exact`` and ``needed`` runs."""
+    phrases = [(i, p, label, True, []) for i, (p, label) in enumerate(EXACT_PHRASES)]
+    phrases += [(len(EXACT_PHRASES) + i, p, label, False, needed) for i, (p, label, needed) in enumerate(PASSAGES)]
+    table = spark.createDataFrame(phrases, "phrase int, text string, label string, exact boolean, needed array<string>")
+    words = table.withColumn("words", _words(F.col("text")))
+    runs = words.select("phrase", "label", "exact", "needed", F.size("words").alias("length"), F.posexplode(_runs(F.col("words"))).alias("at", "own"))
+    return runs.select("phrase", "label", "exact", "needed", "length", "at", F.col("own.gram").alias("gram"), F.col("own.run").alias("own"))
 
 
 def license_spans(docs: DataFrame) -> DataFrame:
@@ -63,15 +75,17 @@ def license_spans(docs: DataFrame) -> DataFrame:
     split = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _words(F.col("text")).alias("words"))
     # Each document also sends a row of its own (position -1), so that one pass also returns
     # documents without a hit.
-    hashes = split.select(
-        "doc_id", "row", F.size("words").cast("long").alias("n_words"),
-        F.posexplode(F.concat(F.array(F.lit(0).cast("long")), grams(F.col("words"), K))).alias("place", "gram"),
+    itself = F.array(F.struct(F.lit(0).cast("long").alias("gram"), F.array().cast("array<string>").alias("run")))
+    hashes = split.select("doc_id", "row", F.size("words").cast("long").alias("n_words"), F.posexplode(F.concat(itself, _runs(F.col("words")))).alias("place", "found"))
+    hashes = hashes.select("doc_id", "row", "n_words", "place", "found.gram", "found.run")
+    own = docs.sparkSession.range(1).selectExpr(
+        "-1 phrase", "'' label", "false exact", "cast(array() as array<string>) needed", "0 length", "0 at", "0L gram", "cast(array() as array<string>) own"
     )
-    own = docs.sparkSession.range(1).selectExpr("-1 phrase", "'' label", "false exact", "0 hashes", "0 at", "0L gram")
     phrases = F.broadcast(phrase_positions(docs.sparkSession).unionByName(own))  # a few hundred rows
-    hits = hashes.join(phrases, "gram").where("(phrase = -1) = (place = 0)")
-    diagonals = hits.groupBy("row", "doc_id", "n_words", "phrase", "label", "exact", "hashes", (F.col("place") - 1 - F.col("at")).alias("start")).agg(
-        F.collect_set("at").alias("found")
+    hits = hashes.join(phrases, "gram").where("run = own and (phrase = -1) = (place = 0)")
+    phrase = ["row", "doc_id", "n_words", "phrase", "label", "exact", "needed", "length"]
+    diagonals = hits.groupBy(*phrase, (F.col("place") - 1 - F.col("at")).alias("start")).agg(
+        F.collect_set("at").alias("places"), F.collect_set(F.array_join("run", " ")).alias("runs")
     )
     order = Window.partitionBy("row", "phrase").orderBy("start")
     drift = F.when(F.col("exact"), 0).otherwise(DRIFT)
@@ -79,12 +93,12 @@ def license_spans(docs: DataFrame) -> DataFrame:
     spans = (
         diagonals.withColumn("fresh", fresh.cast("int"))
         .withColumn("span", F.sum("fresh").over(order))
-        .groupBy("row", "doc_id", "n_words", "phrase", "label", "exact", "hashes", "span")
-        .agg(F.min("start").cast("long").alias("start"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("places"))
-        .withColumn("found", F.size("places"))
-        .withColumn("share", F.when(F.col("hashes") > 0, F.col("found") / F.col("hashes")))
+        .groupBy(*phrase, "span")
+        .agg(F.min("start").cast("long").alias("start"), F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("runs")).alias("runs"))
     )
-    good = (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(ENOUGH)) & (~F.col("label").isin(VERSIONED) | F.array_contains("places", F.col("hashes") - 1))
+    covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + K - 1)))))
+    spans = spans.withColumn("share", F.when(F.col("length") > 0, covered / F.col("length")))
+    good = (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(ENOUGH)) & (F.size(F.array_except("needed", "runs")) == 0)
     return spans.groupBy("row", "doc_id", "n_words").agg(
         F.sort_array(F.collect_list(F.when(good, F.struct(F.greatest("start", F.lit(0)).alias("start"), "label", "share", "exact")))).alias("spans")
     ).drop("row")
