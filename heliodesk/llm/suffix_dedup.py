@@ -1,18 +1,19 @@
 """Removing repeated passages with longest-previous-factor arrays over distributed suffix arrays.
 
 A position starts a repeated passage if its longest previous factor (the longest string starting
-there that also starts earlier) has at least ``length`` bytes. In a suffix array whose ties stand in
-text order, the previous smaller position of a suffix stands right before it whenever both agree in
-``length`` bytes, so neighbours decide.
+there that also starts earlier) has at least ``length`` bytes. In a suffix array that string is
+shared with the nearest suffix before or after it that starts earlier in the text, its previous or
+next smaller position.
 
 No task needs all suffixes: suffixes that agree in ``length`` bytes also agree in the smallest hash
 of the short grams inside, their anchor. Runs of positions with one anchor form a segment. Segments
-whose anchor occurs once are done, equal segments are repeats as a whole, and only different
-segments with a common anchor meet in a suffix array.
+whose anchor occurs once are done. Of equal segments one stands for all, since the factors of the
+others reach their ends. The different segments of an anchor meet in a suffix array.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,8 @@ GRAM = 40  # bytes that an anchor's hash covers
 AT_ONCE = 1_000_000  # bytes of a text cut into segments together
 LONGEST_RUN = 2048  # positions in a segment; only periodic texts have longer ones
 TOGETHER = 200_000  # suffixes sorted at a time
-CROWD = 1000  # different segments of one anchor that one task compares; larger groups are divided
+CROWD = 1000  # different segments of one anchor that one task compares; larger groups are divided,
+# and so are those with more than TOGETHER suffixes
 
 
 def _minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -40,6 +42,10 @@ def _minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def _digest(data: memoryview | bytes, size: int) -> bytes:
+    return hashlib.blake2b(data, digest_size=size).digest()
+
+
 def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Start, positions, anchor and content hash of each segment, and whether its anchor recurs inside."""
     if len(data) < length:
@@ -57,25 +63,74 @@ def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     if (runs > LONGEST_RUN).any():
         start = np.concatenate([np.arange(s, s + n, LONGEST_RUN) for s, n in zip(start, runs)])
         runs = np.diff([*start, len(anchors)])
-    content = prints.of(start, start + runs - 1 + length)
+    view = memoryview(data)
+    content = b"".join(_digest(view[a:b], 8) for a, b in zip(start.tolist(), (start + runs - 1 + length).tolist()))
     spans = runs + width - 1  # grams that a segment's positions look at
     first = np.cumsum(spans) - spans
     inside = np.arange(spans.sum()) + np.repeat(start - first, spans)
     recurs = np.add.reduceat(grams[inside] == np.repeat(anchors[start], spans), first, dtype=np.int64) > 1
-    return start, runs, anchors[start].view(np.int64), content.view(np.int64), recurs
+    return start, runs, anchors[start].view(np.int64), np.frombuffer(content, np.int64), recurs
+
+
+def _common(windows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Bytes that each window of a sorted order shares with the one before it, none for the first.
+
+    Windows are rows of bytes, a multiple of eight each.
+    """
+    words = windows.view(np.uint64)
+    out = np.zeros(len(order), np.int32)
+    for at in range(1, len(order), 20_000):
+        differ = words[order[at : at + 20_000]] ^ words[order[at - 1 : at - 1 + len(order[at : at + 20_000])]]
+        first = (differ != 0).argmax(axis=1)
+        word = np.take_along_axis(differ, first[:, None], 1)[:, 0]
+        same = np.bitwise_count((word & -word) - np.uint64(1)) // 8  # zero bytes below the first that differs
+        out[at : at + 20_000] = np.where(word == 0, windows.shape[1], first * 8 + same)
+    return out
+
 
+def _with_smaller_before(order: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Bytes that each suffix of the order shares with the nearest one before it of smaller position.
 
-def repeated(suffixes: np.ndarray, keep_first: bool) -> np.ndarray:
-    """Which of these fixed-length suffixes, in text order, agree with an earlier (or any) one."""
-    order = suffixes.argsort(kind="stable")
-    same = suffixes[order[1:]] == suffixes[order[:-1]]
-    out = np.zeros(len(suffixes), bool)
-    out[order[1:]] = same
-    if not keep_first:
-        out[order[:-1]] |= same
+    Minima over blocks of doubling width are built first; each suffix then skips the largest blocks
+    that hold greater positions only.
+    """
+    lows, shared = [order], [common]  # of the 2**level places that end at each place
+    while 1 << len(lows) <= len(order):
+        half = 1 << (len(lows) - 1)
+        low, share = lows[-1].copy(), shared[-1].copy()
+        low[half:], share[half:] = np.minimum(low[half:], lows[-1][:-half]), np.minimum(share[half:], shared[-1][:-half])
+        lows.append(low)
+        shared.append(share)
+    at, out = np.arange(len(order)) - 1, common.copy()  # the place looked at, and what is shared with it
+    for level in range(len(lows) - 1, -1, -1):
+        skip = np.flatnonzero((at >= (1 << level) - 1) & (lows[level][at] > order))
+        out[skip] = np.minimum(out[skip], shared[level][at[skip]])
+        at[skip] -= 1 << level
+    return np.where(at >= 0, out, 0)
+
+
+def previous_factors(order: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For each suffix, in text order, the longest start that an earlier suffix has too, in bytes.
+
+    ``order`` sorts the suffixes, and each shares ``common`` bytes with the one before it there.
+    """
+    before = _with_smaller_before(order, common)
+    after = _with_smaller_before(order[::-1], np.append(common[1:], 0)[::-1].astype(np.int32))[::-1]
+    out = np.empty(len(order), np.int32)
+    out[order] = np.maximum(before, after)
     return out
 
 
+def repeated(windows: np.ndarray, length: int, keep_first: bool) -> np.ndarray:
+    """Which of these windows, in text order, agree in ``length`` bytes with an earlier (or any) one."""
+    order = windows.view(f"S{windows.shape[1]}").ravel().argsort(kind="stable")
+    common = _common(windows, order)
+    found = previous_factors(order, common) >= length
+    if not keep_first:  # seen from the end of the text, later windows are earlier ones
+        found |= previous_factors(len(order) - 1 - order, common)[::-1] >= length
+    return found
+
+
 def _segment_rows(texts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,12 +155,10 @@ def _compare(open_segments: DataFrame, texts: DataFrame, length: int, keep_first
             rows = []
             for doc, text, cuts in zip(batch["doc"], batch["text"], batch["cuts"]):
                 data = text.encode()
-                prints = Fingerprints(np.frombuffer(data, np.uint8)) if any(c["crowded"] for c in cuts) else None
                 for c in cuts:
                     start, run = c["start"], c["run"]
-                    if c["crowded"]:  # every position by itself, keyed by all its bytes
-                        at = np.arange(start, start + run)
-                        rows += [(int(k), doc, int(i), 1, None) for k, i in zip(prints.of(at, at + length).view(np.int64), at)]
+                    if c["crowded"]:  # every position by itself, with a digest of all its bytes
+                        rows += [(c["anchor"], doc, i, 0, _digest(data[i : i + length], 16)) for i in range(start, start + run)]
                     else:
                         rows.append((c["anchor"], doc, start, run, data[start : start + run - 1 + length]))
                 if len(rows) > 20_000:
@@ -122,8 +175,9 @@ def _compare(open_segments: DataFrame, texts: DataFrame, length: int, keep_first
         data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
         first = np.cumsum(runs + length - 1) - (runs + length - 1)
         within = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-        windows = np.lib.stride_tricks.sliding_window_view(data, length)[np.repeat(first, runs) + within]
-        found = repeated(np.ascontiguousarray(windows).view(f"S{length}").ravel(), keep_first)
+        windows = np.zeros((len(within), -(-length // 8) * 8), np.uint8)
+        windows[:, :length] = np.lib.stride_tricks.sliding_window_view(data, length)[np.repeat(first, runs) + within]
+        found = repeated(windows, length, keep_first)
         doc, at = np.repeat(rows["doc"].to_numpy(), runs)[found], (np.repeat(rows["start"].to_numpy(), runs) + within)[found]
         fresh = np.flatnonzero((np.diff(doc, prepend=doc[:1] - 1) != 0) | (np.diff(at, prepend=at[:1] - 1) != 1))
         last = np.append(fresh[1:], len(at))[: len(fresh)] - 1
@@ -145,11 +199,11 @@ def _compare(open_segments: DataFrame, texts: DataFrame, length: int, keep_first
         if held is not None and len(held):
             yield sort(held)
 
-    grouped = cuts.where("bytes is not null").repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
+    grouped = cuts.where("run > 0").repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
     spans = grouped.mapInPandas(arrays, "doc long, start int, end int")
-    single = cuts.where("bytes is null").select("anchor", "doc", "start")
-    often = single.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "start")).alias("first")).where("n > 1")
-    crowded = single.join(often, "anchor").where(F.lit(not keep_first) | (F.struct("doc", "start") != F.col("first")))
+    single, same = cuts.where("run = 0").select("anchor", "bytes", "doc", "start"), ["anchor", "bytes"]
+    often = single.groupBy(*same).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "start")).alias("first")).where("n > 1")
+    crowded = single.join(often, same).where(F.lit(not keep_first) | (F.struct("doc", "start") != F.col("first")))
     return spans.unionByName(crowded.select("doc", "start", (F.col("start") + length).alias("end")))
 
 
@@ -166,7 +220,7 @@ def repeated_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame
         F.lit(not keep_first) | (F.struct("doc", "start", "run") != F.col("first"))
     )
     different = equal.where("open")
-    crowds = different.groupBy("anchor").agg((F.count(F.lit(1)) > CROWD).alias("crowded"))
+    crowds = different.groupBy("anchor").agg(((F.count(F.lit(1)) > CROWD) | (F.sum("first.run") > TOGETHER)).alias("crowded"))
     spans = _compare(different.join(crowds, "anchor").select("first.*", "anchor", "crowded"), texts, length, keep_first)
     every = spans.unionByName(whole.select("doc", "start", (F.col("start") + F.col("run") - 1 + length).alias("end")))
     return every.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

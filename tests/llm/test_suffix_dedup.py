@@ -1,8 +1,10 @@
 """Removed passages against looking up every string of the given length."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from heliodesk.llm import suffix_dedup
@@ -34,6 +36,24 @@ def result(docs, length, keep_first):
     return Counter((r.doc_id, bytes(r.kept_bytes), r.n_bytes, r.n_removed, r.n_spans) for r in got)
 
 
+@pytest.mark.parametrize("letters, n", [("ab", 60), ("a", 40), ("abcdefgh", 300), ("a", 1), ("ab", 2)])
+def test_previous_factors_of_all_suffixes(letters, n):
+    text = "".join(random.Random(n).choices(letters, k=n)).encode()
+    suffixes = [text[i : i + 24].ljust(24, b"\0") for i in range(n)]
+    windows = np.frombuffer(b"".join(suffixes), np.uint8).reshape(n, 24)
+    order = np.array(sorted(range(n), key=lambda i: (suffixes[i], -i)))  # ties may stand in any order
+    shared = lambda i, j: len(os.path.commonprefix([suffixes[i], suffixes[j]]))
+    want = [max((shared(i, j) for j in range(i)), default=0) for i in range(n)]
+    assert suffix_dedup.previous_factors(order, suffix_dedup._common(windows, order)).tolist() == want
+
+
+def test_different_segments_with_equal_polynomial_hashes(spark):
+    """Two made-up texts that hashes by powers modulo 2**64 can't tell apart."""
+    bits = [bin(i).count("1") % 2 for i in range(1024)]
+    rows = [(i, "".join("ab"[b ^ i] for b in bits)) for i in (0, 1)]
+    assert result(spark.createDataFrame(rows, "doc_id long, text string"), 200, True) == direct(rows, 200, True)
+
+
 def test_odd_rows_without_any_occurrence(docs, rows):
     short = docs.where("length(text) < 20000 or text is null")
     assert result(short, 200, False) == direct([r[:2] for r in rows if len(r[1] or "") < 20000], 200, False)
