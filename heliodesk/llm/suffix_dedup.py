@@ -29,8 +29,8 @@ GRAM = 40  # bytes that an anchor's hash covers
 AT_ONCE = 1_000_000  # bytes of a text cut into segments together
 LONGEST_RUN = 2048  # positions in a segment; only periodic texts have longer ones
 TOGETHER = 200_000  # suffixes sorted at a time
-CROWD = 1000  # different segments of one anchor that one task compares; larger groups are divided,
-# and so are those with more than TOGETHER suffixes
+CROWD = 1000  # different segments of one anchor that one task compares; larger groups are divided
+CROWDED_SUFFIXES = 1_000_000  # the same for their suffixes, of which each takes some 400 bytes
 
 
 def _minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -94,6 +94,7 @@ def _with_smaller_before(order: np.ndarray, common: np.ndarray) -> np.ndarray:
     Minima over blocks of doubling width are built first; each suffix then skips the largest blocks
     that hold greater positions only.
     """
+    order = order.astype(np.int32)
     lows, shared = [order], [common]  # of the 2**level places that end at each place
     while 1 << len(lows) <= len(order):
         half = 1 << (len(lows) - 1)
@@ -220,7 +221,7 @@ def repeated_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame
         F.lit(not keep_first) | (F.struct("doc", "start", "run") != F.col("first"))
     )
     different = equal.where("open")
-    crowds = different.groupBy("anchor").agg(((F.count(F.lit(1)) > CROWD) | (F.sum("first.run") > TOGETHER)).alias("crowded"))
+    crowds = different.groupBy("anchor").agg(((F.count(F.lit(1)) > CROWD) | (F.sum("first.run") > CROWDED_SUFFIXES)).alias("crowded"))
     spans = _compare(different.join(crowds, "anchor").select("first.*", "anchor", "crowded"), texts, length, keep_first)
     every = spans.unionByName(whole.select("doc", "start", (F.col("start") + F.col("run") - 1 + length).alias("end")))
     return every.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -60,9 +60,10 @@ def test_odd_rows_without_any_occurrence(docs, rows):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-@pytest.mark.parametrize("crowd, together", [(1000, 200_000), (2, 300)])
-def test_shared_passages_between_different_neighbours(spark, monkeypatch, keep_first, crowd, together):
+@pytest.mark.parametrize("crowd, suffixes, together", [(1000, 1_000_000, 200_000), (2, 1_000_000, 300), (1000, 200, 300)])
+def test_shared_passages_between_different_neighbours(spark, monkeypatch, keep_first, crowd, suffixes, together):
     monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
+    monkeypatch.setattr(suffix_dedup, "CROWDED_SUFFIXES", suffixes)
     monkeypatch.setattr(suffix_dedup, "TOGETHER", together)
     rng, passages = random.Random(4), [prose(900 + i, 40) for i in range(4)]
     rows = [(0, "ab" * 400), (1, "x" * 300 + "ab" * 200)]
