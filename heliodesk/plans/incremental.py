@@ -26,17 +26,16 @@ INTERVENTION = ["solarplant_id", "startdatetime", "enddatetime"]
 
 
 def touched_interventions(
-    all_notes: DataFrame, new_notes: DataFrame, new_readings: DataFrame
+    all_notes: DataFrame, new_notes: DataFrame, new_readings: DataFrame, day: Column | None = None
 ) -> DataFrame:
     """(plant, start, end) of interventions a batch can change.
 
     Only notes whose meter day lies in the new readings' day span can be touched by them, so
     the scan of all notes is bounded by that span (fetched as two values) before the join.
+    ``new_readings`` may also be day picks of the new readings, with their ``day``.
     """
-    new_days = new_readings.select("solarplant_id", day_of("pr_datetime").alias("day")).distinct()
-    span = new_readings.agg(
-        F.min(day_of("pr_datetime")).alias("lo"), F.max(day_of("pr_datetime")).alias("hi")
-    ).first()
+    new_days = new_readings.select("solarplant_id", (day_of("pr_datetime") if day is None else day).alias("day"))
+    span = new_days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if span["lo"] is None:
         return new_notes.select(*INTERVENTION).distinct()
     first = dt.datetime(span["lo"].year, span["lo"].month, span["lo"].day, tzinfo=UTC)
@@ -46,7 +45,7 @@ def touched_interventions(
     )
     by_reading = (
         candidates.select(*INTERVENTION, day_of("meterdate").alias("day"))
-        .join(new_days, ["solarplant_id", "day"], "left_semi")
+        .join(new_days.distinct(), ["solarplant_id", "day"], "left_semi")
         .select(*INTERVENTION)
     )
     return new_notes.select(*INTERVENTION).unionByName(by_reading).distinct()
@@ -69,6 +68,18 @@ def notes_of(all_notes: DataFrame, touched: DataFrame) -> DataFrame:
     return bounded.join(touched, INTERVENTION, "left_semi")
 
 
+def on_meter_days(telemetry: DataFrame, notes: DataFrame, day: Column) -> DataFrame:
+    """The rows of ``telemetry`` that ``notes`` can meet: of their plants, on their meter days.
+
+    ``day`` is the day of a telemetry row. A batch touches few of all plant-days, so the others are
+    left out before anything is picked from them. Each task looks its rows up in its share of the
+    plant-days, so the telemetry is never sorted as a whole.
+    """
+    needed = notes.select("solarplant_id", day_of("meterdate").alias("_day")).distinct().hint("shuffle_hash")
+    rows = telemetry.withColumn("_day", day).join(needed, ["solarplant_id", "_day"], "left_semi")
+    return rows.select(*telemetry.columns)
+
+
 def merge_report_updates(
     stored: DataFrame | None,
     arrived: Tables,
@@ -83,7 +94,8 @@ def merge_report_updates(
     """
     touched = touched_interventions(arrived.monitorcomment, new_notes, new_readings)
     notes = notes_of(arrived.monitorcomment, touched)
-    fresh = report(arrived.replace(monitorcomment=notes), where)
+    readings = on_meter_days(arrived.api1_monitor, notes, day_of("pr_datetime"))
+    fresh = report(arrived.replace(monitorcomment=notes, api1_monitor=readings), where)
     if stored is None:
         return fresh
     keys = touched.select(

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliodesk.functions.expressions import today_utc
+from heliodesk.functions.expressions import day_of, today_utc
 from heliodesk.operators import filters, followup, impact, joins, notes, options, quality, rollups, suggestions, telemetry, view
 from heliodesk.plans import batch, dashboard, incremental, legacy, reports, snapshots
 from heliodesk.plans.report import pick_measures as level_one_with_names
@@ -444,9 +444,11 @@ def merge_batch(stored_path: str, arrived: Tables, new_notes, new_readings, toda
     where = filters.contained_in(reports.FIRST_PICKABLE_DAY, today)
     touched = incremental.touched_interventions(arrived.monitorcomment, new_notes, new_readings)
     touched = touched.cache()
-    notes_ = incremental.notes_of(arrived.monitorcomment, touched)
-    fresh = report(arrived.replace(monitorcomment=notes_), where)
+    notes_ = incremental.notes_of(arrived.monitorcomment, touched).cache()
+    readings = incremental.on_meter_days(arrived.api1_monitor, notes_, day_of("pr_datetime"))
+    fresh = report(arrived.replace(monitorcomment=notes_, api1_monitor=readings), where)
     incremental.merge_into_months(spark, stored_path, touched, fresh)
+    notes_.unpersist()
     touched.unpersist()
     return incremental.read_report_months(spark, stored_path)
 

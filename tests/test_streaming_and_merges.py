@@ -103,6 +103,24 @@ def test_merging_batches_equals_recomputing_and_is_idempotent(spark):
     assert Counter(again.collect()) == want
 
 
+def test_batches_pick_from_the_meter_days_of_touched_notes_only(spark):
+    from heliodesk.functions.expressions import day_of
+
+    notes = spark.createDataFrame(
+        [(1, t("2021-01-02 08:00")), (1, t("2021-01-02 09:00")), (2, t("2021-01-03 00:00")), (None, t("2021-01-02 00:00"))],
+        "solarplant_id long, meterdate timestamp",
+    )
+    times = ["2021-01-02 00:00", "2021-01-02 23:59", "2021-01-03 00:00"]
+    readings = spark.createDataFrame(
+        [(plant, t(at)) for plant in (1, 2, None) for at in times], "solarplant_id long, pr_datetime timestamp"
+    )
+    got = incremental.on_meter_days(readings, notes, day_of("pr_datetime"))
+    assert got.columns == readings.columns
+    assert Counter(map(tuple, got.collect())) == Counter(
+        map(tuple, readings.where("solarplant_id = 1 and pr_datetime < '2021-01-03' or solarplant_id = 2 and pr_datetime >= '2021-01-03'").collect())
+    )
+
+
 def test_month_store_rewrites_only_touched_months_and_is_idempotent(spark):
     from heliodesk.plans.incremental import (
         merge_into_months,
