@@ -28,9 +28,14 @@ def stream_source(
     return reader.parquet(path)
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write one micro-batch's output into its own folder, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={batch_id}"))
+def write_batch(df: DataFrame, table_path: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's output into its own folder, replacing a replayed batch.
+
+    Returns the stored rows, so that later steps need not compute them again.
+    """
+    folder = os.path.join(table_path, f"batch={batch_id}")
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def read_batches(spark: SparkSession, table_path: str) -> DataFrame | None:

@@ -23,12 +23,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliodesk.functions.expressions import day_of, parse_day, today_utc
+from heliodesk.functions.expressions import parse_day, today_utc
 from heliodesk.operators import filters
 from heliodesk.operators.telemetry import day_pick_structs, meter_day_span
 from heliodesk.plans.incremental import (
     merge_into_months,
     notes_of,
+    on_meter_days,
     read_report_months,
     touched_interventions,
 )
@@ -63,28 +64,26 @@ class StreamingReport:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of tagged note and reading rows (see the module docs)."""
         spark = batch.sparkSession
-        # The batch is read several times below; keep it for the duration of this call.
-        batch = batch.persist()
-        new_notes = batch.filter(F.col("kind") == "note").select(*NOTE_COLUMNS)
-        new_readings = batch.filter(F.col("kind") == "reading").select(*READING_COLUMNS)
-        write_batch(new_notes, self.notes_path, batch_id)
-        write_batch(day_pick_structs(new_readings), self.picks_path, batch_id)
+        notes_in = batch.filter(F.col("kind") == "note").select(*NOTE_COLUMNS)
+        readings_in = batch.filter(F.col("kind") == "reading").select(*READING_COLUMNS)
+        # From here on, the stored notes and picks stand for the batch, which is not read again.
+        new_notes = write_batch(notes_in, self.notes_path, batch_id)
+        new_picks = write_batch(day_pick_structs(readings_in), self.picks_path, batch_id)
 
         all_notes = read_batches(spark, self.notes_path)
-        touched = touched_interventions(all_notes, new_notes, new_readings).cache()
-        notes = notes_of(all_notes, touched)
-        needed = notes.select("solarplant_id", day_of("meterdate").alias("day")).distinct()
+        touched = touched_interventions(all_notes, new_notes, new_picks, F.col("day")).cache()
+        notes = notes_of(all_notes, touched).cache()
         span = meter_day_span(notes)
         stored_picks = read_batches(spark, self.picks_path)
         if span is None:
             stored_picks = stored_picks.filter(F.lit(False))
         else:
             stored_picks = stored_picks.filter(F.col("day").between(F.lit(span[0]), F.lit(span[1])))
-        picks = merge_day_picks(stored_picks.join(needed, ["solarplant_id", "day"], "left_semi"))
+        picks = merge_day_picks(on_meter_days(stored_picks, notes, F.col("day")))
         fresh = report(self.dimensions.replace(monitorcomment=notes), self.where, day_picks=picks)
         merge_into_months(spark, self.report_path, touched, fresh)
+        notes.unpersist()
         touched.unpersist()
-        batch.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The stored report as it stands, with the full schema even before the first batch."""

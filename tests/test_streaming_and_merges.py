@@ -121,6 +121,16 @@ def test_batches_pick_from_the_meter_days_of_touched_notes_only(spark):
     )
 
 
+def test_a_stored_batch_stands_for_its_rows(spark):
+    from heliodesk.streaming.batches import write_batch
+
+    folder = fresh_dir()
+    for rows in (spark.range(3), spark.range(2), spark.range(0)):  # a replay replaces the batch
+        assert Counter(write_batch(rows, folder, 7).collect()) == Counter(rows.collect())
+    write_batch(spark.range(5), folder, 8)
+    assert spark.read.parquet(folder).count() == 5
+
+
 def test_month_store_rewrites_only_touched_months_and_is_idempotent(spark):
     from heliodesk.plans.incremental import (
         merge_into_months,
