@@ -134,13 +134,14 @@ def _members(chunks: DataFrame, *columns: str) -> DataFrame:
 def _frequent(members: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
     """The words or pairs with ``least`` occurrences in all chunks, and where each chunk numbers them.
 
-    Members meet once, by ``keys``; a common one has no more rows than there are chunks.
+    Members meet once, by ``keys``; a common one has no more rows than there are chunks. The ``id`` of a
+    word or pair is the number of its first row there, so it needs no second meeting to be known.
     """
-    total = F.sum("counts").over(Window.partitionBy(*keys))
-    kept = stored(members.withColumn("a", total).where(F.col("a") >= least).select("chunk", "number", *keys, "a"))
-    frequent = stored(kept.groupBy(*keys).agg(F.max("a").alias("a")).withColumn("id", F.monotonically_increasing_id()))
-    places = kept.drop("a").join(frequent, keys)
-    return frequent, places.select("chunk", F.col("number").alias("numbers"), F.col("id").alias("ids"), F.col("a").alias("times"))
+    same = Window.partitionBy(*keys)
+    kept = members.withColumn("a", F.sum("counts").over(same)).where(F.col("a") >= least).withColumn("row", F.monotonically_increasing_id())
+    kept = stored(kept.withColumn("id", F.min("row").over(same)).select("chunk", "number", *keys, "a", "row", "id"))
+    places = kept.select("chunk", F.col("number").alias("numbers"), F.col("id").alias("ids"), F.col("a").alias("times"))
+    return kept.where("row = id").select(*keys, "a", "id"), places
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:

@@ -72,3 +72,14 @@ def test_scores_are_exact_beyond_64_bits(spark):
 def test_tables_without_phrases(no_docs, docs):
     assert phrases.collocations(no_docs).collect() == []
     assert phrases.collocations(docs.limit(2)).collect() == []
+
+
+def test_frequent_pairs_get_their_ids_without_a_join(spark, capsys):
+    rows = [(chunk, number, number % 3, 5, 40) for chunk in range(4) for number in range(6)]
+    members = spark.createDataFrame([*rows, (0, 6, 7, 7, 99)], "chunk long, number int, left long, right long, counts long")
+    frequent, places = phrases._frequent(members, ["left", "right"], 100)
+    places.explain()
+    assert "Join" not in capsys.readouterr().out
+    ids = {row.id: row.left for row in frequent.collect()}
+    assert sorted(ids.values()) == [0, 1, 2]
+    assert sorted((r.chunk, r.numbers, ids[r.ids], 5, r.times // 8) for r in places.collect()) == sorted(rows)
