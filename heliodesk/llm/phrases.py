@@ -5,7 +5,8 @@ commonest pairs of neighbours share small tiles of a pair table. Crowded tiles a
 dense ``bincount``; all other pairs are sorted as coordinates. Frequent pairs then take the place of
 words and are ranked and counted again: neighbouring pairs overlap in a word, so they are phrases of
 three words, and so on. Each chunk only ever holds the words and pairs that occur in it. Which of them
-are frequent in the whole corpus is decided by Spark's aggregations and joins between two such steps.
+are frequent in the whole corpus is decided between two such steps: words meet by Spark's aggregations,
+and pairs in buckets, to which each chunk sends its sorted pairs as a few compressed bytes each.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heliodesk.llm.rolling import LOWER
+from heliodesk.llm.rolling import LOWER, mix
 from heliodesk.llm.storage import read, stored
 
 LEAST = 100  # occurrences of a phrase
@@ -29,12 +31,28 @@ SHOWN = 2000  # phrases per language
 TILE = 1024  # ranks on each side of a tile
 CROWDED = 1 << 16  # pairs from which on a tile is counted in place
 DISTINCT, WORDS = 300_000, 4_000_000  # of a chunk
+BUCKET = 8_000_000  # words of the corpus for each bucket in which pairs are counted; distinct pairs are fewer
+PLACES = 1_000_000  # places of frequent words packed together
 _TABLE = bytearray(LOWER.tobytes())
 _TABLE[9] = 0x20
 for _stop in b".,;:!?\x0a\x0b\x0c\x0d":
     _TABLE[_stop] = 0x0A
 
 
+def packed(*columns: np.ndarray) -> bytes:
+    """Equally long columns of whole numbers, compressed; all lowest bytes stand first, then the next ones."""
+    table = np.stack(columns)
+    planes = np.ascontiguousarray(table.reshape(-1, 1).view(np.uint8).T)
+    return table.nbytes.to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, columns: int, kind: type = np.int64) -> np.ndarray:
+    """The columns that :func:`packed` made of numbers of this ``kind``."""
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(columns, -1)
+
+
 class _Chunk:
     """The texts of one language as numbers of their distinct words; -1 where a piece ends."""
 
@@ -53,11 +71,14 @@ class _Chunk:
     def row(self, chunk: int, lang: str) -> tuple:
         sequence = np.concatenate(self.parts)
         counts = np.bincount(sequence[sequence >= 0], minlength=len(self.numbers) - 2)
-        return chunk, lang, list(self.numbers)[2:], counts, sequence.tobytes()
+        return chunk, lang, list(self.numbers)[2:], counts, packed(sequence + np.int32(1))
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """``chunk``, ``lang``, its distinct ``words`` with their ``counts``, and the ``sequence`` of word numbers."""
+    """``chunk``, ``lang``, its distinct ``words`` with their ``counts``, and the ``sequence`` of word numbers.
+
+    Sequences are packed, with numbers from 1 and breaks as 0.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers, open_chunks = count(TaskContext.get().partitionId() << 32), defaultdict(_Chunk)
@@ -97,45 +118,112 @@ def tiled_counts(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.
     return number, join(left, pairs // (wide * TILE)), join(right, pairs % (wide * TILE)), join(counts, times)
 
 
-def _longer(chunks: DataFrame, known: DataFrame) -> DataFrame:
-    """Chunks of pairs of neighbours, from ``chunks`` and the frequent members ``known`` of each.
+def _longer(chunks: DataFrame, places: DataFrame, buckets: int) -> DataFrame:
+    """Chunks of pairs of neighbours, from ``chunks`` and the ``places`` of the frequent members of each.
 
-    The members of ``left`` and ``right`` are ids; ``sequence`` numbers the pairs.
+    One row of each chunk holds its ``sequence``, in which pairs are numbered. The others hold its ``pairs``
+    of one ``bucket`` each: packed ids and counts, sorted and numbered from ``first``.
     """
 
-    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pair(rows: pd.DataFrame) -> pd.DataFrame:
+        out, known = [], [unpacked(p, 3) for p in rows["places"].dropna()]
+        if known:
+            chunk, (sequence,) = rows["chunk"].iloc[0], unpacked(rows["sequence"].dropna().iloc[0], 1, np.int32) - 1
+            numbers, ids, times = np.concatenate(known, axis=1)
+            order = np.lexsort((ids, -times))
+            rank = np.full(max(numbers.max(), sequence.max()) + 2, -1)
+            rank[numbers[order]] = np.arange(len(order))
+            ranks = rank[sequence]  # the last place is that of breaks
+            both = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
+            number, left, right, counts = tiled_counts(ranks[:-1][both], ranks[1:][both])
+            left, right = ids[order[left]], ids[order[right]]
+            bucket = (mix(mix(left.view(np.uint64)) + right.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((right, left, bucket))
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order))
+            found = np.full(len(both), -1, np.int32)
+            found[both] = place[number]
+            found = found[both | np.append(True, both[:-1])]  # one break between runs is enough
+            left, right, counts, bucket = left[order], right[order], counts[order], bucket[order]
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            for start, end in zip(starts, np.append(starts[1:], len(order))):
+                pairs = packed(np.diff(left[start:end], prepend=0), right[start:end], counts[start:end])
+                out.append((chunk, bucket[start], start, pairs, None))
+            if out:
+                out.append((chunk, -1, 0, None, packed(found + np.int32(1))))
+        return pd.DataFrame(out, columns=["chunk", "bucket", "first", "pairs", "sequence"])
+
+    sequences = chunks.where("sequence is not null").select("chunk", "sequence", F.lit(None).cast("binary").alias("places"))
+    rows = sequences.unionByName(places.select("chunk", F.lit(None).cast("binary").alias("sequence"), "places"))
+    return rows.groupBy("chunk").applyInPandas(pair, "chunk long, bucket long, first long, pairs binary, sequence binary")
+
+
+def _frequent_pairs(chunks: DataFrame, buckets: int, least: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs with ``least`` occurrences in all chunks, and the packed places where each chunk numbers them.
+
+    All equal pairs are in one bucket, at most one of each chunk, so buckets stay even.
+    """
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = [unpacked(p, 3) for p in rows["pairs"]]
+        for part in parts:
+            part[0].cumsum(out=part[0])
+        ends = np.cumsum([part.shape[1] for part in parts])
+        left, right, counts = np.concatenate(parts, axis=1)
+        order = np.lexsort((right, left))
+        fresh = (np.diff(left[order], prepend=-1) != 0) | (np.diff(right[order], prepend=-1) != 0)
+        a = np.add.reduceat(counts[order], np.flatnonzero(fresh))
+        often = a >= least
+        ids = np.where(often, (np.cumsum(often) - 1) * buckets + rows["bucket"].iloc[0], -1)
+        one = order[fresh][often]  # a place of each frequent pair
+        found = [pd.DataFrame({"left": left[one], "right": right[one], "a": a[often], "id": ids[often], "chunk": -1, "places": None})]
+        which = np.empty(len(order), np.int64)
+        which[order] = np.cumsum(fresh) - 1
+        places = []
+        for chunk, first, pairs in zip(rows["chunk"], rows["first"], np.split(which, ends[:-1])):
+            kept = np.flatnonzero(often[pairs])
+            if len(kept):
+                places.append((chunk, packed(first + kept, ids[pairs[kept]], a[pairs[kept]])))
+        found.append(pd.DataFrame(places, columns=["chunk", "places"]).assign(left=-1, right=-1, a=-1, id=-1))
+        return pd.concat([f for f in found if len(f)] or found[:1])
+
+    rows = chunks.where("pairs is not null").select("chunk", "bucket", "first", "pairs")
+    met = stored(rows.groupBy("bucket").applyInPandas(meet, "left long, right long, a long, id long, chunk long, places binary"))
+    return met.where("chunk < 0").select("left", "right", "a", "id"), met.where("chunk >= 0").select("chunk", "places")
+
+
+def _packed_places(places: DataFrame) -> DataFrame:
+    """``places`` with ``numbers``, ``ids`` and ``times`` of a chunk in few rows."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        together = lambda: pd.DataFrame(
+            [(chunk, packed(*(rows[c].to_numpy() for c in ("numbers", "ids", "times")))) for chunk, rows in pd.concat(held).groupby("chunk")],
+            columns=["chunk", "places"],
+        )
         for batch in batches:
-            for chunk, sequence, numbers, ids, times in zip(*(batch[c] for c in ("chunk", "sequence", "numbers", "ids", "times"))):
-                order = np.lexsort((ids, -times))
-                rank = np.full(max(numbers.max(), np.frombuffer(sequence, np.int32).max()) + 2, -1)
-                rank[numbers[order]] = np.arange(len(order))
-                ranks = rank[np.frombuffer(sequence, np.int32)]  # the last place is that of breaks
-                both = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
-                number, left, right, counts = tiled_counts(ranks[:-1][both], ranks[1:][both])
-                found = np.full(len(both), -1, np.int32)
-                found[both] = number
-                found = found[both | np.append(True, both[:-1])]  # one break between runs is enough
-                if len(counts):
-                    yield pd.DataFrame([(chunk, ids[order[left]], ids[order[right]], counts, found.tobytes())], columns=["chunk", "left", "right", "counts", "sequence"])
-
-    member = lambda name: F.transform("members", lambda m: m[name]).alias(name)
-    members = known.groupBy("chunk").agg(F.collect_list(F.struct("numbers", "ids", "times")).alias("members"))
-    rows = chunks.select("chunk", "sequence").join(members.select("chunk", member("numbers"), member("ids"), member("times")), "chunk")
-    return rows.mapInPandas(pair, "chunk long, left array<long>, right array<long>, counts array<long>, sequence binary")
-
-
-def _members(chunks: DataFrame, *columns: str) -> DataFrame:
-    """One row per distinct member of each chunk, with its ``number`` there."""
-    kept = [c for c in ("chunk", "lang") if c in chunks.columns]
-    rows = chunks.select(*kept, F.posexplode(F.arrays_zip(*columns, "counts")).alias("number", "member"))
-    return rows.select(*kept, "number", "member.*")
+            held.append(batch.astype("int64"))
+            size += len(batch)
+            if size >= PLACES:
+                yield together()
+                held, size = [], 0
+        if size:
+            yield together()
+
+    return places.mapInPandas(pack, "chunk long, places binary")
+
+
+def _members(chunks: DataFrame) -> DataFrame:
+    """One row per distinct word of each chunk, with its ``number`` there."""
+    rows = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "member"))
+    return rows.select("chunk", "lang", "number", "member.*")
 
 
 def _frequent(members: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """The words or pairs with ``least`` occurrences in all chunks, and where each chunk numbers them.
+    """The members with ``least`` occurrences in all chunks, and where each chunk numbers them.
 
     Members meet once, by ``keys``; a common one has no more rows than there are chunks. The ``id`` of a
-    word or pair is the number of its first row there, so it needs no second meeting to be known.
+    member is the number of its first row there, so it needs no second meeting to be known.
     """
     same = Window.partitionBy(*keys)
     kept = members.withColumn("a", F.sum("counts").over(same)).where(F.col("a") >= least).withColumn("row", F.monotonically_increasing_id())
@@ -154,14 +242,16 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     repeated rows count every time, and other columns are ignored.
     """
     chunks = stored(_chunks(docs))
-    members = _members(chunks, "words").withColumn("words", F.col("words").cast("string"))
-    sizes = chunks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, c: s + c)).alias("n"))
+    members = _members(chunks).withColumn("words", F.col("words").cast("string"))
+    sizes = stored(chunks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, c: s + c)).alias("n")))
+    buckets = (sizes.agg(F.sum("n")).first()[0] or 0) // BUCKET + 1
     found = []
-    level, counted = _frequent(members, ["lang", "words"], least)
+    level, places = _frequent(members, ["lang", "words"], least)
+    places = _packed_places(places)
     level = level.select("id", "lang", F.col("words").alias("phrase"), F.col("words").alias("last"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
     for _ in range(longest - 1):
-        chunks = stored(_longer(chunks, counted))
-        pairs, counted = _frequent(_members(chunks, "left", "right"), ["left", "right"], least)
+        chunks = stored(_longer(chunks, places, buckets))
+        pairs, places = _frequent_pairs(chunks, buckets, least)
         first = level.select(F.col("id").alias("left"), "lang", "phrase", "heads")
         second = level.select(F.col("id").alias("right"), "last", "tails")
         longer = stored(

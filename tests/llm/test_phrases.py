@@ -83,3 +83,21 @@ def test_frequent_pairs_get_their_ids_without_a_join(spark, capsys):
     ids = {row.id: row.left for row in frequent.collect()}
     assert sorted(ids.values()) == [0, 1, 2]
     assert sorted((r.chunk, r.numbers, ids[r.ids], 5, r.times // 8) for r in places.collect()) == sorted(rows)
+
+
+def test_pairs_are_counted_in_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BUCKET", 400)
+    monkeypatch.setattr(phrases, "DISTINCT", 60)
+    monkeypatch.setattr(phrases, "PLACES", 50)
+    rows = texts(200)
+    got = phrases.collocations(spark.createDataFrame(rows, "text string, lang string").repartition(3), least=8, shown=50).collect()
+    assert sorted(map(tuple, got)) == direct(rows, 8, 50)
+
+
+def test_sorted_pairs_take_few_bytes():
+    rng = np.random.default_rng(2)
+    left, right, counts = np.sort(rng.integers(0, 50_000, 100_000)), rng.integers(0, 50_000, 100_000), np.ones(100_000, int)
+    data = phrases.packed(np.diff(left, prepend=0), right, counts)
+    assert len(data) < 4 * len(left)
+    again = phrases.unpacked(data, 3)
+    assert (again[0].cumsum() == left).all() and (again[1] == right).all() and (again[2] == 1).all()
