@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliodesk.llm import fair_mix, lsh_forest, quality_classifier, suffix_dedup, word_pieces
-from heliodesk.llm.storage import in_small_batches, read, stored
+from heliodesk.llm.storage import in_small_batches, read, stored_alone
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -74,8 +74,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table, each one's result written before the next reads it."""
-    docs = read(spark, tables_dir, "documents")
-    for i, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, stored(docs) if i else docs, tables_dir)
-    return docs
+    """All stages over the ``documents`` table, each one's result written before the next reads it.
+
+    What a stage read and stored on its way is removed once its result is written.
+    """
+
+    def after(number: int) -> DataFrame:
+        stage = STAGES[number - 1][1]
+        docs = stored_alone(lambda: after(number - 1)) if number > 1 else read(spark, tables_dir, "documents")
+        return stage(spark, docs, tables_dir)
+
+    return after(len(STAGES))

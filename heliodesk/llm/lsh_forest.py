@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from heliodesk.llm.components import connected
 from heliodesk.llm.rolling import LOWER, Fingerprints, mix, words
-from heliodesk.llm.storage import read, stored
+from heliodesk.llm.storage import read, stored, stored_alone
 
 HASHES = 128
 TREES = 24
@@ -321,7 +321,7 @@ def _all_roots(docs: DataFrame, sets: DataFrame, k: int, percent: int, crowd: in
     """``node`` and ``root`` of all sets linked with others, directly or not."""
     tried = stored(_neighbours(sets, percent / 100))
     roots = connected(_confirmed(docs, sets, tried, k, percent))
-    mixed = stored(_mixed_regions(sets, roots, crowd))
+    mixed = stored_alone(lambda: _mixed_regions(sets, roots, crowd))
     for closest in CLOSEST:
         offers = stored(_between_components(mixed, sets, roots, percent, closest))
         untried = stored(offers.where("a < b").join(tried, ["a", "b"], "left_anti"))
@@ -362,7 +362,7 @@ def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> D
     Of rows repeated in full one stays. Documents without an id go if they are linked with one
     that has an id, and stay otherwise.
     """
-    found = stored(near_duplicates(docs, k, percent))
+    found = stored_alone(lambda: near_duplicates(docs, k, percent))
     facts = found.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("row").alias("different")).first()
     gone = found.where("not kept").select(F.col("row").alias("_row"))
     rest = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(gone, "_row", "left_anti")

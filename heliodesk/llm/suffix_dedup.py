@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliodesk.llm.rolling import Fingerprints
-from heliodesk.llm.storage import read, stored
+from heliodesk.llm.storage import read, stored, stored_alone
 
 LENGTH = 200  # bytes
 GRAM = 40  # bytes that an anchor's hash covers
@@ -208,12 +208,17 @@ def _compare(open_segments: DataFrame, texts: DataFrame, length: int, keep_first
     return spans.unionByName(crowded.select("doc", "start", (F.col("start") + length).alias("end")))
 
 
-def repeated_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """``doc`` and ``spans`` (start and end in bytes, possibly overlapping) of repeated passages."""
+def _shared_segments(texts: DataFrame, length: int) -> DataFrame:
+    """Segments whose anchor occurs more than once, and whether it is ``open``: its segments differ."""
     rows = stored(_segment_rows(texts, length))
     anchors = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), F.max("recurs").alias("inside"))
     anchors = anchors.where("n > 1 or inside").select("anchor", F.expr("low <> high or inside").alias("open"))
-    shared = stored(rows.drop("recurs").join(anchors, "anchor"))
+    return rows.drop("recurs").join(anchors, "anchor")
+
+
+def repeated_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """``doc`` and ``spans`` (start and end in bytes, possibly overlapping) of repeated passages."""
+    shared = stored_alone(lambda: _shared_segments(texts, length))
     equal = shared.groupBy("anchor", "content", "open").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "start", "run")).alias("first"))
     equal = stored(equal)
     again = equal.where("n > 1").select(F.col("anchor").alias("a"), F.col("content").alias("c"), "first")
@@ -241,7 +246,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     doc = F.col("doc_id").cast("long") if ids.n == ids.different else F.xxhash64("doc_id", "text")
     new = {"kept_bytes": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     own = docs.drop(*new)
-    spans = stored(repeated_spans(docs.select(doc.alias("doc"), "text"), length, keep_first))
+    spans = stored_alone(lambda: repeated_spans(docs.select(doc.alias("doc"), "text"), length, keep_first))
     joined = own.withColumn("_doc", doc).join(spans.select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans")), "_doc", "left")
 
     @F.pandas_udf("kept_bytes binary, n_bytes long, n_removed long, n_spans long")
@@ -267,12 +272,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A character cut in half goes too, and so does a document of which only white space is left.
     ``n_chars``, where the table has it, follows the text.
     """
-    own = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_own"))
+    own = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_own"))
     cut = remove_repeats(own, length)
     rest = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
     cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text")))
     cut = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
-    columns = {c: F.col("_own").getField(c) for c in docs.columns} | {"text": F.col("text")}
+    columns = {c: F.col("text") if c == "text" else F.col("_own").getField(c) for c in docs.columns}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
     return cut.select(*[column.alias(c) for c, column in columns.items()])

@@ -5,6 +5,7 @@ import os
 from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
+from heliodesk.session import shared_dir
 
 
 def test_stages_keep_columns_and_take_odd_rows(spark, docs, no_docs, data_root):
@@ -32,3 +33,13 @@ def test_run(spark, data_root):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     whole = sum(library.encode(texts[r.doc_id], add_special_tokens=False).ids == r.ids for r in got)
     assert whole > len(got) / 2  # the others lost repeated passages
+
+
+def test_stages_leave_only_what_their_result_reads(spark, docs, data_root):
+    folder = os.path.join(shared_dir(spark).removeprefix("file:"), "heliodesk", "llm")
+    stages, before = dict(STAGES), set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    for name in ("near_duplicates", "repeated_passages"):
+        got = stages[name](spark, docs, os.path.join(data_root, "sf0.001"))
+        assert len(set(os.listdir(folder)) - before) == 1, name
+        assert got.count() > 0, name
+        before = set(os.listdir(folder))
