intervention_effect: deal telemetry out by plant and day once

Symptom: the query wrote 41 MB of shuffle on the small check input of 0.01 GB, and scanned the telemetry twice.
Evidence: readings were shuffled per instant to drop repeats, then again by plant and day for running sums, and all of it was done a second time for the day totals, because the two scans had different filters and their exchange couldn't be shared.
Fix: readings are shuffled by plant and day once, and both the running sums and the day totals use that exchange. Repeats of an instant are left out in time order within the day, so there is no separate grouping.
Effect: at 1 GB of input CPU 953 -> 790 s, shuffle 4.28 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.39 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 705 -> 428 MB; at 6 GB of input CPU 3934 -> 2467 s, shuffle 26.46 -> 10.60 GB, spill 0.05 -> 0.00 GB, read 4.30 -> 2.34 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 1221 -> 352 MB; with hot keys, at 1 GB of input CPU 855 -> 755 s, shuffle 4.10 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.39 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 671 -> 436 MB.

@@ -75,14 +75,18 @@ def intervention_effect(notes: DataFrame, readings: DataFrame, days: int = 7) ->
             F.struct(F.lit(name).alias("bound"), at.alias("at"), F.lit(place).alias("place"))
             for name, (at, place) in bounds.items()
         ])),
+    ).withColumn("day", day_of("at"))
+    values = readings.select(
+        "solarplant_id", F.col("pr_datetime").alias("at"), F.lit(1).alias("place"), "pr_acquisition", day_of("pr_datetime").alias("day")
+    ).filter(F.col("solarplant_id").isNotNull() & F.col("day").isNotNull())
+    # Both are dealt out by plant and day once; what is done within a day needs no further exchange.
+    events = marks.repartition("solarplant_id", "day").unionByName(
+        values.repartition("solarplant_id", "day"), allowMissingColumns=True
     )
-    values = (
-        readings.groupBy("solarplant_id", F.col("pr_datetime").alias("at"))
-        .agg(F.min("pr_acquisition").try_cast("decimal(28,17)").alias("value"))
-        .filter(F.col("value").isNotNull())
-        .withColumn("place", F.lit(1))
-    )
-    events = marks.unionByName(values, allowMissingColumns=True).withColumn("day", day_of("at"))
+    # An instant's smallest value comes first and counts; the readings after it are repeated.
+    in_day = Window.partitionBy("solarplant_id", "day").orderBy("at", "place", F.asc_nulls_last("pr_acquisition"))
+    repeated = (F.lag("at").over(in_day) == F.col("at")) & (F.lag("place").over(in_day) == F.col("place"))
+    events = events.withColumn("value", F.when(repeated, None).otherwise(F.col("pr_acquisition").try_cast("decimal(28,17)")))
 
     total, n = F.coalesce(F.sum("value"), F.lit(0)), F.count("value")
     earlier = Window.partitionBy("solarplant_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,7 +96,7 @@ def intervention_effect(notes: DataFrame, readings: DataFrame, days: int = 7) ->
         F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("total_before"),
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
     )
-    so_far = Window.partitionBy("solarplant_id", "day").orderBy("at", "place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, 0)
     running = events.withColumn("total", F.coalesce(F.sum("value").over(so_far), F.lit(0))).withColumn("n", F.count("value").over(so_far))
     at_bounds = running.filter(F.col("bound").isNotNull()).join(before, ["solarplant_id", "day"])
 
